@@ -79,8 +79,7 @@ def mart_audit(spark: SparkSession, out: str, names: Sequence[str], fmt: str = "
     for name in names:
         date_col = MART_DATE_COLUMNS.get(name)
         try:
-            reader = spark.read.schema(mart_schema(name))
-            df = reader.option("header", True).csv(mart_path(out, name)) if fmt == "csv" else reader.parquet(mart_path(out, name))
+            df = read_table(spark, mart_path(out, name), mart_schema(name), fmt, missing_ok=False)
             latest = F.max(date_col) if date_col else F.lit(None).cast("date")
             frames.append(
                 df.agg(F.count(F.lit(1)).alias("row_count"), latest.alias("latest_date")).select(

@@ -51,6 +51,17 @@ MART_DATE_COLUMNS = {
 }
 
 
+def _csv_options(io):
+    # Values are kept exactly: Spark's CSV default trims surrounding spaces,
+    # which would silently change mis-keyed ids such as ' 12345678901'.
+    return (
+        io.option("header", True)
+        .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
+
+
 def mart_schema(name: str) -> StructType:
     return StructType.fromDDL(MART_SCHEMAS[name])
 
@@ -71,7 +82,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "csv", single_file: bool =
         observed = observed.coalesce(1)
     writer = observed.write.mode("overwrite")
     if fmt == "csv":
-        writer.option("header", True).option("encoding", "UTF-8").csv(path)
+        _csv_options(writer).csv(path)
     elif fmt == "parquet":
         writer.parquet(path)
     else:
@@ -79,16 +90,19 @@ def write_table(df: DataFrame, path: str, fmt: str = "csv", single_file: bool =
     return int(obs.get["rows"])
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType | str, fmt: str = "csv") -> DataFrame:
+def read_table(
+    spark: SparkSession, path: str, schema: StructType | str, fmt: str = "csv", missing_ok: bool = True
+) -> DataFrame:
     """Reads a stored table with a declared schema; a missing path gives an
-    empty table of that schema. Other errors are raised."""
+    empty table of that schema (or raises when not missing_ok). Other errors
+    are raised."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     try:
         if fmt == "csv":
-            return spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").csv(path)
+            return _csv_options(spark.read.schema(schema)).option("mode", "FAILFAST").csv(path)
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+        if missing_ok and ("PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err)):
             return spark.createDataFrame([], schema)
         raise
 
