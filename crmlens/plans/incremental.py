@@ -98,12 +98,15 @@ def merge_run(source: DataFrame, store: str, up_to: dt.datetime | None = None) -
         .partitionBy("sale_month")
         .parquet(_lines_path(store))
     )
-    spark.createDataFrame([(uuid.uuid4().hex, summary["until"])], PROGRESS_SCHEMA).write.mode("append").parquet(
-        _progress_path(store)
-    )
+    record_progress(spark, store, summary["until"])
     return summary["until"]
 
 
+def record_progress(spark: SparkSession, store: str, until: dt.datetime) -> None:
+    """Commits a run: lines loaded up to ``until`` are merged."""
+    spark.createDataFrame([(uuid.uuid4().hex, until)], PROGRESS_SCHEMA).write.mode("append").parquet(_progress_path(store))
+
+
 def merge_until_caught_up(source: DataFrame, store: str, up_to: dt.datetime | None = None) -> None:
     """Runs merges until no line loaded after the last merge (and up to
     ``up_to``) is left."""
