@@ -130,13 +130,17 @@ def lifecycle_flows(
     day not followed by another within that many days.
     """
     first_month, last_month = month_start(F.lit(cutoff)), month_start(F.lit(as_of))
-    days = customer_days(sales, as_of).select("customer_id", F.posexplode("days").alias("pos", "day"), "days")
-    days = days.select(
-        "customer_id",
-        "day",
-        F.when(F.col("pos") > 0, F.try_element_at("days", F.col("pos"))).alias("prev_day"),
-        F.try_element_at("days", F.col("pos") + 2).alias("next_day"),
+    # Each purchase day with its neighbours, built inside the array so an
+    # exploded row does not carry the customer's whole list of days.
+    steps = F.transform(
+        "days",
+        lambda d, i: F.struct(
+            d.alias("day"),
+            F.when(i > 0, F.try_element_at("days", i)).alias("prev_day"),
+            F.try_element_at("days", i + 2).alias("next_day"),
+        ),
     )
+    days = customer_days(sales, as_of).select("customer_id", F.explode(steps).alias("s")).select("customer_id", "s.*")
     month = month_start("day")
     opens_month = F.col("prev_day").isNull() | (month_start("prev_day") < month)
     kind = (

@@ -3,8 +3,8 @@ year comparisons, period series, segment breakdowns and revenue quality.
 
 Period bounds are literals by the time a plan is built, so date filters
 reach the Parquet scan. When no period is given, the default (first day of
-the latest month with sales to the latest sale date) is read from the daily
-mart with one single-row aggregate.
+the latest month with sales to the latest sale date) is read from the
+reporting window with one single-column aggregate.
 """
 
 from __future__ import annotations
@@ -36,6 +36,13 @@ def default_period(daily: DataFrame) -> tuple[dt.date | None, dt.date | None]:
     return (end.replace(day=1), end) if end else (None, None)
 
 
+def latest_period(sales: DataFrame, cutoff: dt.date = config.DEFAULT_CUTOFF) -> tuple[dt.date | None, dt.date | None]:
+    """The default period read straight from W: a one-column maximum, far
+    cheaper than building the daily mart first. Same answer, since the daily
+    mart covers exactly the days of W."""
+    return default_period(window_sales(sales, cutoff))
+
+
 def resolve_period(daily: DataFrame, start: dt.date | None, end: dt.date | None) -> tuple[dt.date | None, dt.date | None]:
     if start is not None and end is not None:
         return start, end
@@ -126,17 +133,18 @@ def executive_kpis(
 ) -> DataFrame:
     """Revenue, sales, active customers, ticket and frequency for one period."""
     if start is None or end is None:
-        start, end = resolve_period(daily if daily is not None else _daily(sales, cutoff), start, end)
+        start, end = _resolve(sales, cutoff, daily, start, end)
     w = _kpi_lines(sales, cutoff, channels, [(start, end)])
     return _kpi_frame(w, {"": _in_period("sale_date", start, end)}).select(
         "revenue", "sales", "customers", "avg_ticket", "frequency"
     )
 
 
-def _daily(sales: DataFrame, cutoff: dt.date) -> DataFrame:
-    from crmlens.operators.channels import daily_channel_sales
-
-    return daily_channel_sales(sales, cutoff)
+def _resolve(sales, cutoff, daily, start, end):
+    if daily is not None:
+        return resolve_period(daily, start, end)
+    d_start, d_end = latest_period(sales, cutoff)
+    return start or d_start, end or d_end
 
 
 def executive_kpis_yoy(
@@ -153,7 +161,7 @@ def executive_kpis_yoy(
     its own predicate.
     """
     if start is None or end is None:
-        start, end = resolve_period(daily if daily is not None else _daily(sales, cutoff), start, end)
+        start, end = _resolve(sales, cutoff, daily, start, end)
     p_start = one_year_back(start) if start else None
     p_end = one_year_back(end) if end else None
     w = _kpi_lines(sales, cutoff, channels, [(start, end), (p_start, p_end)])

@@ -16,15 +16,16 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKETS = 64
 
 
-def _cut_points(df: DataFrame, value: str, buckets: int) -> list:
-    """At most buckets - 1 approximate quantiles of the value.
+def cut_points(df: DataFrame, values: list[str], buckets: int = DEFAULT_BUCKETS) -> dict[str, list]:
+    """At most buckets - 1 approximate quantiles of each value column, from
+    one pass over the frame.
 
-    The sketch behind percentile_approx has a fixed size, and only the cut
-    points (a bounded list) reach the driver.
+    The sketches behind percentile_approx have a fixed size, and only the
+    cut points (bounded lists) reach the driver.
     """
     probs = [i / buckets for i in range(1, buckets)]
-    row = df.agg(F.percentile_approx(value, probs, 10000).alias("cuts")).first()
-    return sorted(set(row["cuts"] or [])) if row else []
+    row = df.agg(*[F.percentile_approx(v, probs, 10000).alias(v) for v in values]).first()
+    return {v: sorted(set(row[v] or [])) if row else [] for v in values}
 
 
 def _bucket_of(value: Column, cuts: list) -> Column:
@@ -34,15 +35,14 @@ def _bucket_of(value: Column, cuts: list) -> Column:
     return F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c <= value))
 
 
-def with_count_below(df: DataFrame, value: str, out: str = "below", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Adds, per row, the number of rows with a strictly smaller value, and
-    ``n_total`` the number of rows with a non-null value.
+def count_below(df: DataFrame, value: str, cuts: list, out: str = "below") -> DataFrame:
+    """One row per distinct value: the value, ``out`` = the number of rows
+    with a strictly smaller value, and ``n_total`` = the number of rows.
 
     Rows are first reduced to distinct values with their counts, so a value
     shared by a third of the rows is a single row here.
     """
     counts = df.groupBy(value).agg(F.count("*").alias("_n"))
-    cuts = _cut_points(df, value, buckets)
     bucketed = counts.withColumn("_b", _bucket_of(F.col(value), cuts))
     totals = bucketed.groupBy("_b").agg(F.sum("_n").alias("_bn"))
     offsets = totals.select(
@@ -55,10 +55,16 @@ def with_count_below(df: DataFrame, value: str, out: str = "below", buckets: int
     within = F.coalesce(
         F.sum("_n").over(Window.partitionBy("_b").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
     )
-    ranks = bucketed.withColumn("_within", within).join(offsets, "_b").select(
+    return bucketed.withColumn("_within", within).join(offsets, "_b").select(
         value, (F.col("_off") + F.col("_within")).cast("long").alias(out), F.col("n_total").cast("long")
     )
-    return df.join(ranks, value, "left")
+
+
+def with_count_below(df: DataFrame, value: str, out: str = "below", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Adds to every row the number of rows with a strictly smaller value
+    (``out``) and the row count (``n_total``)."""
+    cuts = cut_points(df, [value], buckets)[value]
+    return df.join(count_below(df, value, cuts, out), value, "left")
 
 
 def with_descending_positions(df: DataFrame, value: str, key: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
@@ -69,7 +75,7 @@ def with_descending_positions(df: DataFrame, value: str, key: str, buckets: int
     Buckets are by value, so all rows of one value share a bucket and the
     key order inside it is exact.
     """
-    cuts = _cut_points(df, value, buckets)
+    cuts = cut_points(df, [value], buckets)[value]
     # Bucket ids grow with the value; descending order is bucket descending.
     bucketed = df.withColumn("_b", _bucket_of(F.col(value), cuts))
     totals = bucketed.groupBy("_b").agg(F.count("*").alias("_bn"), F.sum(value).alias("_bs"))

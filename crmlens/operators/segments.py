@@ -22,7 +22,7 @@ from crmlens.functions.numeric import safe_ratio
 from crmlens.functions.text import strip_space
 from crmlens.operators.base import customer_facts, per_customer, until, window_sales
 from crmlens.operators.customers import dedupe_customers
-from crmlens.operators.ranking import with_count_below, with_descending_positions
+from crmlens.operators.ranking import count_below, cut_points, with_count_below, with_descending_positions
 from crmlens.session import work_dir
 
 
@@ -61,9 +61,12 @@ def rfm_segments(
             (-F.datediff(F.lit(as_of), "last_purchase")).alias("_neg_recency"),
         )
     )
-    scored = with_count_below(base, "frequency", "_f_below")
-    scored = with_count_below(scored.drop("n_total"), "monetary", "_m_below")
-    scored = with_count_below(scored.drop("n_total"), "_neg_recency", "_r_below")
+    cuts = cut_points(base, ["frequency", "monetary", "_neg_recency"])
+    scored = (
+        base.join(count_below(base, "frequency", cuts["frequency"], "_f_below").drop("n_total"), "frequency")
+        .join(count_below(base, "monetary", cuts["monetary"], "_m_below").drop("n_total"), "monetary")
+        .join(count_below(base, "_neg_recency", cuts["_neg_recency"], "_r_below"), "_neg_recency")
+    )
     r, f, m = _score("_r_below"), _score("_f_below"), _score("_m_below")
     return scored.select(
         "customer_id",

@@ -229,9 +229,8 @@ def monthly_revenue(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def daily_revenue_by_channel(spark: SparkSession, tables: str) -> DataFrame:
-    daily = _daily(spark, tables)
-    start, end = kpis.default_period(daily)
-    return kpis.daily_revenue_by_channel(daily, start, end)
+    start, end = _default_period(spark, tables)
+    return kpis.daily_revenue_by_channel(_daily(spark, tables), start, end)
 
 
 def dashboard_domain(spark: SparkSession, tables: str) -> DataFrame:
@@ -239,11 +238,11 @@ def dashboard_domain(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def executive_kpis(spark: SparkSession, tables: str) -> DataFrame:
-    return kpis.executive_kpis(_sales(spark, tables), daily=_daily(spark, tables))
+    return kpis.executive_kpis(_sales(spark, tables))
 
 
 def executive_kpis_yoy(spark: SparkSession, tables: str) -> DataFrame:
-    return kpis.executive_kpis_yoy(_sales(spark, tables), daily=_daily(spark, tables))
+    return kpis.executive_kpis_yoy(_sales(spark, tables))
 
 
 def mtd_ytd_pacing(spark: SparkSession, tables: str) -> DataFrame:
@@ -283,7 +282,7 @@ def new_vs_returning(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _default_period(spark: SparkSession, tables: str) -> tuple[dt.date | None, dt.date | None]:
-    return kpis.default_period(_daily(spark, tables))
+    return kpis.latest_period(_sales(spark, tables))
 
 
 def omni_summary(spark: SparkSession, tables: str) -> DataFrame:
