@@ -23,13 +23,7 @@ from crmlens.functions.text import strip_space
 from crmlens.operators.base import customer_facts, per_customer, until, window_sales
 from crmlens.operators.customers import dedupe_customers
 from crmlens.operators.ranking import count_below, cut_points, with_count_below, with_descending_positions
-from crmlens.session import work_dir
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Writes the frame to the session's checkpoint folder and cuts its lineage."""
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+from crmlens.session import materialize
 
 
 def _score(below: str) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmlens.operators import acquisition as acq
-from crmlens.operators import base, campaigns, channels, cohorts, customers, kpis, segments, vip
+from crmlens.operators import base, campaigns, channels, cohorts, customers, kpis, models, segments, vip
 from crmlens.plans import incremental, refresh
 from crmlens.plans.marts import MAIN_MARTS, acquisition_marts, base_marts, dashboard_reports, main_marts
 from crmlens.session import work_dir
@@ -402,6 +402,14 @@ def audience_list(spark: SparkSession, tables: str) -> DataFrame:
     return export_csv(audience, output_dir(spark, "audience_list"))
 
 
+def churn_propensity(spark: SparkSession, tables: str) -> DataFrame:
+    return models.churn_propensity(_sales(spark, tables), _register(spark, tables))
+
+
+def customer_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    return models.customer_clusters(_sales(spark, tables))
+
+
 def campaign_engagement(spark: SparkSession, tables: str) -> DataFrame:
     return campaigns.campaign_engagement(load_table(spark, tables, "campaign_events"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -47,3 +47,11 @@ def work_dir(spark: SparkSession) -> str:
     sc.setCheckpointDir(folder)
     spark.conf.set(CHECKPOINT_KEY, folder)
     return folder
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Writes the frame to the session's checkpoint folder and cuts its
+    lineage, so later passes (and recovery after a lost executor) read the
+    stored rows instead of recomputing them."""
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
