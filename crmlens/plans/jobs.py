@@ -10,6 +10,7 @@ named after the job, so running a job again replaces its previous output.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,9 +35,12 @@ def _register(spark: SparkSession, tables: str) -> DataFrame:
     return load_table(spark, tables, "customer_records")
 
 
-def output_dir(spark: SparkSession, job: str) -> str:
-    """The job's output folder under the session's shared work folder."""
-    return f"{work_dir(spark)}/{job}"
+def output_dir(spark: SparkSession, job: str, tables: str) -> str:
+    """The job's output folder under the session's shared work folder, one
+    per input folder, so the stateful jobs (merge, stream) never mix tables
+    from different inputs."""
+    source = hashlib.sha1(os.path.abspath(tables).encode("utf-8")).hexdigest()[:12]
+    return f"{work_dir(spark)}/{job}/{source}"
 
 
 # --- base tables -----------------------------------------------------------
@@ -46,7 +50,7 @@ def sales_extract(spark: SparkSession, tables: str) -> DataFrame:
     """Tagged valid sale lines from the cutoff, written as a base table
     partitioned by month and returned as read back."""
     extract = base.sales_extract(_sales(spark, tables)).withColumn("sale_month", F.trunc("sale_date", "month"))
-    path = output_dir(spark, "sales_extract")
+    path = output_dir(spark, "sales_extract", tables)
     extract.write.mode("overwrite").partitionBy("sale_month").parquet(path)
     return spark.read.parquet(path).select(*base.SALES_EXTRACT_COLUMNS)
 
@@ -61,7 +65,7 @@ def customer_months(spark: SparkSession, tables: str) -> DataFrame:
 
 def customer_facts(spark: SparkSession, tables: str) -> DataFrame:
     """Per-customer base table, written for reuse and returned as read back."""
-    path = output_dir(spark, "customer_facts")
+    path = output_dir(spark, "customer_facts", tables)
     write_table(base.customer_facts(_sales(spark, tables)), path, "parquet")
     return spark.read.parquet(path)
 
@@ -135,7 +139,7 @@ def vip_list(spark: SparkSession, tables: str) -> DataFrame:
 def vip_export(spark: SparkSession, tables: str) -> DataFrame:
     """The VIP list without anonymised customers, written as one CSV file and read back."""
     rows = vip.without_anonymized(vip.vip_list(vip.vip_customers(_sales(spark, tables))), _register(spark, tables))
-    return export_csv(rows, output_dir(spark, "vip_export"))
+    return export_csv(rows, output_dir(spark, "vip_export", tables))
 
 
 # --- acquisition ---------------------------------------------------------------
@@ -176,7 +180,7 @@ def _corrected(spark: SparkSession, tables: str) -> DataFrame:
 
 def budget_overrides_apply(spark: SparkSession, tables: str) -> DataFrame:
     """The corrected calendar, written as a table and returned as read back."""
-    path = output_dir(spark, "budget_overrides_apply")
+    path = output_dir(spark, "budget_overrides_apply", tables)
     write_table(_corrected(spark, tables), path, "parquet")
     return spark.read.parquet(path).orderBy("month")
 
@@ -376,7 +380,7 @@ def customer_data_quality(spark: SparkSession, tables: str) -> DataFrame:
 
 def dedupe_customers(spark: SparkSession, tables: str) -> DataFrame:
     """The deduplicated register, written (replacing the previous one) and read back."""
-    path = output_dir(spark, "dedupe_customers")
+    path = output_dir(spark, "dedupe_customers", tables)
     write_table(customers.dedupe_customers(_register(spark, tables)), path, "parquet")
     return spark.read.parquet(path)
 
@@ -399,7 +403,7 @@ def audience_list(spark: SparkSession, tables: str) -> DataFrame:
     audience = customers.audience_list(
         segments.rfm_segments(sales), _register(spark, tables), load_table(spark, tables, "uf_regions")
     ).orderBy("customer_id")
-    return export_csv(audience, output_dir(spark, "audience_list"))
+    return export_csv(audience, output_dir(spark, "audience_list", tables))
 
 
 def churn_propensity(spark: SparkSession, tables: str) -> DataFrame:
@@ -418,16 +422,16 @@ def campaign_engagement(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def refresh_marts(spark: SparkSession, tables: str) -> DataFrame:
-    return refresh.refresh(spark, main_marts(_sales(spark, tables), _register(spark, tables)), output_dir(spark, "marts"))
+    return refresh.refresh(spark, main_marts(_sales(spark, tables), _register(spark, tables)), output_dir(spark, "marts", tables))
 
 
 def refresh_base_marts(spark: SparkSession, tables: str) -> DataFrame:
     builders = base_marts(_sales(spark, tables), _register(spark, tables))
-    return refresh.refresh(spark, builders, output_dir(spark, "base_marts"), stop_on_failure=True)
+    return refresh.refresh(spark, builders, output_dir(spark, "base_marts", tables), stop_on_failure=True)
 
 
 def refresh_acquisition_marts(spark: SparkSession, tables: str) -> DataFrame:
-    return refresh.refresh(spark, acquisition_marts(_sales(spark, tables)), output_dir(spark, "acquisition_marts"))
+    return refresh.refresh(spark, acquisition_marts(_sales(spark, tables)), output_dir(spark, "acquisition_marts", tables))
 
 
 def dashboard_refresh(spark: SparkSession, tables: str) -> DataFrame:
@@ -437,25 +441,25 @@ def dashboard_refresh(spark: SparkSession, tables: str) -> DataFrame:
         load_table(spark, tables, "media_budget"),
         load_table(spark, tables, "budget_edits"),
     )
-    return refresh.refresh(spark, builders, output_dir(spark, "dashboard"), name_column="report")
+    return refresh.refresh(spark, builders, output_dir(spark, "dashboard", tables), name_column="report")
 
 
 def mart_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Refreshes the main marts, then audits what was stored."""
     refresh_marts(spark, tables)
-    return refresh.mart_audit(spark, output_dir(spark, "marts"), MAIN_MARTS)
+    return refresh.mart_audit(spark, output_dir(spark, "marts", tables), MAIN_MARTS)
 
 
 def mart_reload(spark: SparkSession, tables: str) -> DataFrame:
     """Refreshes the main marts and reads the daily mart back with its
     declared schema, as the reports do."""
     refresh_marts(spark, tables)
-    return refresh.reload_marts(spark, output_dir(spark, "marts"), ["daily_channel_sales"])["daily_channel_sales"]
+    return refresh.reload_marts(spark, output_dir(spark, "marts", tables), ["daily_channel_sales"])["daily_channel_sales"]
 
 
 def sales_incremental_merge(spark: SparkSession, tables: str) -> DataFrame:
     """Merges all sale lines into the deduplicated line table in load-time slices."""
-    store = output_dir(spark, "sale_lines")
+    store = output_dir(spark, "sale_lines", tables)
     source = _sales(spark, tables)
     incremental.merge_until_caught_up(source, store)
     return incremental.read_lines(spark, store)
@@ -464,7 +468,7 @@ def sales_incremental_merge(spark: SparkSession, tables: str) -> DataFrame:
 def daily_sales_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Runs the daily sales stream over the sale lines until caught up and
     returns the running daily table."""
-    out = output_dir(spark, "daily_sales_stream")
+    out = output_dir(spark, "daily_sales_stream", tables)
     source = table_path(tables, "sale_records")
     if os.path.isfile(source):
         # A table kept as one file: stream the folder, filtered to that file.
