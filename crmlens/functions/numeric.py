@@ -53,3 +53,27 @@ def pct_change(current: Column | str, prior: Column | str, zero_default: bool =
     pri = F.col(prior) if isinstance(prior, str) else prior
     change = F.when(pri > 0, (cur.cast("double") / pri.cast("double") - 1.0) * 100.0)
     return change.otherwise(F.lit(0.0)) if zero_default else change
+
+
+def change_direction(change: Column | str) -> Column:
+    """'up' for a change of 0 or more, 'down' below 0; null stays null."""
+    c = F.col(change) if isinstance(change, str) else change
+    return F.when(c >= 0, F.lit("up")).when(c < 0, F.lit("down"))
+
+
+def money_text(value: Column | str, prefix: str = "R$ ") -> Column:
+    """'R$ 1,234.56': thousands separators and two decimals; null stays null."""
+    v = F.col(value) if isinstance(value, str) else value
+    return F.concat(F.lit(prefix), F.format_number(v, 2))
+
+
+def multiple_text(value: Column | str) -> Column:
+    """'2.35x': a ratio written as a multiple with two decimals."""
+    v = F.col(value) if isinstance(value, str) else value
+    return F.concat(F.format_number(v, 2), F.lit("x"))
+
+
+def percent_text(value: Column | str, decimals: int = 1) -> Column:
+    """'37.5%': a percentage with the given decimals."""
+    v = F.col(value) if isinstance(value, str) else value
+    return F.concat(F.format_number(v, decimals), F.lit("%"))

@@ -17,6 +17,7 @@ from crmlens.functions.channels import channel
 from crmlens.functions.dates import en_month_label, en_short_month_label, month_start, pt_month_label
 from crmlens.functions.numeric import pct_change, r2
 from crmlens.operators.base import first_purchase, per_customer, since, valid_sales, window_sales
+from crmlens.operators.filters import closed_months, filter_channels
 from crmlens.sources.budget import read_budget, read_channel_spend
 
 
@@ -98,7 +99,7 @@ def acquisition_month_value(
 def acquisition_mix(new_by_channel: DataFrame, as_of: dt.date = config.DEFAULT_AS_OF) -> DataFrame:
     """new_customers_by_channel for closed months, without OUTROS, labelled 'Jan/25'."""
     return (
-        new_by_channel.filter((F.col("month") < month_start(F.lit(as_of))) & (F.col("channel") != config.OTHER))
+        filter_channels(closed_months(new_by_channel, as_of), exclude=[config.OTHER])
         .select("month", en_short_month_label("month").alias("period"), "channel", "new_customers")
         .orderBy("month", "channel")
     )
@@ -193,7 +194,7 @@ def monthly_cac(
     as_of: dt.date = config.DEFAULT_AS_OF,
 ) -> DataFrame:
     """Closed months from start: corrected spend over new customers."""
-    months = new_ytd.filter((F.col("month") >= F.lit(start)) & (F.col("month") < month_start(F.lit(as_of))))
+    months = closed_months(new_ytd, as_of, start=start)
     spend = corrected_calendar.select("month", "media_cost")
     cac = F.when(F.col("new_customers") > 0, F.col("media_cost").cast("double") / F.col("new_customers").cast("double"))
     return (

@@ -20,6 +20,7 @@ from crmlens.functions.taxpayer import is_valid_taxpayer_id
 from crmlens.functions.text import clean_city, clean_email, clean_phone, fold_accents, mask_name, strip_space
 from crmlens.functions.dates import month_start
 from crmlens.operators.base import per_customer, window_sales
+from crmlens.operators.filters import adult_ages, filter_period
 
 
 def eligible_customers(customers: DataFrame) -> DataFrame:
@@ -71,10 +72,7 @@ def demographics_monthly(
 def _adults_in_period(demo_monthly: DataFrame, start: dt.date | None, end: dt.date | None) -> DataFrame:
     if start is None or end is None:
         return demo_monthly.limit(0)
-    return demo_monthly.filter(
-        F.col("activity_month").between(F.lit(start), F.lit(end))
-        & F.col("age").between(config.ADULT_AGE_MIN, config.ADULT_AGE_MAX)
-    )
+    return adult_ages(filter_period(demo_monthly, "activity_month", start, end))
 
 
 def sex_distribution(demo_monthly: DataFrame, start: dt.date | None, end: dt.date | None) -> DataFrame:

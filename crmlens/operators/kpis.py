@@ -19,14 +19,7 @@ from crmlens.functions.channels import channel
 from crmlens.functions.dates import month_start
 from crmlens.functions.numeric import pct_change, r2, ratio_or_zero, safe_ratio
 from crmlens.operators.base import since, valid_sales, window_sales
-
-
-def one_year_back(d: dt.date) -> dt.date:
-    """The same day a calendar year earlier; 29 February becomes 28 February."""
-    try:
-        return d.replace(year=d.year - 1)
-    except ValueError:
-        return d.replace(year=d.year - 1, day=28)
+from crmlens.operators.filters import closed_months, filter_channels, filter_period, one_year_back
 
 
 def default_period(daily: DataFrame) -> tuple[dt.date | None, dt.date | None]:
@@ -59,7 +52,7 @@ def _in_period(col: str, start: dt.date | None, end: dt.date | None) -> Column:
 def monthly_revenue(daily: DataFrame, channels=config.CHANNELS) -> DataFrame:
     """Revenue per calendar year and month of the chosen channels."""
     return (
-        daily.filter(F.col("channel").isin(*channels))
+        filter_channels(daily, channels)
         .groupBy("year", "month")
         .agg(F.sum("revenue").cast("decimal(28,2)").alias("revenue"))
     )
@@ -68,7 +61,7 @@ def monthly_revenue(daily: DataFrame, channels=config.CHANNELS) -> DataFrame:
 def daily_revenue_by_channel(daily: DataFrame, start: dt.date | None, end: dt.date | None, channels=config.CHANNELS) -> DataFrame:
     """Revenue per day and channel inside the period, in date order."""
     return (
-        daily.filter(_in_period("sale_date", start, end) & F.col("channel").isin(*channels))
+        filter_channels(daily.filter(_in_period("sale_date", start, end)), channels)
         .select("sale_date", "channel", "revenue")
         .orderBy("sale_date", "channel")
     )
@@ -115,7 +108,8 @@ def _kpi_frame(w: DataFrame, periods: dict[str, Column]) -> DataFrame:
 
 def _kpi_lines(sales: DataFrame, cutoff: dt.date, channels, bounds: list[tuple]) -> DataFrame:
     w = window_sales(sales, cutoff).withColumn("channel", channel("sale_type", "wide"))
-    w = w.filter(F.col("channel").isin(*channels))
+    if not set(config.CHANNELS) <= set(channels):
+        w = filter_channels(w, channels)
     ranges = [F.col("sale_date").between(F.lit(s), F.lit(e)) for s, e in bounds if s is not None and e is not None]
     cond = F.lit(False)
     for r in ranges:
@@ -130,14 +124,27 @@ def executive_kpis(
     end: dt.date | None = None,
     channels=config.CHANNELS,
     daily: DataFrame | None = None,
+    legacy_customers: bool = False,
 ) -> DataFrame:
-    """Revenue, sales, active customers, ticket and frequency for one period."""
+    """Revenue, sales, active customers, ticket and frequency for one period.
+
+    legacy_customers reproduces the old dashboard figure instead of true
+    distinct customers: the number of distinct values among the daily
+    customer counts of the period (and the frequency derived from it).
+    """
     if start is None or end is None:
         start, end = _resolve(sales, cutoff, daily, start, end)
     w = _kpi_lines(sales, cutoff, channels, [(start, end)])
-    return _kpi_frame(w, {"": _in_period("sale_date", start, end)}).select(
-        "revenue", "sales", "customers", "avg_ticket", "frequency"
-    )
+    kpis = _kpi_frame(w, {"": _in_period("sale_date", start, end)})
+    if legacy_customers:
+        from crmlens.operators.channels import daily_channel_sales
+
+        days = filter_channels(filter_period(daily if daily is not None else daily_channel_sales(sales, cutoff), "sale_date", start, end), channels)
+        legacy = days.agg(F.count_distinct("customers")).first()[0]  # one number from the daily mart
+        kpis = kpis.withColumn("customers", F.lit(legacy).cast("long")).withColumn(
+            "frequency", ratio_or_zero("sales", "customers")
+        )
+    return kpis.select("revenue", "sales", "customers", "avg_ticket", "frequency")
 
 
 def _resolve(sales, cutoff, daily, start, end):
@@ -350,7 +357,7 @@ def channel_metric_trend(monthly: DataFrame, as_of: dt.date = config.DEFAULT_AS_
     """One row per closed month, named channel and metric of channel_ltv_monthly."""
     from crmlens.functions.dates import en_short_month_label
 
-    kept = monthly.filter((F.col("month") < month_start(F.lit(as_of))) & (F.col("channel") != config.OTHER))
+    kept = filter_channels(closed_months(monthly, as_of), exclude=[config.OTHER])
     long = kept.unpivot(
         ["month", "channel"],
         ["revenue_per_customer", "frequency", "avg_ticket"],

@@ -3,7 +3,7 @@ report per mart whether it succeeded and how many rows were written.
 
 Each mart is materialised (checkpointed) before its target is overwritten,
 so a mart that fails to compute leaves its previous output untouched. Row
-counts are observed during the write, so nothing is computed twice.
+counts are read from the written output (Parquet footers or the small CSV).
 """
 
 from __future__ import annotations

@@ -9,9 +9,9 @@ uses the declared schema, never inference, which would strip leading zeros.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, IntegralType, StringType, StructField, StructType
 
 _CHANNEL_VALUE = "channel string, customers bigint, sales bigint, revenue decimal(28,2), ltv decimal(18,2), frequency decimal(18,2), avg_ticket decimal(18,2)"
 
@@ -71,23 +71,20 @@ def mart_path(out: str, name: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "csv", single_file: bool = False) -> int:
-    """Overwrites the table at path and returns the number of rows written.
+    """Overwrites the table at path and returns the number of rows written,
+    counted from the written files (Parquet answers from its footers).
 
-    The count is observed during the write itself, so the data is computed
-    once. single_file is for bounded outputs only (top-k lists, reports).
+    single_file is for bounded outputs only (top-k lists, reports).
     """
-    obs = Observation()
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    if single_file:
-        observed = observed.coalesce(1)
-    writer = observed.write.mode("overwrite")
+    if fmt not in ("csv", "parquet"):
+        raise ValueError("fmt must be 'csv' or 'parquet'")
+    out = df.coalesce(1) if single_file else df
+    writer = out.write.mode("overwrite")
     if fmt == "csv":
         _csv_options(writer).csv(path)
-    elif fmt == "parquet":
-        writer.parquet(path)
     else:
-        raise ValueError("fmt must be 'csv' or 'parquet'")
-    return int(obs.get["rows"])
+        writer.parquet(path)
+    return read_table(df.sparkSession, path, df.schema, fmt, missing_ok=False).count()
 
 
 def read_table(
@@ -107,9 +104,34 @@ def read_table(
         raise
 
 
-def read_mart(spark: SparkSession, out: str, name: str, fmt: str = "csv") -> DataFrame:
-    """A stored mart read back with its declared schema (empty when missing)."""
-    return read_table(spark, mart_path(out, name), mart_schema(name), fmt)
+def read_mart(spark: SparkSession, out: str, name: str, fmt: str = "csv", coerce: bool = False) -> DataFrame:
+    """A stored mart read back with its declared schema (empty when missing).
+
+    With coerce, a CSV written by other tools is read as text first and
+    each column converted to its declared type (see coerce_mart).
+    """
+    if not coerce or fmt != "csv":
+        return read_table(spark, mart_path(out, name), mart_schema(name), fmt)
+    schema = mart_schema(name)
+    as_text = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
+    return coerce_mart(read_table(spark, mart_path(out, name), as_text, "csv"), name)
+
+
+def coerce_mart(df: DataFrame, name: str) -> DataFrame:
+    """Converts the text columns of a mart to its declared types: dates from
+    yyyy-MM-dd, counts written as decimals ('123485.0') through decimal to
+    long, money to decimal; unparsable values become null."""
+    cols = []
+    for field in mart_schema(name).fields:
+        c = F.col(field.name)
+        if isinstance(field.dataType, DateType):
+            c = F.try_to_date(c, "yyyy-MM-dd")
+        elif isinstance(field.dataType, IntegralType):
+            c = c.try_cast("decimal(38,6)").cast(field.dataType)
+        elif not isinstance(field.dataType, StringType):
+            c = c.try_cast(field.dataType)
+        cols.append(c.alias(field.name))
+    return df.select(*cols)
 
 
 def export_csv(df: DataFrame, path: str) -> DataFrame:

@@ -104,3 +104,15 @@ def test_dashboard_refresh(spark, sf0001):
     assert len(status) == 18 and all(r.status == "ok" for r in status.values())
     assert status["monthly_cac"].row_count == jobs.monthly_cac(spark, sf0001).count()
     assert status["retention_matrix"].row_count == jobs.retention_matrix(spark, sf0001).count()
+
+
+def test_coerce_reads_float_counts_and_dates(spark, out_dir):
+    # A made-up mart file as another tool writes it: counts as floats.
+    path = f"{out_dir}/new_customers_ytd"
+    os.makedirs(path)
+    with open(f"{path}/part-0.csv", "w", encoding="utf-8") as fh:
+        fh.write("month,period,new_customers,new_customers_ytd\n2025-01-01,Jan/2025,123485.0,123485.0\nbad,Feb/2025,n/a,2.0\n")
+    from crmlens.sources.marts import read_mart
+
+    rows = read_mart(spark, out_dir, "new_customers_ytd", coerce=True).collect()
+    assert [tuple(r) for r in rows] == [(dt.date(2025, 1, 1), "Jan/2025", 123485, 123485), (None, "Feb/2025", None, 2)]

@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_root, duck_for
 from compare import diff_rows
@@ -62,3 +63,15 @@ def test_mid_scale(spark, sf001, name):
 def test_every_sql_has_a_job():
     missing = [n for n in NAMES if not hasattr(jobs, n)]
     assert not missing
+
+
+def test_legacy_customer_count(spark, sf0001):
+    from crmlens.operators import channels, kpis
+    from crmlens.sources.tables import load_table
+
+    sales = load_table(spark, sf0001, "sale_records")
+    start, end = kpis.latest_period(sales)
+    daily = channels.daily_channel_sales(sales).filter(F.col("sale_date").between(start, end))
+    expected = daily.select("customers").distinct().count()
+    row = kpis.executive_kpis(sales, legacy_customers=True).first()
+    assert row.customers == expected
