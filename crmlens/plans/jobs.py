@@ -444,17 +444,26 @@ def dashboard_refresh(spark: SparkSession, tables: str) -> DataFrame:
     return refresh.refresh(spark, builders, output_dir(spark, "dashboard", tables), name_column="report")
 
 
+def _stored_marts(spark: SparkSession, tables: str) -> str:
+    """The main marts' folder for this input, refreshed first when nothing
+    has been stored there yet."""
+    out = output_dir(spark, "marts", tables)
+    audit = refresh.mart_audit(spark, out, MAIN_MARTS)
+    if audit.filter("present").count() == 0:
+        refresh_marts(spark, tables)
+    return out
+
+
 def mart_audit(spark: SparkSession, tables: str) -> DataFrame:
-    """Refreshes the main marts, then audits what was stored."""
-    refresh_marts(spark, tables)
-    return refresh.mart_audit(spark, output_dir(spark, "marts", tables), MAIN_MARTS)
+    """Audits the stored main marts (refreshing them first if none exist)."""
+    return refresh.mart_audit(spark, _stored_marts(spark, tables), MAIN_MARTS)
 
 
 def mart_reload(spark: SparkSession, tables: str) -> DataFrame:
-    """Refreshes the main marts and reads the daily mart back with its
-    declared schema, as the reports do."""
-    refresh_marts(spark, tables)
-    return refresh.reload_marts(spark, output_dir(spark, "marts", tables), ["daily_channel_sales"])["daily_channel_sales"]
+    """Reads the stored daily mart back with its declared schema, as the
+    reports do (refreshing the marts first if none exist)."""
+    out = _stored_marts(spark, tables)
+    return refresh.reload_marts(spark, out, ["daily_channel_sales"])["daily_channel_sales"]
 
 
 def sales_incremental_merge(spark: SparkSession, tables: str) -> DataFrame:

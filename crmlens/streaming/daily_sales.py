@@ -5,11 +5,14 @@ aggregation, and late lines (days to months after their sale) must still
 count. So each micro-batch:
 
 1. appends its valid lines, projected to the five columns the daily table
-   needs, to a line store partitioned by (sale_date, batch_id); rewriting
-   the batch's own partitions makes a replayed batch idempotent;
+   needs, to a line store partitioned by (sale_month, batch_id) and sorted
+   by day inside each file; rewriting the batch's own partitions makes a
+   replayed batch idempotent;
 2. recomputes the days the batch touched from that store (partition
-   pruning reads only those days) and overwrites just those days of the
-   daily table.
+   pruning reads only the touched months, row-group statistics only the
+   touched days), merges them with the untouched days of the same months
+   (the daily table holds at most a few rows per day) and overwrites just
+   those months of the daily table, which is partitioned by month.
 
 The stream's checkpoint records which files each batch read, so a stopped
 stream resumes where it left off with nothing counted twice or lost.
@@ -19,6 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,10 +30,13 @@ from pyspark.sql.streaming import StreamingQuery
 from crmlens import config
 from crmlens.functions.channels import channel
 from crmlens.operators.base import window_sales
+from crmlens.session import work_dir
 from crmlens.sources.schemas import SALE_RECORDS
 
-DAILY_DDL = "sale_date date, channel string, sales bigint, customers bigint, revenue decimal(28,2)"
-LINES_DDL = "channel string, sale_id bigint, customer_id string, amount decimal(18,2), sale_date date, batch_id bigint"
+DAILY_DDL = "sale_date date, channel string, sales bigint, customers bigint, revenue decimal(28,2), sale_month date"
+LINES_DDL = (
+    "channel string, sale_id bigint, customer_id string, amount decimal(18,2), sale_date date, sale_month date, batch_id bigint"
+)
 
 
 def _paths(out: str) -> tuple[str, str, str]:
@@ -49,28 +56,45 @@ def process_batch(lines: DataFrame, batch_id: int, out: str, cutoff: dt.date) ->
             "customer_id",
             "amount",
             "sale_date",
+            F.trunc("sale_date", "month").alias("sale_month"),
             F.lit(batch_id).cast("long").alias("batch_id"),
         )
         .persist()
     )
     days = [r[0] for r in valid.select("sale_date").distinct().collect()]  # bounded by the calendar
     if days:
+        months = sorted({d.replace(day=1) for d in days})
         (
-            valid.write.mode("overwrite")
+            valid.repartition("sale_month")
+            .sortWithinPartitions("sale_date")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("sale_date", "batch_id")
+            .partitionBy("sale_month", "batch_id")
             .parquet(lines_path)
         )
-        stored = spark.read.schema(LINES_DDL).parquet(lines_path).filter(F.col("sale_date").isin(*days))
-        daily = stored.groupBy("sale_date", "channel").agg(
+        stored = (
+            spark.read.schema(LINES_DDL)
+            .parquet(lines_path)
+            .filter(F.col("sale_month").isin(*months) & F.col("sale_date").isin(*days))
+        )
+        fresh = stored.groupBy("sale_date", "channel", "sale_month").agg(
             F.count_distinct("sale_id").alias("sales"),
             F.count_distinct("customer_id").alias("customers"),
             F.sum("amount").cast("decimal(28,2)").alias("revenue"),
         )
+        merged = fresh.select(*_DAILY_COLUMNS, "sale_month")
+        previous = _read_or_none(spark, daily_path)
+        if previous is not None:
+            kept = previous.filter(F.col("sale_month").isin(*months) & ~F.col("sale_date").isin(*days))
+            merged = merged.unionByName(kept)
+        # The months are rewritten from rows that read them: store first.
+        work_dir(spark)
+        merged = merged.checkpoint(eager=True)
         (
-            daily.write.mode("overwrite")
+            merged.repartition("sale_month")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("sale_date")
+            .partitionBy("sale_month")
             .parquet(daily_path)
         )
     valid.unpersist()
@@ -99,11 +123,20 @@ def start(
     )
 
 
+_DAILY_COLUMNS = ("sale_date", "channel", "sales", "customers", "revenue")
+
+
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(DAILY_DDL).parquet(path)
+    except AnalysisException:  # nothing stored yet
+        return None
+
+
 def read_daily(spark: SparkSession, out: str) -> DataFrame:
     """The running daily table: one row per day and wide channel."""
     _, daily_path, _ = _paths(out)
-    try:
-        daily = spark.read.schema(DAILY_DDL).parquet(daily_path)
-    except Exception:  # nothing processed yet
-        return spark.createDataFrame([], DAILY_DDL)
-    return daily.select("sale_date", "channel", "sales", "customers", "revenue")
+    daily = _read_or_none(spark, daily_path)
+    if daily is None:
+        return spark.createDataFrame([], DAILY_DDL).select(*_DAILY_COLUMNS)
+    return daily.select(*_DAILY_COLUMNS)
