@@ -10,29 +10,47 @@ results are exact; only the bucket boundaries are approximate.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+MIN_BUCKETS = 64
+MAX_BUCKETS = 4096
 
 
-def cut_points(df: DataFrame, values: list[str], buckets: int = DEFAULT_BUCKETS) -> dict[str, list]:
+def default_buckets(spark: SparkSession) -> int:
+    """Twice the shuffle parallelism, within [64, 4096]: each bucket's window
+    then holds a few thousandths of the rows at most."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(MIN_BUCKETS, min(MAX_BUCKETS, 2 * partitions))
+
+
+def cut_points(df: DataFrame, values: list[str], buckets: int | None = None) -> dict[str, list[float]]:
     """At most buckets - 1 approximate quantiles of each value column, from
-    one pass over the frame.
+    one pass over the frame, as increasing doubles.
 
     The sketches behind percentile_approx have a fixed size, and only the
     cut points (bounded lists) reach the driver.
     """
+    buckets = buckets or default_buckets(df.sparkSession)
     probs = [i / buckets for i in range(1, buckets)]
-    row = df.agg(*[F.percentile_approx(v, probs, 10000).alias(v) for v in values]).first()
+    accuracy = max(10000, 4 * buckets)
+    row = df.agg(*[F.percentile_approx(F.col(v).cast("double"), probs, accuracy).alias(v) for v in values]).first()
     return {v: sorted(set(row[v] or [])) if row else [] for v in values}
 
 
-def _bucket_of(value: Column, cuts: list) -> Column:
-    """Number of cut points at or below the value: equal values share a bucket."""
+def _with_bucket(df: DataFrame, value: str, cuts: list[float], out: str = "_b") -> DataFrame:
+    """Adds the bucket of the value: the number of cut points at or below it,
+    found by binary search. The value is cast to double only to choose the
+    bucket; the cast keeps order, so equal values share a bucket and buckets
+    stay ordered, while ranks inside a bucket use the exact value."""
     if not cuts:
-        return F.lit(0)
-    return F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c <= value))
+        return df.withColumn(out, F.lit(0))
+    key = f"{out}_key"
+    splits = [float("-inf"), *cuts, float("inf")]
+    keyed = df.withColumn(key, F.col(value).cast("double"))
+    bucketed = Bucketizer(splits=splits, inputCol=key, outputCol=out, handleInvalid="keep").transform(keyed)
+    return bucketed.withColumn(out, F.col(out).cast("int")).drop(key)
 
 
 def count_below(df: DataFrame, value: str, cuts: list, out: str = "below") -> DataFrame:
@@ -43,7 +61,7 @@ def count_below(df: DataFrame, value: str, cuts: list, out: str = "below") -> Da
     shared by a third of the rows is a single row here.
     """
     counts = df.groupBy(value).agg(F.count("*").alias("_n"))
-    bucketed = counts.withColumn("_b", _bucket_of(F.col(value), cuts))
+    bucketed = _with_bucket(counts, value, cuts)
     totals = bucketed.groupBy("_b").agg(F.sum("_n").alias("_bn"))
     offsets = totals.select(
         "_b",
@@ -60,14 +78,14 @@ def count_below(df: DataFrame, value: str, cuts: list, out: str = "below") -> Da
     )
 
 
-def with_count_below(df: DataFrame, value: str, out: str = "below", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def with_count_below(df: DataFrame, value: str, out: str = "below", buckets: int | None = None) -> DataFrame:
     """Adds to every row the number of rows with a strictly smaller value
     (``out``) and the row count (``n_total``)."""
     cuts = cut_points(df, [value], buckets)[value]
     return df.join(count_below(df, value, cuts, out), value, "left")
 
 
-def with_descending_positions(df: DataFrame, value: str, key: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def with_descending_positions(df: DataFrame, value: str, key: str, buckets: int | None = None) -> DataFrame:
     """Adds ``position`` (1-based, by value descending then key ascending),
     ``running`` (sum of value up to and including the row), ``total`` (sum
     of all values) and ``n_total`` (row count).
@@ -77,7 +95,7 @@ def with_descending_positions(df: DataFrame, value: str, key: str, buckets: int
     """
     cuts = cut_points(df, [value], buckets)[value]
     # Bucket ids grow with the value; descending order is bucket descending.
-    bucketed = df.withColumn("_b", _bucket_of(F.col(value), cuts))
+    bucketed = _with_bucket(df, value, cuts)
     totals = bucketed.groupBy("_b").agg(F.count("*").alias("_bn"), F.sum(value).alias("_bs"))
     before = Window.orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(

@@ -91,3 +91,28 @@ def test_rfm_scores_are_in_range_and_ties_equal(spark, sf001):
 def test_funnel_never_grows(spark, sf001):
     rows = sorted(jobs.journey_funnel(spark, sf001).collect(), key=lambda r: r.stage_order)
     assert all(a.customers >= b.customers for a, b in zip(rows, rows[1:]))
+
+
+def test_bucketed_ranks_match_brute_force(spark):
+    import random
+    from decimal import Decimal
+
+    from crmlens.operators.ranking import with_count_below, with_descending_positions
+
+    # Made-up customer values with many ties, negatives and one huge tie group.
+    rng = random.Random(7)
+    values = [Decimal(rng.choice([0, 5, 5, 5, -3, 12]) * 100 + rng.randint(0, 3)) / 100 for _ in range(300)]
+    values += [Decimal("1.00")] * 150
+    rows = [(f"c{i:04d}", v) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "customer_id string, v decimal(28,2)")
+    for buckets in (2, 5, 64):
+        below = {r.customer_id: r.below for r in with_count_below(df, "v", buckets=buckets).collect()}
+        for cid, v in rows:
+            assert below[cid] == sum(1 for _, w in rows if w < v)
+        ordered = sorted(rows, key=lambda r: (-r[1], r[0]))
+        running, expected = Decimal(0), {}
+        for pos, (cid, v) in enumerate(ordered, start=1):
+            running += v
+            expected[cid] = (pos, running)
+        got = {r.customer_id: (r.position, r.running) for r in with_descending_positions(df, "v", "customer_id", buckets=buckets).collect()}
+        assert got == expected
