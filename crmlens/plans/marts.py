@@ -9,6 +9,7 @@ per shared part instead of once per report.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -38,18 +39,21 @@ ACQUISITION_MARTS = ("new_customers_ytd", "channel_ltv_global", "channel_ltv_mon
 
 
 class Shared:
-    """Computes each named part once and keeps it checkpointed."""
+    """Computes each named part once and keeps it checkpointed; safe to use
+    from the concurrent builders of one refresh."""
 
     def __init__(self, builders: dict[str, Builder]):
         self._builders = builders
         self._done: dict[str, DataFrame] = {}
+        self._locks = {name: threading.Lock() for name in builders}
 
     def __call__(self, name: str) -> DataFrame:
-        if name not in self._done:
-            df = self._builders[name]()
-            work_dir(df.sparkSession)
-            self._done[name] = df.checkpoint(eager=True)
-        return self._done[name]
+        with self._locks[name]:
+            if name not in self._done:
+                df = self._builders[name]()
+                work_dir(df.sparkSession)
+                self._done[name] = df.checkpoint(eager=True)
+            return self._done[name]
 
 
 def main_marts(
@@ -137,11 +141,13 @@ def dashboard_reports(
         }
     )
     period: list[tuple] = []
+    period_lock = threading.Lock()
 
     def default_period():
-        if not period:
-            period.append(kpis.default_period(shared("daily")))
-        return period[0]
+        with period_lock:
+            if not period:
+                period.append(kpis.default_period(shared("daily")))
+            return period[0]
 
     build = {
         "executive_kpis_yoy": lambda: kpis.executive_kpis_yoy(sales, cutoff, *default_period(), channel_set),

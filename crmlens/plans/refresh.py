@@ -9,6 +9,7 @@ counts are read from the written output (Parquet footers or the small CSV).
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,13 @@ def build_and_write(build: Builder, path: str, fmt: str = "csv", single_file: bo
     return write_table(staged, path, fmt, single_file=single_file)
 
 
+def _attempt(build: Builder, path: str, fmt: str) -> tuple[str, int | None]:
+    try:
+        return "ok", build_and_write(build, path, fmt)
+    except Exception:  # a failed mart is reported, not raised
+        return "failed", None
+
+
 def refresh(
     spark: SparkSession,
     builders: Sequence[tuple[str, Builder]],
@@ -40,25 +48,30 @@ def refresh(
     fmt: str = "csv",
     stop_on_failure: bool = False,
     name_column: str = "mart",
+    parallelism: int = 4,
 ) -> DataFrame:
-    """Builds and writes each (name, builder) in order under out/<name>.
+    """Builds and writes each (name, builder) under out/<name>.
 
-    With stop_on_failure the first failure ends the run and every later
-    mart is reported 'failed' without being written; otherwise each mart is
-    independent. Returns (name, status, row_count) rows.
+    Independent marts are submitted as concurrent Spark jobs (up to
+    ``parallelism`` at a time), so small marts share the cluster instead of
+    queueing. With stop_on_failure the marts run in order, the first failure
+    ends the run and every later mart is reported 'failed' without being
+    written. Returns (name, status, row_count) rows in the given order.
     """
     results: list[tuple[str, str, int | None]] = []
-    stopped = False
-    for name, build in builders:
-        if stopped:
-            results.append((name, "failed", None))
-            continue
-        try:
-            rows = build_and_write(build, mart_path(out, name), fmt)
-            results.append((name, "ok", rows))
-        except Exception:  # a failed mart is reported, not raised
-            results.append((name, "failed", None))
-            stopped = stop_on_failure
+    if stop_on_failure or parallelism <= 1:
+        stopped = False
+        for name, build in builders:
+            if stopped:
+                results.append((name, "failed", None))
+                continue
+            status, rows = _attempt(build, mart_path(out, name), fmt)
+            results.append((name, status, rows))
+            stopped = stop_on_failure and status == "failed"
+    else:
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            futures = [(name, pool.submit(_attempt, build, mart_path(out, name), fmt)) for name, build in builders]
+            results = [(name, *future.result()) for name, future in futures]
     schema = StructType([StructField(name_column, StringType(), False), *STATUS_SCHEMA.fields[1:]])
     return spark.createDataFrame(results, schema)
 
