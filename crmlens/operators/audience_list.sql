@@ -18,15 +18,15 @@ rfm AS (SELECT *, CASE
   WHEN r_score = 1 AND f_score IN (1, 2) THEN 'lost' END AS segment FROM rfm_s), dd AS (SELECT * EXCLUDE (rn) FROM (SELECT *, count(*) OVER (PARTITION BY customer_id) AS registrations,
   row_number() OVER (PARTITION BY customer_id ORDER BY signup_date DESC, updated_at DESC, record_id DESC) AS rn
   FROM customer_records WHERE customer_id IS NOT NULL) WHERE rn = 1), std AS (SELECT c.record_id, c.customer_id,
-  CASE WHEN upper(trim(c.sex)) IN ('F', 'M') THEN upper(trim(c.sex)) END AS sex,
+  CASE WHEN upper(regexp_replace(c.sex, '^\s+|\s+$', '', 'g')) IN ('F', 'M') THEN upper(regexp_replace(c.sex, '^\s+|\s+$', '', 'g')) END AS sex,
   coalesce(u1.state, u2.state) AS state,
   nullif(trim(regexp_replace(upper(strip_accents(c.city)), '\s+', ' ', 'g')), '') AS city,
   CASE WHEN regexp_full_match(lower(regexp_replace(c.email, '^\s+|\s+$', '', 'g')), '[^@]+@[^@]+')
     THEN lower(regexp_replace(c.email, '^\s+|\s+$', '', 'g')) END AS email,
   c.phone AS raw_phone
   FROM customer_records c
-  LEFT JOIN uf_regions u1 ON u1.state = upper(trim(c.state))
-  LEFT JOIN uf_regions u2 ON upper(strip_accents(u2.state_name)) = upper(strip_accents(trim(c.state)))),
+  LEFT JOIN uf_regions u1 ON u1.state = upper(regexp_replace(c.state, '^\s+|\s+$', '', 'g'))
+  LEFT JOIN uf_regions u2 ON upper(strip_accents(u2.state_name)) = upper(strip_accents(regexp_replace(c.state, '^\s+|\s+$', '', 'g')))),
 ph AS (SELECT *, regexp_replace(raw_phone, '[^0-9]', '', 'g') AS d FROM std),
 ph2 AS (SELECT *, CASE WHEN length(d) IN (12, 13) AND starts_with(d, '55') THEN substr(d, 3) ELSE d END AS n FROM ph),
 clean AS (SELECT record_id, customer_id, sex, state, city, email,

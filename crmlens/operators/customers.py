@@ -154,13 +154,13 @@ def standardize_customers(customers: DataFrame, uf_regions: DataFrame) -> DataFr
     names = uf_regions.select(
         F.upper(fold_accents(F.col("state_name"))).alias("uf_name_key"), F.col("state").alias("uf_by_name")
     )
-    state_key = F.upper(F.trim(F.col("state")))
+    state_key = F.upper(strip_space(F.col("state")))
     base = customers.select(
         "record_id",
         "customer_id",
-        F.upper(F.trim(F.col("sex"))).alias("sex_key"),
+        F.upper(strip_space(F.col("sex"))).alias("sex_key"),
         state_key.alias("state_key"),
-        F.upper(fold_accents(F.trim(F.col("state")))).alias("uf_name_key"),
+        F.upper(fold_accents(strip_space(F.col("state")))).alias("uf_name_key"),
         clean_city(F.col("city")).alias("city"),
         clean_email(F.col("email")).alias("email"),
         clean_phone(F.col("phone")).alias("phone"),

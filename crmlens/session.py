@@ -28,6 +28,41 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app_name: str = "
     )
 
 
+# Settings for a large cluster (hundreds of executors, tens of terabytes of
+# sale lines). Adaptive execution sizes shuffles at run time: the initial
+# shuffle partition count is an upper bound that AQE coalesces towards the
+# advisory size, splits skewed join partitions, and turns joins whose side
+# proves small at run time into broadcasts. Scan splits of 256 MB keep input
+# tasks large enough to amortise scheduling.
+CLUSTER_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
+
+def cluster_session(app_name: str = "crmlens", checkpoint_dir: str | None = None, **extra: str) -> SparkSession:
+    """A session for a cluster, with CLUSTER_CONF and any extra settings.
+
+    checkpoint_dir, when given, must be a folder every executor can reach
+    (HDFS, object storage); it is used only if the cluster names none.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    for key, value in {**CLUSTER_CONF, **extra}.items():
+        builder = builder.config(key, value)
+    spark = builder.getOrCreate()
+    if checkpoint_dir and not (spark.sparkContext.getCheckpointDir() or spark.conf.get(CHECKPOINT_KEY, None)):
+        spark.sparkContext.setCheckpointDir(checkpoint_dir)
+    return spark
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 

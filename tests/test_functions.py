@@ -50,6 +50,7 @@ def test_taxpayer_ids(spark):
 
 
 def test_text_cleaning(spark):
+    # Made-up register values: a city, an e-mail, a phone and a name.
     data = [("  São   Paulo ", " Ana@Mail.com ", "+55 (11) 98765-4321", "  Ana  Maria de Souza ")]
     schema = "c string, e string, p string, n string"
     df = spark.createDataFrame(data, schema)
@@ -61,6 +62,7 @@ def test_text_cleaning(spark):
 
 
 def test_budget_parsing(spark):
+    # Made-up sheet cells, including deliberately malformed ones.
     data = [("640664.69", "2025-10-01"), ("659.836", " 2025-12-01"), ("n/d", "Total"), ("", "2025-02-30"), ("1.234.567", "2025-1-01")]
     df = spark.createDataFrame(data, "a string, m string")
     got = [tuple(r) for r in df.select(parse_amount("a"), parse_month("m")).collect()]
