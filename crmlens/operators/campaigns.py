@@ -44,3 +44,24 @@ def campaign_engagement(events: DataFrame) -> DataFrame:
         safe_ratio("converted", "sent").alias("conversion_rate"),
         "revenue",
     )
+
+
+def campaign_device_engagement(events: DataFrame) -> DataFrame:
+    """Sends, opens, clicks and conversions per campaign and device, the
+    device read from the event's JSON tracking payload (null when absent)."""
+    unique = events.select(
+        "event_id",
+        "campaign_id",
+        F.get_json_object("payload", "$.device").alias("device"),
+        F.lower(strip_space(F.col("event_type"))).alias("kind"),
+    ).dropDuplicates(["event_id"])
+    kinds = ("sent", "opened", "clicked", "converted")
+    per = unique.groupBy("campaign_id", "device").agg(*[F.count_if(F.col("kind") == k).alias(k) for k in kinds])
+    return per.select(
+        "campaign_id",
+        "device",
+        *kinds,
+        safe_ratio("opened", "sent").alias("open_rate"),
+        safe_ratio("clicked", "sent").alias("click_rate"),
+        safe_ratio("converted", "sent").alias("conversion_rate"),
+    )

@@ -266,3 +266,51 @@ def omni_summary(monthly: DataFrame, start: dt.date | None, end: dt.date | None)
         safe_ratio("revenue", "customers").alias("ltv"),
         safe_ratio(F.col("revenue"), total).alias("revenue_share"),
     )
+
+
+def daily_reach_sketches(sales: DataFrame, cutoff: dt.date = config.DEFAULT_CUTOFF, lg_k: int = 14) -> DataFrame:
+    """Per sale date and wide channel: a mergeable HyperLogLog sketch of the
+    customers and the exact revenue. Stored once, it answers reach for any
+    longer period by merging sketches instead of rescanning lines."""
+    w = window_sales(sales, cutoff).withColumn("channel", channel("sale_type", "wide"))
+    return w.groupBy("sale_date", "channel").agg(
+        F.hll_sketch_agg("customer_id", lg_k).alias("sketch"), F.sum("amount").alias("revenue")
+    )
+
+
+def approx_monthly_reach(daily_sketches: DataFrame) -> DataFrame:
+    """Monthly customers per channel estimated from the union of the daily
+    sketches, with exact revenue; a customer active on many days counts once."""
+    return daily_sketches.groupBy(month_start("sale_date").alias("month"), "channel").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("customers_approx"),
+        F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
+    )
+
+
+def store_sales(
+    sales: DataFrame, stores: DataFrame, uf_regions: DataFrame, cutoff: dt.date = config.DEFAULT_CUTOFF
+) -> DataFrame:
+    """Per selling store, over sale lines from the cutoff (anonymous included):
+    tickets counted by the true key (store, ticket number), identified
+    customers, revenue and revenue per ticket, with the store's format,
+    state and region (null for a store missing from the register)."""
+    lines = since(valid_sales(sales, identified=False), cutoff)
+    per = lines.groupBy("store_id").agg(
+        F.count_distinct("sale_id").alias("tickets"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.sum("amount").cast("decimal(28,2)").alias("revenue"),
+    )
+    place = stores.select("store_id", "store_name", "store_format", "state").join(
+        uf_regions.select("state", "region"), "state", "left"
+    )
+    return per.join(place, "store_id", "left").select(
+        "store_id",
+        "store_name",
+        "store_format",
+        "state",
+        "region",
+        "tickets",
+        "customers",
+        "revenue",
+        r2("revenue", "tickets").alias("avg_ticket"),
+    )

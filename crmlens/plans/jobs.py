@@ -81,6 +81,17 @@ def approx_daily_reach(spark: SparkSession, tables: str) -> DataFrame:
     return channels.approx_daily_reach(_sales(spark, tables))
 
 
+def approx_monthly_reach(spark: SparkSession, tables: str) -> DataFrame:
+    """Monthly reach from daily sketches, which are written once and merged."""
+    path = output_dir(spark, "daily_reach_sketches", tables)
+    write_table(channels.daily_reach_sketches(_sales(spark, tables)), path, "parquet")
+    return channels.approx_monthly_reach(spark.read.parquet(path))
+
+
+def store_sales(spark: SparkSession, tables: str) -> DataFrame:
+    return channels.store_sales(_sales(spark, tables), load_table(spark, tables, "stores"), load_table(spark, tables, "uf_regions"))
+
+
 def omni_profiles(spark: SparkSession, tables: str) -> DataFrame:
     return channels.omni_profiles(_sales(spark, tables))
 
@@ -406,6 +417,10 @@ def audience_list(spark: SparkSession, tables: str) -> DataFrame:
     return export_csv(audience, output_dir(spark, "audience_list", tables))
 
 
+def campaign_device_engagement(spark: SparkSession, tables: str) -> DataFrame:
+    return campaigns.campaign_device_engagement(load_table(spark, tables, "campaign_events"))
+
+
 def churn_propensity(spark: SparkSession, tables: str) -> DataFrame:
     return models.churn_propensity(_sales(spark, tables), _register(spark, tables))
 

@@ -116,3 +116,22 @@ def test_bucketed_ranks_match_brute_force(spark):
             expected[cid] = (pos, running)
         got = {r.customer_id: (r.position, r.running) for r in with_descending_positions(df, "v", "customer_id", buckets=buckets).collect()}
         assert got == expected
+
+
+def test_monthly_reach_from_merged_sketches(spark, sf001):
+    sales = load_table(spark, sf001, "sale_records")
+    from crmlens.functions.channels import channel
+    from crmlens.functions.dates import month_start
+
+    exact = {
+        (r.month, r.channel): r.n
+        for r in window_sales(sales)
+        .groupBy(month_start("sale_date").alias("month"), channel("sale_type").alias("channel"))
+        .agg(F.count_distinct("customer_id").alias("n"))
+        .collect()
+    }
+    approx = {(r.month, r.channel): r.customers_approx for r in jobs.approx_monthly_reach(spark, sf001).collect()}
+    assert set(exact) == set(approx)
+    for key, n in exact.items():
+        est = approx[key]
+        assert est == n if n < 100 else abs(est - n) <= 0.05 * n
