@@ -18,6 +18,13 @@ from crmlens.functions.channels import channel, is_digital, is_store
 from crmlens.functions.dates import month_start
 
 
+# Columns that identify one sale. Ticket numbers are a per-store counter, so
+# the reports' default counts reused numbers once; ("store_id", "sale_id")
+# is the true key.
+SALE_KEY = ("sale_id",)
+TRUE_SALE_KEY = ("store_id", "sale_id")
+
+
 def valid_sales(sales: DataFrame, identified: bool = True) -> DataFrame:
     """Sale lines (record type 'V'); with identified, only those with a customer id."""
     cond = F.col("record_type") == F.lit(config.SALE)
@@ -126,15 +133,15 @@ def customer_facts(sales: DataFrame, as_of: dt.date = config.DEFAULT_AS_OF) -> D
     )
 
 
-def per_customer(w: DataFrame) -> DataFrame:
+def per_customer(w: DataFrame, sale_key: tuple[str, ...] = SALE_KEY) -> DataFrame:
     """Per customer of a set of lines: distinct sales, revenue and last date.
 
-    Lines are first reduced to one row per (customer, sale id); the second
+    Lines are first reduced to one row per (customer, sale); the second
     aggregation then needs no distinct, and the hot placeholder id reaches
     the customer-keyed shuffle as one pre-aggregated row per map task.
     """
     return (
-        w.groupBy("customer_id", "sale_id")
+        w.groupBy("customer_id", *sale_key)
         .agg(F.sum("amount").alias("revenue"), F.max("sale_date").alias("last_date"))
         .groupBy("customer_id")
         .agg(

@@ -19,16 +19,22 @@ from crmlens import config
 from crmlens.functions.channels import channel, is_digital, is_store
 from crmlens.functions.dates import en_month_label, month_start
 from crmlens.functions.numeric import r2
-from crmlens.operators.base import valid_sales, since, window_sales
+from crmlens.operators.base import SALE_KEY, since, valid_sales, window_sales
 
 
-def daily_channel_sales(sales: DataFrame, cutoff: dt.date = config.DEFAULT_CUTOFF) -> DataFrame:
-    """Per sale date and wide channel: distinct sales, distinct customers, revenue."""
+def daily_channel_sales(
+    sales: DataFrame, cutoff: dt.date = config.DEFAULT_CUTOFF, sale_key: tuple[str, ...] = SALE_KEY
+) -> DataFrame:
+    """Per sale date and wide channel: distinct sales, distinct customers, revenue.
+
+    sale_key names the columns that identify a sale; the default counts
+    ticket numbers, which repeat across stores.
+    """
     w = window_sales(sales, cutoff).withColumn("channel", channel("sale_type", "wide"))
     return (
         w.groupBy("sale_date", "channel")
         .agg(
-            F.count_distinct("sale_id").alias("sales"),
+            F.count_distinct(*sale_key).alias("sales"),
             F.count_distinct("customer_id").alias("customers"),
             F.sum("amount").alias("revenue"),
         )
@@ -110,20 +116,22 @@ def omni_profiles_monthly(sales: DataFrame, cutoff: dt.date = config.DEFAULT_CUT
     )
 
 
-def _per_customer_channel(w: DataFrame) -> DataFrame:
+def _per_customer_channel(w: DataFrame, sale_key: tuple[str, ...] = SALE_KEY) -> DataFrame:
     return (
-        w.groupBy("customer_id", "channel", "sale_id")
+        w.groupBy("customer_id", "channel", *sale_key)
         .agg(F.sum("amount").alias("revenue"))
         .groupBy("customer_id", "channel")
         .agg(F.count("*").alias("sales"), F.sum("revenue").alias("revenue"))
     )
 
 
-def channel_totals(sales: DataFrame, cutoff: dt.date = config.DEFAULT_CUTOFF, taxonomy: str = "wide") -> DataFrame:
+def channel_totals(
+    sales: DataFrame, cutoff: dt.date = config.DEFAULT_CUTOFF, taxonomy: str = "wide", sale_key: tuple[str, ...] = SALE_KEY
+) -> DataFrame:
     """Per channel: customers, per-customer sales summed, revenue."""
     w = window_sales(sales, cutoff).withColumn("channel", channel("sale_type", taxonomy))
     return (
-        _per_customer_channel(w)
+        _per_customer_channel(w, sale_key)
         .groupBy("channel")
         .agg(
             F.count("*").alias("customers"),
@@ -133,9 +141,11 @@ def channel_totals(sales: DataFrame, cutoff: dt.date = config.DEFAULT_CUTOFF, ta
     )
 
 
-def channel_ltv(sales: DataFrame, cutoff: dt.date = config.DEFAULT_CUTOFF, taxonomy: str = "narrow") -> DataFrame:
+def channel_ltv(
+    sales: DataFrame, cutoff: dt.date = config.DEFAULT_CUTOFF, taxonomy: str = "narrow", sale_key: tuple[str, ...] = SALE_KEY
+) -> DataFrame:
     """channel_totals (narrow by default) with LTV, frequency and ticket."""
-    return channel_totals(sales, cutoff, taxonomy).select(
+    return channel_totals(sales, cutoff, taxonomy, sale_key).select(
         "channel",
         "customers",
         "sales",
@@ -146,14 +156,16 @@ def channel_ltv(sales: DataFrame, cutoff: dt.date = config.DEFAULT_CUTOFF, taxon
     )
 
 
-def channel_ltv_global(sales: DataFrame, cutoff: dt.date = config.DEFAULT_CUTOFF, taxonomy: str = "wide") -> DataFrame:
+def channel_ltv_global(
+    sales: DataFrame, cutoff: dt.date = config.DEFAULT_CUTOFF, taxonomy: str = "wide", sale_key: tuple[str, ...] = SALE_KEY
+) -> DataFrame:
     """Per channel with each sale id counted once in the channel; by LTV descending."""
     w = window_sales(sales, cutoff).withColumn("channel", channel("sale_type", taxonomy))
     return (
         w.groupBy("channel")
         .agg(
             F.count_distinct("customer_id").alias("customers"),
-            F.count_distinct("sale_id").alias("sales"),
+            F.count_distinct(*sale_key).alias("sales"),
             F.sum("amount").alias("revenue"),
         )
         .select(
@@ -191,7 +203,7 @@ def channel_ltv_all_sales(sales: DataFrame, cutoff: dt.date = config.DEFAULT_CUT
     )
 
 
-def _monthly_channel(sales: DataFrame, cutoff: dt.date, taxonomy: str) -> DataFrame:
+def _monthly_channel(sales: DataFrame, cutoff: dt.date, taxonomy: str, sale_key: tuple[str, ...] = SALE_KEY) -> DataFrame:
     w = (
         window_sales(sales, cutoff)
         .withColumn("month", month_start("sale_date"))
@@ -199,15 +211,17 @@ def _monthly_channel(sales: DataFrame, cutoff: dt.date, taxonomy: str) -> DataFr
     )
     return w.groupBy("month", "channel").agg(
         F.count_distinct("customer_id").alias("customers"),
-        F.count_distinct("sale_id").alias("sales"),
+        F.count_distinct(*sale_key).alias("sales"),
         F.sum("amount").alias("revenue"),
     )
 
 
-def channel_ltv_monthly(sales: DataFrame, cutoff: dt.date = config.DEFAULT_CUTOFF, taxonomy: str = "narrow") -> DataFrame:
+def channel_ltv_monthly(
+    sales: DataFrame, cutoff: dt.date = config.DEFAULT_CUTOFF, taxonomy: str = "narrow", sale_key: tuple[str, ...] = SALE_KEY
+) -> DataFrame:
     """Per month and channel: customers, sales, revenue per customer, frequency, ticket."""
     return (
-        _monthly_channel(sales, cutoff, taxonomy)
+        _monthly_channel(sales, cutoff, taxonomy, sale_key)
         .select(
             "month",
             "channel",
@@ -221,10 +235,12 @@ def channel_ltv_monthly(sales: DataFrame, cutoff: dt.date = config.DEFAULT_CUTOF
     )
 
 
-def channel_ltv_monthly_detail(sales: DataFrame, cutoff: dt.date = config.DEFAULT_CUTOFF, taxonomy: str = "wide") -> DataFrame:
+def channel_ltv_monthly_detail(
+    sales: DataFrame, cutoff: dt.date = config.DEFAULT_CUTOFF, taxonomy: str = "wide", sale_key: tuple[str, ...] = SALE_KEY
+) -> DataFrame:
     """channel_ltv_monthly with wide channels, revenue and a 'Jan/2025' label."""
     return (
-        _monthly_channel(sales, cutoff, taxonomy)
+        _monthly_channel(sales, cutoff, taxonomy, sale_key)
         .select(
             "month",
             en_month_label("month").alias("period"),

@@ -116,3 +116,17 @@ def test_empty_input(spark):
     assert cohorts.cohort_activity(empty).count() == 0
     row = cohorts.latest_cohort_cac(cohorts.cohort_activity(empty)).collect()
     assert [(r.cohort_month, r.new_customers, r.cac) for r in row] == [(None, 0, 0.0)]
+
+
+def test_true_sale_key_separates_stores(spark):
+    from crmlens.operators.base import TRUE_SALE_KEY
+
+    # Made-up lines: ticket 1 is issued by two stores on the same day.
+    rows = [
+        (1, 1, 10, "A", D(2025, 2, 1), "V", "Venda Caixa", None, "0000000000000", Decimal("10.00"), Decimal("0"), None, None),
+        (1, 1, 20, "B", D(2025, 2, 1), "V", "Venda Caixa", None, "0000000000000", Decimal("5.00"), Decimal("0"), None, None),
+    ]
+    sales = spark.createDataFrame(rows, SALE_RECORDS)
+    assert channels.daily_channel_sales(sales).first().sales == 1
+    assert channels.daily_channel_sales(sales, sale_key=TRUE_SALE_KEY).first().sales == 2
+    assert _by(channels.channel_ltv_global(sales, sale_key=TRUE_SALE_KEY), "channel")["LOJA FÍSICA"].sales == 2
