@@ -92,8 +92,11 @@ def merge_run(source: DataFrame, store: str, up_to: dt.datetime | None = None) -
         merged = kept.select(*batch.columns).unionByName(batch)
     # Materialise before overwriting the months the merge reads from.
     merged = merged.checkpoint(eager=True)
+    # Rebalanced by month: rows of a month are clustered into evenly sized
+    # files (AQE splits a large month over many tasks) instead of one task
+    # per month or one file per month per task.
     (
-        merged.repartition("sale_month")
+        merged.hint("rebalance", "sale_month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("sale_month")

@@ -51,7 +51,7 @@ def sales_extract(spark: SparkSession, tables: str) -> DataFrame:
     partitioned by month and returned as read back."""
     extract = base.sales_extract(_sales(spark, tables)).withColumn("sale_month", F.trunc("sale_date", "month"))
     path = output_dir(spark, "sales_extract", tables)
-    extract.write.mode("overwrite").partitionBy("sale_month").parquet(path)
+    extract.hint("rebalance", "sale_month").write.mode("overwrite").partitionBy("sale_month").parquet(path)
     return spark.read.parquet(path).select(*base.SALES_EXTRACT_COLUMNS)
 
 

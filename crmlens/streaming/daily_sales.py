@@ -65,7 +65,7 @@ def process_batch(lines: DataFrame, batch_id: int, out: str, cutoff: dt.date) ->
     if days:
         months = sorted({d.replace(day=1) for d in days})
         (
-            valid.repartition("sale_month")
+            valid.hint("rebalance", "sale_month")
             .sortWithinPartitions("sale_date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -91,7 +91,7 @@ def process_batch(lines: DataFrame, batch_id: int, out: str, cutoff: dt.date) ->
         work_dir(spark)
         merged = merged.checkpoint(eager=True)
         (
-            merged.repartition("sale_month")
+            merged.hint("rebalance", "sale_month")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("sale_month")
