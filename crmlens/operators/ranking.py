@@ -10,6 +10,8 @@ results are exact; only the bucket boundaries are approximate.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,6 +27,14 @@ def default_buckets(spark: SparkSession) -> int:
     return max(MIN_BUCKETS, min(MAX_BUCKETS, 2 * partitions))
 
 
+def _quantiles(df: DataFrame, values: list[str], buckets: int | None) -> dict[str, list[float]]:
+    buckets = buckets or default_buckets(df.sparkSession)
+    probs = [i / buckets for i in range(1, buckets)]
+    accuracy = max(10000, 4 * buckets)
+    row = df.agg(*[F.percentile_approx(F.col(v).cast("double"), probs, accuracy).alias(v) for v in values]).first()
+    return {v: list(row[v] or []) if row else [] for v in values}
+
+
 def cut_points(df: DataFrame, values: list[str], buckets: int | None = None) -> dict[str, list[float]]:
     """At most buckets - 1 approximate quantiles of each value column, from
     one pass over the frame, as increasing doubles.
@@ -32,11 +42,7 @@ def cut_points(df: DataFrame, values: list[str], buckets: int | None = None) ->
     The sketches behind percentile_approx have a fixed size, and only the
     cut points (bounded lists) reach the driver.
     """
-    buckets = buckets or default_buckets(df.sparkSession)
-    probs = [i / buckets for i in range(1, buckets)]
-    accuracy = max(10000, 4 * buckets)
-    row = df.agg(*[F.percentile_approx(F.col(v).cast("double"), probs, accuracy).alias(v) for v in values]).first()
-    return {v: sorted(set(row[v] or [])) if row else [] for v in values}
+    return {v: sorted(set(q)) for v, q in _quantiles(df, values, buckets).items()}
 
 
 def _with_bucket(df: DataFrame, value: str, cuts: list[float], out: str = "_b") -> DataFrame:
@@ -85,30 +91,44 @@ def with_count_below(df: DataFrame, value: str, out: str = "below", buckets: int
     return df.join(count_below(df, value, cuts, out), value, "left")
 
 
-def with_descending_positions(df: DataFrame, value: str, key: str, buckets: int | None = None) -> DataFrame:
+KEY_PREFIX = 4
+
+
+def with_descending_positions(
+    df: DataFrame, value: str, key: str, buckets: int | None = None, key_prefix: int = KEY_PREFIX
+) -> DataFrame:
     """Adds ``position`` (1-based, by value descending then key ascending),
     ``running`` (sum of value up to and including the row), ``total`` (sum
     of all values) and ``n_total`` (row count).
 
     Buckets are by value, so all rows of one value share a bucket and the
-    key order inside it is exact.
+    key order inside it is exact. A value held by more than one bucket's
+    share of the rows (it repeats among the quantiles) gets a bucket of its
+    own, split further by the first ``key_prefix`` characters of the key:
+    prefix order is key order, so one value shared by a third of all rows is
+    still ranked by many tasks, exactly.
     """
-    cuts = cut_points(df, [value], buckets)[value]
+    quantiles = _quantiles(df, [value], buckets)[value]
+    heavy = sorted({q for q in quantiles if quantiles.count(q) > 1})
+    cuts = sorted(set(quantiles) | {math.nextafter(h, math.inf) for h in heavy})
     # Bucket ids grow with the value; descending order is bucket descending.
     bucketed = _with_bucket(df, value, cuts)
-    totals = bucketed.groupBy("_b").agg(F.count("*").alias("_bn"), F.sum(value).alias("_bs"))
-    before = Window.orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    in_heavy = F.col(value).cast("double").isin(*heavy) if heavy else F.lit(False)
+    bucketed = bucketed.withColumn("_p", F.when(in_heavy, F.substring(F.col(key), 1, key_prefix)).otherwise(F.lit("")))
+    totals = bucketed.groupBy("_b", "_p").agg(F.count("*").alias("_bn"), F.sum(value).alias("_bs"))
+    before = Window.orderBy(F.col("_b").desc(), F.col("_p").asc()).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         "_b",
+        "_p",
         F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_count_off"),
         F.coalesce(F.sum("_bs").over(before), F.lit(0)).alias("_sum_off"),
         F.sum("_bn").over(Window.partitionBy()).alias("n_total"),
         F.sum("_bs").over(Window.partitionBy()).alias("total"),
     )
-    order = Window.partitionBy("_b").orderBy(F.col(value).desc(), F.col(key).asc())
+    order = Window.partitionBy("_b", "_p").orderBy(F.col(value).desc(), F.col(key).asc())
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = bucketed.withColumn("_pos", F.row_number().over(order)).withColumn("_run", F.sum(value).over(running))
-    return ranked.join(offsets, "_b").select(
+    return ranked.join(offsets, ["_b", "_p"]).select(
         *[c for c in df.columns],
         (F.col("_count_off") + F.col("_pos")).cast("long").alias("position"),
         (F.col("_sum_off") + F.col("_run")).alias("running"),

@@ -114,8 +114,12 @@ def test_bucketed_ranks_match_brute_force(spark):
         for pos, (cid, v) in enumerate(ordered, start=1):
             running += v
             expected[cid] = (pos, running)
-        got = {r.customer_id: (r.position, r.running) for r in with_descending_positions(df, "v", "customer_id", buckets=buckets).collect()}
+        ranked = with_descending_positions(df, "v", "customer_id", buckets=buckets)
+        got = {r.customer_id: (r.position, r.running) for r in ranked.collect()}
         assert got == expected
+    # The tie group of a third of the rows is split over several windows.
+    heavy = with_descending_positions(df, "v", "customer_id", buckets=64)
+    assert heavy.filter(F.col("v") == Decimal("1.00")).count() == 150
 
 
 def test_monthly_reach_from_merged_sketches(spark, sf001):
