@@ -150,7 +150,8 @@ def vip_list(spark: SparkSession, tables: str) -> DataFrame:
 def vip_export(spark: SparkSession, tables: str) -> DataFrame:
     """The VIP list without anonymised customers, written as one CSV file and read back."""
     rows = vip.without_anonymized(vip.vip_list(vip.vip_customers(_sales(spark, tables))), _register(spark, tables))
-    return export_csv(rows, output_dir(spark, "vip_export", tables))
+    order = [F.col("revenue").desc(), F.col("customer_id").asc()]
+    return export_csv(rows, output_dir(spark, "vip_export", tables), order_by=order)
 
 
 # --- acquisition ---------------------------------------------------------------
@@ -413,8 +414,8 @@ def audience_list(spark: SparkSession, tables: str) -> DataFrame:
     sales = _sales(spark, tables)
     audience = customers.audience_list(
         segments.rfm_segments(sales), _register(spark, tables), load_table(spark, tables, "uf_regions")
-    ).orderBy("customer_id")
-    return export_csv(audience, output_dir(spark, "audience_list", tables))
+    )
+    return export_csv(audience, output_dir(spark, "audience_list", tables), order_by=["customer_id"])
 
 
 def campaign_device_engagement(spark: SparkSession, tables: str) -> DataFrame:

@@ -66,16 +66,21 @@ def cluster_session(app_name: str = "crmlens", checkpoint_dir: str | None = None
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 
-    It is the session's ``spark.checkpoint.dir``. Only a local session with
-    no such setting gets a fresh folder of its own; a cluster session
-    without one is an error, since executors need a shared file system.
+    It is the session's ``spark.checkpoint.dir``: the configured folder
+    itself, which stays the same across sessions (Spark checkpoints go to a
+    per-application subfolder of it). Only a local session with no such
+    setting gets a fresh folder of its own; a cluster session without one
+    is an error, since executors need a shared file system.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get(CHECKPOINT_KEY, None)
-    if current:
+    root = spark.conf.get(CHECKPOINT_KEY, None)
+    if not root and sc.getCheckpointDir():
+        # Set only through the context: its parent is the configured folder.
+        root = sc.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
+    if root:
         if not sc.getCheckpointDir():
-            sc.setCheckpointDir(current)
-        return current.rstrip("/")
+            sc.setCheckpointDir(root)
+        return root.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder shared by all executors")
     folder = tempfile.mkdtemp(prefix="crmlens-work-")

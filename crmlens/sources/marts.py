@@ -70,15 +70,20 @@ def mart_path(out: str, name: str) -> str:
     return f"{out.rstrip('/')}/{name}"
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "csv", single_file: bool = False) -> int:
+def write_table(df: DataFrame, path: str, fmt: str = "csv", single_file: bool = False, order_by=None) -> int:
     """Overwrites the table at path and returns the number of rows written,
     counted from the written files (Parquet answers from its footers).
 
-    single_file is for bounded outputs only (top-k lists, reports).
+    single_file writes one file: the rows are sorted by order_by (a
+    distributed sort) and the sorted partitions are concatenated by one
+    writer; without an order they are gathered with a shuffle, so the work
+    before the write keeps its parallelism either way.
     """
     if fmt not in ("csv", "parquet"):
         raise ValueError("fmt must be 'csv' or 'parquet'")
-    out = df.coalesce(1) if single_file else df
+    out = df
+    if single_file:
+        out = df.orderBy(*order_by).coalesce(1) if order_by else df.repartition(1)
     writer = out.write.mode("overwrite")
     if fmt == "csv":
         _csv_options(writer).csv(path)
@@ -134,11 +139,9 @@ def coerce_mart(df: DataFrame, name: str) -> DataFrame:
     return df.select(*cols)
 
 
-def export_csv(df: DataFrame, path: str) -> DataFrame:
-    """Writes a bounded result as one headed UTF-8 CSV file and returns the
-    rows as written, read back with the frame's own schema.
-
-    Row order in the file follows the frame's ordering.
-    """
-    write_table(df, path, "csv", single_file=True)
+def export_csv(df: DataFrame, path: str, order_by=None) -> DataFrame:
+    """Writes a result as one headed UTF-8 CSV file, rows in order_by order
+    when given, and returns the rows as written, read back with the frame's
+    own schema."""
+    write_table(df, path, "csv", single_file=True, order_by=order_by)
     return read_table(df.sparkSession, path, df.schema, "csv")

@@ -116,3 +116,19 @@ def test_coerce_reads_float_counts_and_dates(spark, out_dir):
 
     rows = read_mart(spark, out_dir, "new_customers_ytd", coerce=True).collect()
     assert [tuple(r) for r in rows] == [(dt.date(2025, 1, 1), "Jan/2025", 123485, 123485), (None, "Feb/2025", None, 2)]
+
+
+def test_vip_export_file_order(spark, sf0001):
+    import glob
+
+    from crmlens.plans import jobs
+
+    jobs.vip_export(spark, sf0001)
+    out = jobs.output_dir(spark, "vip_export", sf0001).removeprefix("file:")
+    files = glob.glob(f"{out}/*.csv")
+    assert len(files) == 1
+    with open(files[0], encoding="utf-8") as fh:
+        lines = fh.read().splitlines()
+    assert lines[0] == "customer_id,frequency,revenue,last_purchase,avg_ticket,last_purchase_label"
+    keys = [(-Decimal(line.split(",")[2]), line.split(",")[0]) for line in lines[1:]]
+    assert keys == sorted(keys)
