@@ -208,11 +208,12 @@ def customer_data_quality(customers: DataFrame) -> DataFrame:
 
 
 def customer_places(customers: DataFrame, uf_regions: DataFrame) -> DataFrame:
-    """Per taxpayer id, the standardised state, city and region of its latest registration."""
-    latest = dedupe_customers(customers).select("customer_id", "record_id")
-    clean = standardize_customers(customers, uf_regions).select("record_id", "state", "city")
+    """Per taxpayer id, the standardised state, city and region of its latest
+    registration. Standardising works row by row, so it is applied to the
+    chosen rows only; no join back to the whole register."""
+    clean = standardize_customers(dedupe_customers(customers), uf_regions).select("customer_id", "state", "city")
     regions = uf_regions.select(F.col("state"), F.col("region"))
-    return latest.join(clean, "record_id").join(regions, "state", "left").select("customer_id", "state", "city", "region")
+    return clean.join(regions, "state", "left").select("customer_id", "state", "city", "region")
 
 
 def geo_ranking(
@@ -292,10 +293,11 @@ def audience_list(
     """
     chosen = rfm.filter(F.col("segment").isin(*segments))
     register = dedupe_customers(customers).filter(F.col("is_anonymized") == F.lit(False))
-    contacts = standardize_customers(customers, uf_regions).select("record_id", "email", "phone")
+    contacts = standardize_customers(register, uf_regions).select("customer_id", "email", "phone")
+    names = register.select("customer_id", "full_name")
     return (
-        chosen.join(register.select("customer_id", "record_id", "full_name"), "customer_id")
-        .join(contacts, "record_id", "left")
+        chosen.join(names, "customer_id")
+        .join(contacts, "customer_id")
         .select(
             "customer_id",
             mask_name(F.col("full_name")).alias("masked_name"),

@@ -139,3 +139,22 @@ def test_monthly_reach_from_merged_sketches(spark, sf001):
     for key, n in exact.items():
         est = approx[key]
         assert est == n if n < 100 else abs(est - n) <= 0.05 * n
+
+
+def test_geo_levels_add_up(spark, sf001):
+    from crmlens.operators import customers
+
+    sales = load_table(spark, sf001, "sale_records")
+    register = load_table(spark, sf001, "customer_records")
+    ufs = load_table(spark, sf001, "uf_regions")
+    by_state = customers.geo_ranking(sales, register, ufs, level="state", k=1000)
+    by_region = customers.geo_ranking(sales, register, ufs, level="region", k=1000)
+    by_city = customers.geo_ranking(sales, register, ufs, level="city", k=100000)
+    def total(df):
+        return df.agg(F.sum("revenue"), F.sum("customers")).first()
+
+    assert tuple(total(by_state)) == tuple(total(by_region))
+    assert total(by_city)[0] <= total(by_state)[0]
+    assert all(r.location.count("/") == 1 for r in by_city.collect())
+    positions = [r.position for r in by_state.orderBy("position").collect()]
+    assert positions == list(range(1, len(positions) + 1))
