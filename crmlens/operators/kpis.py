@@ -128,7 +128,7 @@ def executive_kpis(
 ) -> DataFrame:
     """Revenue, sales, active customers, ticket and frequency for one period.
 
-    legacy_customers reproduces the old dashboard figure instead of true
+    legacy_customers gives the legacy figure instead of true
     distinct customers: the number of distinct values among the daily
     customer counts of the period (and the frequency derived from it).
     """
