@@ -75,8 +75,23 @@ def test_revenue_quantiles_within_rank_tolerance(spark, sf001):
 def test_results_do_not_depend_on_partitioning(spark, sf0001):
     sales = load_table(spark, sf0001, "sale_records")
     shuffled = sales.repartition(13, "store_id")
-    for build in (channels.channel_ltv, cohorts.cohort_activity, segments.rfm_segments, segments.abc_curve):
-        assert sorted(build(sales).collect()) == sorted(build(shuffled).collect())
+    from crmlens.operators import base
+
+    builds = (
+        channels.channel_ltv,
+        channels.daily_channel_sales,
+        channels.omni_profiles_monthly,
+        cohorts.cohort_activity,
+        cohorts.lifecycle_flows,
+        cohorts.purchase_intervals,
+        acq.new_customers_by_channel,
+        base.customer_facts,
+        segments.rfm_segments,
+        segments.abc_curve,
+        segments.dominant_channel,
+    )
+    for build in builds:
+        assert sorted(build(sales).collect()) == sorted(build(shuffled).collect()), build.__name__
 
 
 def test_rfm_scores_are_in_range_and_ties_equal(spark, sf001):
