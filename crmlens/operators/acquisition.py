@@ -21,14 +21,21 @@ from crmlens.operators.filters import closed_months, filter_channels
 from crmlens.sources.budget import read_budget, read_channel_spend
 
 
-def new_customers(sales: DataFrame, cutoff: dt.date = config.DEFAULT_CUTOFF) -> DataFrame:
-    """first_purchase restricted to acquisition months from the cutoff on."""
-    return first_purchase(sales).filter(F.col("first_month") >= F.lit(cutoff))
+def new_customers(sales: DataFrame, cutoff: dt.date = config.DEFAULT_CUTOFF, firsts: DataFrame | None = None) -> DataFrame:
+    """first_purchase restricted to acquisition months from the cutoff on.
+
+    firsts may pass a first_purchase table already computed (and stored) for
+    the same lines, so several marts of one refresh scan history once.
+    """
+    base = firsts if firsts is not None else first_purchase(sales)
+    return base.filter(F.col("first_month") >= F.lit(cutoff))
 
 
-def new_customers_ytd(sales: DataFrame, cutoff: dt.date = config.DEFAULT_CUTOFF) -> DataFrame:
+def new_customers_ytd(
+    sales: DataFrame, cutoff: dt.date = config.DEFAULT_CUTOFF, firsts: DataFrame | None = None
+) -> DataFrame:
     """New customers per acquisition month with a running total per calendar year."""
-    monthly = new_customers(sales, cutoff).groupBy(F.col("first_month").alias("month")).agg(
+    monthly = new_customers(sales, cutoff, firsts).groupBy(F.col("first_month").alias("month")).agg(
         F.count("*").alias("new_customers")
     )
     running = Window.partitionBy(F.year("month")).orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -41,7 +48,7 @@ def new_customers_ytd(sales: DataFrame, cutoff: dt.date = config.DEFAULT_CUTOFF)
 
 
 def new_customers_by_channel(
-    sales: DataFrame, cutoff: dt.date = config.DEFAULT_CUTOFF, taxonomy: str = "narrow"
+    sales: DataFrame, cutoff: dt.date = config.DEFAULT_CUTOFF, taxonomy: str = "narrow", firsts: DataFrame | None = None
 ) -> DataFrame:
     """New customers per month and channel of any line on their first day.
 
@@ -49,16 +56,13 @@ def new_customers_by_channel(
     channel. Lines are reduced to distinct (customer, day, channel) before
     the join.
     """
-    firsts = new_customers(sales, cutoff)
+    firsts = new_customers(sales, cutoff, firsts)
     day_channels = (
         since(sales.filter(F.col("customer_id").isNotNull()), cutoff)
         .select("customer_id", "sale_date", channel("sale_type", taxonomy).alias("channel"))
         .distinct()
     )
-    joined = firsts.join(
-        day_channels,
-        (firsts.customer_id == day_channels.customer_id) & (firsts.first_date == day_channels.sale_date),
-    )
+    joined = firsts.withColumnRenamed("first_date", "sale_date").join(day_channels, ["customer_id", "sale_date"])
     return (
         joined.groupBy(F.col("first_month").alias("month"), "channel")
         .agg(F.count("*").alias("new_customers"))
@@ -67,10 +71,10 @@ def new_customers_by_channel(
 
 
 def acquisition_month_value(
-    sales: DataFrame, cutoff: dt.date = config.DEFAULT_CUTOFF, taxonomy: str = "wide"
+    sales: DataFrame, cutoff: dt.date = config.DEFAULT_CUTOFF, taxonomy: str = "wide", firsts: DataFrame | None = None
 ) -> DataFrame:
     """New customers' first-month value per channel they used that month."""
-    firsts = new_customers(sales, cutoff).select("customer_id", F.col("first_month").alias("month"))
+    firsts = new_customers(sales, cutoff, firsts).select("customer_id", F.col("first_month").alias("month"))
     sales_in_month = (
         window_sales(sales, cutoff)
         .groupBy("customer_id", month_start("sale_date").alias("month"), channel("sale_type", taxonomy).alias("channel"), "sale_id")
@@ -118,8 +122,8 @@ def ltv_by_entry_channel(sales: DataFrame, cutoff: dt.date = config.DEFAULT_CUTO
         .agg(F.sum("amount").alias("revenue"))
     )
     entry = (
-        first_day.join(firsts, (first_day.customer_id == firsts.customer_id) & (first_day.sale_date == firsts.first_date))
-        .groupBy(first_day.customer_id)
+        first_day.join(firsts.withColumnRenamed("first_date", "sale_date"), ["customer_id", "sale_date"])
+        .groupBy("customer_id")
         .agg(F.min(F.struct((-F.col("revenue")).alias("neg_revenue"), F.col("channel"))).alias("best"))
         .select("customer_id", F.col("best.channel").alias("entry_channel"))
     )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from crmlens import config
 from crmlens.operators import acquisition as acq
-from crmlens.operators import channels, cohorts, customers, kpis, vip
+from crmlens.operators import base, channels, cohorts, customers, kpis, vip
 from crmlens.session import work_dir
 
 Builder = Callable[[], DataFrame]
@@ -59,6 +59,7 @@ class Shared:
 def main_marts(
     sales: DataFrame, register: DataFrame, cutoff: dt.date = config.DEFAULT_CUTOFF, as_of: dt.date = config.DEFAULT_AS_OF
 ) -> list[tuple[str, Builder]]:
+    shared = Shared({"firsts": lambda: base.first_purchase(sales)})
     build = {
         "daily_channel_sales": lambda: channels.daily_channel_sales(sales, cutoff),
         "omni_profiles_monthly": lambda: channels.omni_profiles_monthly(sales, cutoff),
@@ -66,9 +67,9 @@ def main_marts(
         "cohort_activity": lambda: cohorts.cohort_activity(sales, cutoff),
         "demographics_monthly": lambda: customers.demographics_monthly(sales, register, cutoff, as_of),
         "vip_customers": lambda: vip.vip_customers(sales, cutoff),
-        "new_customers_ytd": lambda: acq.new_customers_ytd(sales, cutoff),
+        "new_customers_ytd": lambda: acq.new_customers_ytd(sales, cutoff, firsts=shared("firsts")),
         "channel_ltv_monthly": lambda: channels.channel_ltv_monthly(sales, cutoff),
-        "new_customers_by_channel": lambda: acq.new_customers_by_channel(sales, cutoff),
+        "new_customers_by_channel": lambda: acq.new_customers_by_channel(sales, cutoff, firsts=shared("firsts")),
     }
     return [(name, build[name]) for name in MAIN_MARTS]
 
@@ -88,11 +89,12 @@ def base_marts(
 
 
 def acquisition_marts(sales: DataFrame, cutoff: dt.date = config.DEFAULT_CUTOFF) -> list[tuple[str, Builder]]:
+    shared = Shared({"firsts": lambda: base.first_purchase(sales)})
     build = {
-        "new_customers_ytd": lambda: acq.new_customers_ytd(sales, cutoff),
+        "new_customers_ytd": lambda: acq.new_customers_ytd(sales, cutoff, firsts=shared("firsts")),
         "channel_ltv_global": lambda: channels.channel_ltv_global(sales, cutoff),
         "channel_ltv_monthly_detail": lambda: channels.channel_ltv_monthly_detail(sales, cutoff),
-        "acquisition_month_value": lambda: acq.acquisition_month_value(sales, cutoff),
+        "acquisition_month_value": lambda: acq.acquisition_month_value(sales, cutoff, firsts=shared("firsts")),
     }
     return [(name, build[name]) for name in ACQUISITION_MARTS]
 
@@ -134,7 +136,8 @@ def dashboard_reports(
         {
             "daily": lambda: channels.daily_channel_sales(sales, cutoff),
             "cohorts": lambda: cohorts.cohort_activity(sales, cutoff),
-            "new_ytd": lambda: acq.new_customers_ytd(sales, cutoff),
+            "firsts": lambda: base.first_purchase(sales),
+            "new_ytd": lambda: acq.new_customers_ytd(sales, cutoff, firsts=shared("firsts")),
             "demo_monthly": lambda: customers.demographics_monthly(sales, register, cutoff, as_of),
             "corrected": lambda: acq.apply_budget_overrides(acq.budget_calendar(shared("new_ytd"), budget_sheet), edits),
             "cac": lambda: acq.monthly_cac(shared("new_ytd"), shared("corrected"), as_of=as_of),
@@ -167,6 +170,8 @@ def dashboard_reports(
         "cac_table": lambda: acq.cac_table(shared("cac")),
         "channel_summary": lambda: kpis.channel_summary(channels.channel_ltv(sales, cutoff)),
         "channel_metric_trend": lambda: kpis.channel_metric_trend(channels.channel_ltv_monthly(sales, cutoff), as_of),
-        "acquisition_mix": lambda: acq.acquisition_mix(acq.new_customers_by_channel(sales, cutoff), as_of),
+        "acquisition_mix": lambda: acq.acquisition_mix(
+            acq.new_customers_by_channel(sales, cutoff, firsts=shared("firsts")), as_of
+        ),
     }
     return [(name, build[name]) for name in DASHBOARD_REPORTS]
