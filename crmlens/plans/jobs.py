@@ -56,10 +56,12 @@ def sales_extract(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def first_purchase(spark: SparkSession, tables: str) -> DataFrame:
+    """Each identified customer's first sale date and month over all history."""
     return base.first_purchase(_sales(spark, tables))
 
 
 def customer_months(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct (customer, active month) pairs of W."""
     return base.customer_months(_sales(spark, tables))
 
 
@@ -74,10 +76,12 @@ def customer_facts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def daily_channel_sales(spark: SparkSession, tables: str) -> DataFrame:
+    """Per sale date and wide channel: distinct sales, distinct customers, revenue."""
     return channels.daily_channel_sales(_sales(spark, tables))
 
 
 def approx_daily_reach(spark: SparkSession, tables: str) -> DataFrame:
+    """daily_channel_sales with a sketch-based customer count."""
     return channels.approx_daily_reach(_sales(spark, tables))
 
 
@@ -89,38 +93,47 @@ def approx_monthly_reach(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def store_sales(spark: SparkSession, tables: str) -> DataFrame:
+    """Per selling store, over sale lines from the cutoff (anonymous included):"""
     return channels.store_sales(_sales(spark, tables), load_table(spark, tables, "stores"), load_table(spark, tables, "uf_regions"))
 
 
 def omni_profiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Customers, summed sales and revenue per omnichannel profile over W."""
     return channels.omni_profiles(_sales(spark, tables))
 
 
 def omni_profiles_monthly(spark: SparkSession, tables: str) -> DataFrame:
+    """Omnichannel profile decided per customer and month, counted per month."""
     return channels.omni_profiles_monthly(_sales(spark, tables))
 
 
 def channel_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Per channel: customers, per-customer sales summed, revenue."""
     return channels.channel_totals(_sales(spark, tables))
 
 
 def channel_ltv(spark: SparkSession, tables: str) -> DataFrame:
+    """channel_totals (narrow by default) with LTV, frequency and ticket."""
     return channels.channel_ltv(_sales(spark, tables))
 
 
 def channel_ltv_global(spark: SparkSession, tables: str) -> DataFrame:
+    """Per channel with each sale id counted once in the channel; by LTV descending."""
     return channels.channel_ltv_global(_sales(spark, tables))
 
 
 def channel_ltv_all_sales(spark: SparkSession, tables: str) -> DataFrame:
+    """Per channel where anonymous lines count in sales and revenue, not customers."""
     return channels.channel_ltv_all_sales(_sales(spark, tables))
 
 
 def channel_ltv_monthly(spark: SparkSession, tables: str) -> DataFrame:
+    """Per month and channel: customers, sales, revenue per customer, frequency, ticket."""
     return channels.channel_ltv_monthly(_sales(spark, tables))
 
 
 def channel_ltv_monthly_detail(spark: SparkSession, tables: str) -> DataFrame:
+    """channel_ltv_monthly with wide channels, revenue and a 'Jan/2025' label."""
     return channels.channel_ltv_monthly_detail(_sales(spark, tables))
 
 
@@ -128,22 +141,27 @@ def channel_ltv_monthly_detail(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def cohort_activity(spark: SparkSession, tables: str) -> DataFrame:
+    """Customers of each first-purchase month active in each later month."""
     return cohorts.cohort_activity(_sales(spark, tables))
 
 
 def demographics(spark: SparkSession, tables: str) -> DataFrame:
+    """Eligible register rows of customers active in W, per sex, age and state."""
     return customers.demographics(_sales(spark, tables), _register(spark, tables))
 
 
 def demographics_monthly(spark: SparkSession, tables: str) -> DataFrame:
+    """Active months of W paired with eligible register rows, per month, sex, age and state."""
     return customers.demographics_monthly(_sales(spark, tables), _register(spark, tables))
 
 
 def vip_customers(spark: SparkSession, tables: str) -> DataFrame:
+    """The k customers of W with the highest revenue; ties by customer id."""
     return vip.vip_customers(_sales(spark, tables))
 
 
 def vip_list(spark: SparkSession, tables: str) -> DataFrame:
+    """Adds ticket per purchase and a dd/MM/yyyy last purchase label."""
     return vip.vip_list(vip.vip_customers(_sales(spark, tables)))
 
 
@@ -158,22 +176,27 @@ def vip_export(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def new_customers_ytd(spark: SparkSession, tables: str) -> DataFrame:
+    """New customers per acquisition month with a running total per calendar year."""
     return acq.new_customers_ytd(_sales(spark, tables))
 
 
 def new_customers_by_channel(spark: SparkSession, tables: str) -> DataFrame:
+    """New customers per month and channel of any line on their first day."""
     return acq.new_customers_by_channel(_sales(spark, tables))
 
 
 def acquisition_month_value(spark: SparkSession, tables: str) -> DataFrame:
+    """New customers' first-month value per channel they used that month."""
     return acq.acquisition_month_value(_sales(spark, tables))
 
 
 def ltv_by_entry_channel(spark: SparkSession, tables: str) -> DataFrame:
+    """Value of new customers grouped by the single channel of their first purchase."""
     return acq.ltv_by_entry_channel(_sales(spark, tables))
 
 
 def budget_load(spark: SparkSession, tables: str) -> DataFrame:
+    """Monthly total rows of the sheet (channel null), typed; repeats kept."""
     return read_budget(load_table(spark, tables, "media_budget"))
 
 
@@ -183,6 +206,7 @@ def _calendar(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def budget_calendar(spark: SparkSession, tables: str) -> DataFrame:
+    """Acquisition months from the calendar start with the first stored spend of each month."""
     return _calendar(spark, tables)
 
 
@@ -203,22 +227,27 @@ def _monthly_cac(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def monthly_cac(spark: SparkSession, tables: str) -> DataFrame:
+    """Closed months from the CAC start: corrected spend over new customers."""
     return _monthly_cac(spark, tables)
 
 
 def acquisition_kpis(spark: SparkSession, tables: str) -> DataFrame:
+    """Latest budgeted month against the one before it, plus year-to-date."""
     return acq.acquisition_kpis(_monthly_cac(spark, tables))
 
 
 def months_missing_budget(spark: SparkSession, tables: str) -> DataFrame:
+    """Closed months from from_month with no spend yet."""
     return acq.months_missing_budget(_monthly_cac(spark, tables))
 
 
 def cac_table(spark: SparkSession, tables: str) -> DataFrame:
+    """monthly_cac as report text: thousands separators, 'R$ ' money, '-' for null."""
     return acq.cac_table(_monthly_cac(spark, tables))
 
 
 def cac_by_channel(spark: SparkSession, tables: str) -> DataFrame:
+    """CAC per closed month and channel."""
     sales = _sales(spark, tables)
     return acq.cac_by_channel(
         _monthly_cac(spark, tables), acq.new_customers_by_channel(sales), load_table(spark, tables, "media_budget")
@@ -226,10 +255,12 @@ def cac_by_channel(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def acquisition_mix(spark: SparkSession, tables: str) -> DataFrame:
+    """new_customers_by_channel for closed months, without OUTROS, labelled 'Jan/25'."""
     return acq.acquisition_mix(acq.new_customers_by_channel(_sales(spark, tables)))
 
 
 def latest_cohort_cac(spark: SparkSession, tables: str) -> DataFrame:
+    """A single budget figure over the size of the latest cohort, even a partial one."""
     return cohorts.latest_cohort_cac(cohorts.cohort_activity(_sales(spark, tables)))
 
 
@@ -241,59 +272,73 @@ def _daily(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def monthly_revenue(spark: SparkSession, tables: str) -> DataFrame:
+    """Revenue per calendar year and month of the chosen channels."""
     return kpis.monthly_revenue(_daily(spark, tables))
 
 
 def daily_revenue_by_channel(spark: SparkSession, tables: str) -> DataFrame:
+    """Revenue per day and channel inside the period, in date order."""
     start, end = _default_period(spark, tables)
     return kpis.daily_revenue_by_channel(_daily(spark, tables), start, end)
 
 
 def dashboard_domain(spark: SparkSession, tables: str) -> DataFrame:
+    """Date range, default period and sorted channel list of the daily mart."""
     return kpis.dashboard_domain(_daily(spark, tables))
 
 
 def executive_kpis(spark: SparkSession, tables: str) -> DataFrame:
+    """Revenue, sales, active customers, ticket and frequency for one period."""
     return kpis.executive_kpis(_sales(spark, tables))
 
 
 def executive_kpis_yoy(spark: SparkSession, tables: str) -> DataFrame:
+    """executive_kpis for the period and for the same period a year earlier."""
     return kpis.executive_kpis_yoy(_sales(spark, tables))
 
 
 def mtd_ytd_pacing(spark: SparkSession, tables: str) -> DataFrame:
+    """Month-to-date and year-to-date KPIs against the same windows a year earlier."""
     return kpis.mtd_ytd_pacing(_sales(spark, tables))
 
 
 def monthly_revenue_yoy(spark: SparkSession, tables: str) -> DataFrame:
+    """Revenue of each closed month against the same month a year earlier."""
     return kpis.monthly_revenue_yoy(_daily(spark, tables))
 
 
 def period_kpis(spark: SparkSession, tables: str) -> DataFrame:
+    """KPIs per day, week (from Monday), month, quarter or year, against the previous period."""
     return kpis.period_kpis(_sales(spark, tables))
 
 
 def segment_kpis(spark: SparkSession, tables: str) -> DataFrame:
+    """KPIs per value of channel, category and store state, plus a grand total,"""
     return kpis.segment_kpis(_sales(spark, tables), load_table(spark, tables, "stores"))
 
 
 def net_revenue(spark: SparkSession, tables: str) -> DataFrame:
+    """Gross sales, returns and net revenue per month, anonymous lines included."""
     return kpis.net_revenue(_sales(spark, tables))
 
 
 def identified_sales_share(spark: SparkSession, tables: str) -> DataFrame:
+    """Per month, the share of sales and revenue that carry a customer id."""
     return kpis.identified_sales_share(_sales(spark, tables))
 
 
 def channel_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """channel_ltv plus each channel's revenue share in percent, one decimal, ties to even."""
     return kpis.channel_summary(channels.channel_ltv(_sales(spark, tables)))
 
 
 def channel_metric_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per closed month, named channel and metric of channel_ltv_monthly."""
     return kpis.channel_metric_trend(channels.channel_ltv_monthly(_sales(spark, tables)))
 
 
 def new_vs_returning(spark: SparkSession, tables: str) -> DataFrame:
+    """Active cohort customers per month: new at offset 0, returning after."""
     return cohorts.new_vs_returning(cohorts.cohort_activity(_sales(spark, tables)))
 
 
@@ -302,28 +347,33 @@ def _default_period(spark: SparkSession, tables: str) -> tuple[dt.date | None, d
 
 
 def omni_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """omni_profiles_monthly summed over the months in [start, end]."""
     start, end = _default_period(spark, tables)
     return channels.omni_summary(channels.omni_profiles_monthly(_sales(spark, tables)), start, end)
 
 
 def sex_distribution(spark: SparkSession, tables: str) -> DataFrame:
+    """Adult customer-months per sex as stored, with shares; null sex dropped."""
     start, end = _default_period(spark, tables)
     demo = customers.demographics_monthly(_sales(spark, tables), _register(spark, tables))
     return customers.sex_distribution(demo, start, end)
 
 
 def age_distribution(spark: SparkSession, tables: str) -> DataFrame:
+    """Adult customer-months per single year of age."""
     start, end = _default_period(spark, tables)
     demo = customers.demographics_monthly(_sales(spark, tables), _register(spark, tables))
     return customers.age_distribution(demo, start, end)
 
 
 def retention_matrix(spark: SparkSession, tables: str) -> DataFrame:
+    """Retention percent per cohort starting in [start, end] and months since."""
     start, end = _default_period(spark, tables)
     return cohorts.retention_matrix(cohorts.cohort_activity(_sales(spark, tables)), start, end)
 
 
 def age_bands(spark: SparkSession, tables: str) -> DataFrame:
+    """Customers per age band ('18-24', ...) and sex; ages outside every band dropped."""
     return customers.age_bands(customers.demographics(_sales(spark, tables), _register(spark, tables)))
 
 
@@ -331,62 +381,77 @@ def age_bands(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def churn_status(spark: SparkSession, tables: str) -> DataFrame:
+    """active / at_risk / churned by days since the last purchase."""
     return segments.churn_status(base.customer_facts(_sales(spark, tables)))
 
 
 def lifecycle_flows(spark: SparkSession, tables: str) -> DataFrame:
+    """Per month: new, returning, reactivated and newly churned customers."""
     return cohorts.lifecycle_flows(_sales(spark, tables))
 
 
 def repurchase_rate(spark: SparkSession, tables: str) -> DataFrame:
+    """Customers and share per repurchase band (one-timer, occasional, recurring)."""
     return segments.repurchase_rate(_sales(spark, tables))
 
 
 def purchase_intervals(spark: SparkSession, tables: str) -> DataFrame:
+    """Per acquisition cohort: repeat buyers, days to second purchase, mean gap."""
     return cohorts.purchase_intervals(_sales(spark, tables))
 
 
 def rfm_segments(spark: SparkSession, tables: str) -> DataFrame:
+    """Recency, frequency and monetary scores 1-5 and the implied segment."""
     return segments.rfm_segments(_sales(spark, tables))
 
 
 def rfm_transitions(spark: SparkSession, tables: str) -> DataFrame:
+    """Customers per (segment at before, segment at after); null when absent."""
     return segments.rfm_transitions(_sales(spark, tables))
 
 
 def clv_bands(spark: SparkSession, tables: str) -> DataFrame:
+    """Value band per customer by the share of customers with strictly less revenue."""
     return segments.clv_bands(_sales(spark, tables))
 
 
 def abc_curve(spark: SparkSession, tables: str) -> DataFrame:
+    """ABC class per customer by cumulative share of revenue or margin."""
     return segments.abc_curve(_sales(spark, tables))
 
 
 def revenue_concentration(spark: SparkSession, tables: str) -> DataFrame:
+    """Revenue share of the top 10, 20 and 30 percent of customers."""
     return segments.revenue_concentration(_sales(spark, tables))
 
 
 def customer_revenue_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate revenue percentiles of customers, from a fixed-size sketch."""
     return segments.customer_revenue_quantiles(_sales(spark, tables))
 
 
 def promo_sensitivity(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of each customer's revenue bought with a discount."""
     return segments.promo_sensitivity(_sales(spark, tables))
 
 
 def category_breadth(spark: SparkSession, tables: str) -> DataFrame:
+    """Single- against multi-category customers, categories compared trimmed and upper-cased."""
     return segments.category_breadth(_sales(spark, tables))
 
 
 def dominant_channel(spark: SparkSession, tables: str) -> DataFrame:
+    """Each customer's highest-revenue wide channel (ties to the smaller name) and its share."""
     return segments.dominant_channel(_sales(spark, tables))
 
 
 def quality_customers(spark: SparkSession, tables: str) -> DataFrame:
+    """High band, recurring, low promotion share, opted in, not anonymised, active."""
     return segments.quality_customers(_sales(spark, tables), _register(spark, tables))
 
 
 def customer_data_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Fill rates, valid taxpayer ids, consent and duplicate ids of the register."""
     return customers.customer_data_quality(_register(spark, tables))
 
 
@@ -398,14 +463,17 @@ def dedupe_customers(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def standardize_customers(spark: SparkSession, tables: str) -> DataFrame:
+    """Normalised sex, state, city, e-mail and phone per register row."""
     return customers.standardize_customers(_register(spark, tables), load_table(spark, tables, "uf_regions"))
 
 
 def geo_ranking(spark: SparkSession, tables: str) -> DataFrame:
+    """Top k cities ('CITY/UF'), states or regions by revenue of their customers."""
     return customers.geo_ranking(_sales(spark, tables), _register(spark, tables), load_table(spark, tables, "uf_regions"))
 
 
 def journey_funnel(spark: SparkSession, tables: str) -> DataFrame:
+    """Registered, identified in sales, bought in W, bought again, loyal."""
     return customers.journey_funnel(_sales(spark, tables), _register(spark, tables))
 
 
@@ -419,18 +487,22 @@ def audience_list(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def campaign_device_engagement(spark: SparkSession, tables: str) -> DataFrame:
+    """Sends, opens, clicks and conversions per campaign and device, the"""
     return campaigns.campaign_device_engagement(load_table(spark, tables, "campaign_events"))
 
 
 def churn_propensity(spark: SparkSession, tables: str) -> DataFrame:
+    """Probability that each customer not yet churned at as_of makes no"""
     return models.churn_propensity(_sales(spark, tables), _register(spark, tables))
 
 
 def customer_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Behavioural cluster of every customer of W (k-means on standardised"""
     return models.customer_clusters(_sales(spark, tables))
 
 
 def campaign_engagement(spark: SparkSession, tables: str) -> DataFrame:
+    """Sends, opens, clicks, conversions, bounces, opt-outs, reach, rates and revenue per campaign."""
     return campaigns.campaign_engagement(load_table(spark, tables, "campaign_events"))
 
 
@@ -438,19 +510,23 @@ def campaign_engagement(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def refresh_marts(spark: SparkSession, tables: str) -> DataFrame:
+    """Rebuilds and writes the nine main marts; one row of status and rows written per mart."""
     return refresh.refresh(spark, main_marts(_sales(spark, tables), _register(spark, tables)), output_dir(spark, "marts", tables))
 
 
 def refresh_base_marts(spark: SparkSession, tables: str) -> DataFrame:
+    """Rebuilds and writes the six base marts in order, stopping at the first failure."""
     builders = base_marts(_sales(spark, tables), _register(spark, tables))
     return refresh.refresh(spark, builders, output_dir(spark, "base_marts", tables), stop_on_failure=True)
 
 
 def refresh_acquisition_marts(spark: SparkSession, tables: str) -> DataFrame:
+    """Rebuilds and writes the four acquisition marts; one status row per mart."""
     return refresh.refresh(spark, acquisition_marts(_sales(spark, tables)), output_dir(spark, "acquisition_marts", tables))
 
 
 def dashboard_refresh(spark: SparkSession, tables: str) -> DataFrame:
+    """Precomputes and writes the eighteen dashboard report tables; one status row per report."""
     builders = dashboard_reports(
         _sales(spark, tables),
         _register(spark, tables),
