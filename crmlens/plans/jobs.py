@@ -35,12 +35,18 @@ def _register(spark: SparkSession, tables: str) -> DataFrame:
     return load_table(spark, tables, "customer_records")
 
 
+# Version of the stored layouts (stream and merge state, marts). A change to
+# how any of them is laid out on disk takes a new version, so resumed jobs
+# never read state written in another layout.
+LAYOUT_VERSION = 1
+
+
 def output_dir(spark: SparkSession, job: str, tables: str) -> str:
     """The job's output folder under the session's shared work folder, one
     per input folder, so the stateful jobs (merge, stream) never mix tables
     from different inputs."""
     source = hashlib.sha1(os.path.abspath(tables).encode("utf-8")).hexdigest()[:12]
-    return f"{work_dir(spark)}/{job}/{source}"
+    return f"{work_dir(spark)}/crmlens-v{LAYOUT_VERSION}/{job}/{source}"
 
 
 # --- base tables -----------------------------------------------------------
