@@ -259,12 +259,30 @@ def quality_customers(
     as_of: dt.date = config.DEFAULT_AS_OF,
     max_promo_share: float = 0.3,
 ) -> DataFrame:
-    """High band, recurring, low promotion share, opted in, not anonymised, active."""
-    bands = clv_bands(sales, cutoff).filter(F.col("band").isin("alto", config.CLV_TOP_BAND))
-    recurring = per_customer(window_sales(sales, cutoff)).filter(F.col("sales") >= 5).select("customer_id", "sales")
-    promo = promo_sensitivity(sales, cutoff).filter(
-        F.col("promo_share").isNotNull() & (F.col("promo_share") < max_promo_share)
-    ).select("customer_id", "promo_share")
+    """High band, recurring, low promotion share, opted in, not anonymised, active.
+
+    Band, repurchase count and promotion share all come from one
+    per-customer aggregation of W (stored once), the same figures
+    clv_bands, repurchase_rate and promo_sensitivity report.
+    """
+    discounted = F.coalesce(F.col("discount"), F.lit(0)) > 0
+    per = materialize(
+        window_sales(sales, cutoff)
+        .groupBy("customer_id")
+        .agg(
+            F.sum("amount").cast("decimal(28,2)").alias("revenue"),
+            F.count_distinct("sale_id").alias("sales"),
+            F.sum(F.when(discounted, F.col("amount")).otherwise(F.lit(0))).alias("discounted_revenue"),
+        )
+    )
+    banded = with_count_below(per, "revenue", "_below").withColumn("band", _band(F.col("_below") / F.col("n_total")))
+    promo = safe_ratio("discounted_revenue", "revenue")
+    kept = banded.filter(
+        F.col("band").isin("alto", config.CLV_TOP_BAND)
+        & (F.col("sales") >= 5)
+        & promo.isNotNull()
+        & (promo < max_promo_share)
+    )
     register = dedupe_customers(customers).filter(
         (F.col("consent_marketing") == F.lit(True)) & (F.col("is_anonymized") == F.lit(False))
     ).select("customer_id")
@@ -272,9 +290,7 @@ def quality_customers(
         "customer_id", "last_purchase"
     )
     return (
-        bands.join(recurring, "customer_id")
-        .join(promo, "customer_id")
-        .join(register, "customer_id", "left_semi")
+        kept.join(register, "customer_id", "left_semi")
         .join(active, "customer_id")
-        .select("customer_id", "revenue", "band", "sales", "promo_share", "last_purchase")
+        .select("customer_id", "revenue", "band", "sales", promo.alias("promo_share"), "last_purchase")
     )
