@@ -191,19 +191,50 @@ def executive_kpis_yoy(
     )
 
 
+_YOY_MEASURES = ("revenue", "sales", "customers", "avg_ticket", "frequency")
+
+
 def mtd_ytd_pacing(sales: DataFrame, cutoff: dt.date = config.DEFAULT_CUTOFF, as_of: dt.date = config.DEFAULT_AS_OF) -> DataFrame:
-    """Month-to-date and year-to-date KPIs against the same windows a year earlier."""
+    """Month-to-date and year-to-date KPIs against the same windows a year earlier.
+
+    All four periods are measured in one scan with one predicate each (they
+    overlap), then unstacked into one row per window.
+    """
     windows = (("MTD", as_of.replace(day=1)), ("YTD", as_of.replace(month=1, day=1)))
-    frames = [
-        executive_kpis_yoy(sales, cutoff, start, as_of).select(
+    periods = {}
+    bounds = []
+    for name, start in windows:
+        prior = (one_year_back(start), one_year_back(as_of))
+        periods[f"_{name}"] = _in_period("sale_date", start, as_of)
+        periods[f"_{name}_prior"] = _in_period("sale_date", *prior)
+        bounds += [(start, as_of), prior]
+    agg = _kpi_frame(_kpi_lines(sales, cutoff, config.CHANNELS, bounds), periods)
+
+    def window_row(name: str, start: dt.date):
+        cur = {m: F.col(f"{m}_{name}") for m in _YOY_MEASURES}
+        pri = {m: F.col(f"{m}_{name}_prior") for m in _YOY_MEASURES}
+        return F.struct(
             F.lit(name).alias("pacing_window"),
             F.lit(start).alias("period_start"),
             F.lit(as_of).alias("period_end"),
-            "*",
+            cur["revenue"].alias("revenue"),
+            pri["revenue"].alias("revenue_prior"),
+            pct_change(cur["revenue"], pri["revenue"]).alias("revenue_change_pct"),
+            cur["sales"].alias("sales"),
+            pri["sales"].alias("sales_prior"),
+            cur["customers"].alias("customers"),
+            pri["customers"].alias("customers_prior"),
+            pct_change(cur["customers"], pri["customers"]).alias("customers_change_pct"),
+            cur["avg_ticket"].alias("avg_ticket"),
+            pri["avg_ticket"].alias("avg_ticket_prior"),
+            pct_change(cur["avg_ticket"], pri["avg_ticket"]).alias("avg_ticket_change_pct"),
+            cur["frequency"].alias("frequency"),
+            pri["frequency"].alias("frequency_prior"),
+            pct_change(cur["frequency"], pri["frequency"]).alias("frequency_change_pct"),
         )
-        for name, start in windows
-    ]
-    return frames[0].unionByName(frames[1])
+
+    rows = F.explode(F.array(*[window_row(name, start) for name, start in windows]))
+    return agg.select(rows.alias("w")).select("w.*")
 
 
 def monthly_revenue_yoy(daily: DataFrame, as_of: dt.date = config.DEFAULT_AS_OF) -> DataFrame:
