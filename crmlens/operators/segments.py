@@ -38,23 +38,10 @@ def _segment(r: Column, f: Column) -> Column:
     return expr
 
 
-def rfm_segments(
-    sales: DataFrame, cutoff: dt.date = config.DEFAULT_CUTOFF, as_of: dt.date = config.DEFAULT_AS_OF
-) -> DataFrame:
-    """Recency, frequency and monetary scores 1-5 and the implied segment.
-
-    A score is 1 + floor(5 * share of customers strictly worse), so equal
-    values always get equal scores.
-    """
-    base = materialize(
-        per_customer(until(window_sales(sales, cutoff), as_of)).select(
-            "customer_id",
-            F.datediff(F.lit(as_of), "last_purchase").alias("recency"),
-            F.col("sales").alias("frequency"),
-            F.col("revenue").alias("monetary"),
-            (-F.datediff(F.lit(as_of), "last_purchase")).alias("_neg_recency"),
-        )
-    )
+def _scored(base: DataFrame) -> DataFrame:
+    """RFM scores and segment for a stored table of (customer_id, recency,
+    frequency, monetary)."""
+    base = base.withColumn("_neg_recency", -F.col("recency"))
     cuts = cut_points(base, ["frequency", "monetary", "_neg_recency"])
     scored = (
         base.join(count_below(base, "frequency", cuts["frequency"], "_f_below").drop("n_total"), "frequency")
@@ -74,15 +61,62 @@ def rfm_segments(
     )
 
 
+def rfm_segments(
+    sales: DataFrame, cutoff: dt.date = config.DEFAULT_CUTOFF, as_of: dt.date = config.DEFAULT_AS_OF
+) -> DataFrame:
+    """Recency, frequency and monetary scores 1-5 and the implied segment.
+
+    A score is 1 + floor(5 * share of customers strictly worse), so equal
+    values always get equal scores.
+    """
+    base = materialize(
+        per_customer(until(window_sales(sales, cutoff), as_of)).select(
+            "customer_id",
+            F.datediff(F.lit(as_of), "last_purchase").alias("recency"),
+            F.col("sales").alias("frequency"),
+            F.col("revenue").alias("monetary"),
+        )
+    )
+    return _scored(base)
+
+
 def rfm_transitions(
     sales: DataFrame,
     before: dt.date = dt.date(2025, 12, 31),
     after: dt.date = config.DEFAULT_AS_OF,
     cutoff: dt.date = config.DEFAULT_CUTOFF,
 ) -> DataFrame:
-    """Customers per (segment at before, segment at after); null when absent."""
-    old = rfm_segments(sales, cutoff, before).select("customer_id", F.col("segment").alias("old_segment"))
-    new = rfm_segments(sales, cutoff, after).select("customer_id", F.col("segment").alias("new_segment"))
+    """Customers per (segment at before, segment at after); null when absent.
+
+    Both dates' recency, frequency and value come from one scan with
+    conditional aggregates, stored once; each date is then scored alone.
+    """
+    if before > after:
+        raise ValueError("before must not be later than after")
+    early = F.col("sale_date") <= F.lit(before)
+    per = materialize(
+        until(window_sales(sales, cutoff), after)
+        .groupBy("customer_id")
+        .agg(
+            F.max("sale_date").alias("last_after"),
+            F.count_distinct("sale_id").alias("frequency_after"),
+            F.sum("amount").cast("decimal(28,2)").alias("monetary_after"),
+            F.max(F.when(early, F.col("sale_date"))).alias("last_before"),
+            F.count_distinct(F.when(early, F.col("sale_id"))).alias("frequency_before"),
+            F.sum(F.when(early, F.col("amount"))).cast("decimal(28,2)").alias("monetary_before"),
+        )
+    )
+
+    def at(suffix: str, day: dt.date) -> DataFrame:
+        return per.filter(F.col(f"last_{suffix}").isNotNull()).select(
+            "customer_id",
+            F.datediff(F.lit(day), f"last_{suffix}").alias("recency"),
+            F.col(f"frequency_{suffix}").alias("frequency"),
+            F.col(f"monetary_{suffix}").alias("monetary"),
+        )
+
+    old = _scored(at("before", before)).select("customer_id", F.col("segment").alias("old_segment"))
+    new = _scored(at("after", after)).select("customer_id", F.col("segment").alias("new_segment"))
     return (
         old.join(new, "customer_id", "full_outer")
         .groupBy("old_segment", "new_segment")
