@@ -579,10 +579,9 @@ def daily_sales_stream(spark: SparkSession, tables: str) -> DataFrame:
     source = table_path(tables, "sale_records")
     if os.path.isfile(source):
         # A table kept as one file: stream the folder, filtered to that file.
-        query = daily_sales.start(spark, tables, out, file_filter=os.path.basename(source))
+        query = daily_sales.start(spark, tables, out, file_filter=os.path.basename(source), available_now=True)
     else:
-        query = daily_sales.start(spark, source, out)
-    query.processAllAvailable()
-    query.stop()
+        query = daily_sales.start(spark, source, out, available_now=True)
+    query.awaitTermination()
     return daily_sales.read_daily(spark, out)
 

@@ -107,20 +107,24 @@ def start(
     cutoff: dt.date = config.DEFAULT_CUTOFF,
     files_per_batch: int = 1,
     file_filter: str | None = None,
+    available_now: bool = False,
 ) -> StreamingQuery:
     """Starts the stream over the Parquet files in the folder ``source``
     (oldest first; only names matching ``file_filter`` when given), writing
-    under ``out``."""
+    under ``out``. With available_now the query processes every file present
+    at start, in batches of files_per_batch, and then stops by itself (a
+    scheduled catch-up run); otherwise it keeps running."""
     _, _, checkpoint = _paths(out)
     reader = spark.readStream.schema(SALE_RECORDS).option("maxFilesPerTrigger", files_per_batch)
     if file_filter:
         reader = reader.option("pathGlobFilter", file_filter)
     stream = reader.parquet(source)
-    return (
-        stream.writeStream.foreachBatch(lambda df, batch_id: process_batch(df, batch_id, out, cutoff))
-        .option("checkpointLocation", checkpoint)
-        .start()
+    writer = stream.writeStream.foreachBatch(lambda df, batch_id: process_batch(df, batch_id, out, cutoff)).option(
+        "checkpointLocation", checkpoint
     )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
 
 
 _DAILY_COLUMNS = ("sale_date", "channel", "sales", "customers", "revenue")

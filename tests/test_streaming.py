@@ -34,9 +34,8 @@ def test_stream_with_restart_equals_batch(spark, sf0001):
     # Restart from the checkpoint; the new file also holds late lines for
     # days already emitted.
     second.coalesce(1).write.mode("append").parquet(inbox)
-    query = daily_sales.start(spark, inbox, out)
-    query.processAllAvailable()
-    query.stop()
+    query = daily_sales.start(spark, inbox, out, available_now=True)
+    query.awaitTermination()
 
     expected = daily_channel_sales(source).select("sale_date", "channel", "sales", "customers", "revenue")
     assert _rows(daily_sales.read_daily(spark, out)) == _rows(expected)
