@@ -87,8 +87,7 @@ def work_dir(spark: SparkSession) -> str:
     if not sc.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder shared by all executors")
     folder = tempfile.mkdtemp(prefix="crmlens-work-")
-    sc.setCheckpointDir(folder)
-    spark.conf.set(CHECKPOINT_KEY, folder)
+    sc.setCheckpointDir(folder)  # later calls find the folder through the context
     return folder
 
 
