@@ -4,21 +4,24 @@ JSON format. Words that share a prefix share the work on it."""
 from __future__ import annotations
 
 import json
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 BREAK = regex.compile(r"(?<=\S)(?=\s)")
-CHARS_AT_ONCE = 1_000_000
-WORDS_KEPT = 300_000
+CHARS_AT_ONCE = 400_000
+WORDS_KEPT = 250_000
 LONG_WORD = 100
+ROWS_AT_ONCE = 256
 
 
 def _printable_bytes() -> dict[str, int]:
@@ -29,14 +32,15 @@ def _printable_bytes() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-def _collect(last: list[int], sizes: list[int], end: int) -> tuple[int, ...]:
-    """The tokens of the first ``end`` bytes, followed back from the last one."""
+def _collect(last: list[int], sizes: list[int], end: int) -> bytes:
+    """The tokens of the first ``end`` bytes, followed back from the last one,
+    as the bytes of 32-bit numbers."""
     found = []
     while end:
         found.append(last[end])
         end -= sizes[end]
     found.reverse()
-    return tuple(found)
+    return array("i", found).tobytes()
 
 
 class BytePairCodec:
@@ -68,7 +72,7 @@ class BytePairCodec:
             self.rank[a, b] = rank
             self.made.setdefault(vocab[left + right], (rank, a, b))
         self.fits: dict[int, bool] = {}
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.words: dict[str, bytes] = {}
 
     def _stay_apart(self, a: int, b: int) -> bool:
         """Whether merging the joined bytes of two tokens gives just these two.
@@ -135,7 +139,7 @@ class BytePairCodec:
             last[depth + 1], sizes[depth + 1] = self._last_token(after, depth + 1, last)
             self._walk(below, depth + 1, after, last, sizes)
 
-    def _encode_long(self, word: str) -> tuple[int, ...]:
+    def _encode_long(self, word: str) -> bytes:
         """The same along a single word, of any length."""
         raw, state = word.encode(), 0
         last, sizes = [0] * (len(raw) + 1), [0] * (len(raw) + 1)
@@ -215,7 +219,7 @@ class BytePairCodec:
                 yield np.concatenate(done) if done else np.empty(0, np.int32)
                 done.clear()
             elif type(part) is list:
-                done.append(np.fromiter(chain.from_iterable(map(self.words.__getitem__, part)), np.int32))
+                done.append(np.frombuffer(b"".join(map(self.words.__getitem__, part)), np.int32))
             else:
                 done.append(np.array(part, np.int32))
         parts.clear()
@@ -236,22 +240,11 @@ def _codec(tokenizer_json: str) -> BytePairCodec:
 
 
 def read_tokenizer(path: str) -> str:
-    """The content of a tokenizer JSON file, to pass to the columns below."""
+    """The content of a tokenizer JSON file, to pass to the functions below."""
     with open(path, encoding="utf-8") as file:
         return file.read()
 
 
-def encoded(text: Column, tokenizer_json: str) -> Column:
-    """The token ids of a text column as an array; empty for null and empty texts."""
-
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        codec = _codec(tokenizer_json)
-        return pd.Series(list(codec.encode_all(texts)), dtype=object)
-
-    return encode(text)
-
-
 def decoded(ids: Column, tokenizer_json: str) -> Column:
     """The text of a column of token ids; empty for null."""
 
@@ -263,8 +256,28 @@ def decoded(ids: Column, tokenizer_json: str) -> Column:
     return decode(ids)
 
 
-def encode_documents(docs: DataFrame, tokenizer_json: str, text_col: str = "text") -> DataFrame:
-    """The documents with ``token_ids`` (array of int) and ``n_tokens`` (long);
-    existing columns of these names are replaced, all others are kept."""
-    ids = docs.withColumn("token_ids", encoded(F.col(text_col), tokenizer_json))
-    return ids.withColumn("n_tokens", F.size("token_ids").cast("long"))
+def encode_documents(docs: DataFrame, tokenizer_json: str, text_col: str = "text", decoded_col: str | None = None) -> DataFrame:
+    """The documents with ``n_tokens`` (long) and ``token_ids`` (array of int) in
+    place of their text, and with the text decoded from the ids if a name is
+    given for it.
+
+    Null and empty texts have no tokens. Other columns are kept, but for those
+    that have the name of a new one. A task holds the tokens of ROWS_AT_ONCE
+    documents at a time.
+    """
+    new = [StructField("n_tokens", LongType()), StructField("token_ids", ArrayType(IntegerType()))]
+    new += [StructField(decoded_col, StringType())] if decoded_col else []
+    kept = [f for f in docs.schema if f.name not in (text_col, *(n.name for n in new))]
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(tokenizer_json)
+        for part in (b.slice(i, ROWS_AT_ONCE) for b in batches for i in range(0, b.num_rows, ROWS_AT_ONCE)):
+            ids = list(codec.encode_all(part.column(text_col).to_pylist()))
+            sizes = np.array([len(i) for i in ids], np.int64)
+            lists = pa.ListArray.from_arrays(pa.array(np.append(0, sizes.cumsum()), pa.int32()), pa.array(np.concatenate(ids)))
+            columns = [*(part.column(f.name) for f in kept), pa.array(sizes), lists]
+            if decoded_col:
+                columns.append(pa.array(map(codec.decode, ids), pa.string()))
+            yield pa.RecordBatch.from_arrays(columns, names=[f.name for f in (*kept, *new)])
+
+    return docs.mapInArrow(encode, StructType([*kept, *new]))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crmlens.llm.bpe import decoded, encode_documents, read_tokenizer
+from crmlens.llm.bpe import encode_documents, read_tokenizer
 from crmlens.llm.mixing import mix_plan
 from crmlens.llm.ngram_join import ngram_classes
 from crmlens.llm.quality import fit_quality, quality_scores
@@ -58,12 +58,12 @@ def token_digests(spark: SparkSession, folder: str, tokenizer: str | None = None
     """Per document the number of its tokens and digests of the token ids and of
     the text decoded from them."""
     content = read_tokenizer(tokenizer or tokenizer_file())
-    docs = encode_documents(read(spark, folder, "documents").select("doc_id", "text"), content)
+    docs = encode_documents(read(spark, folder, "documents").select("doc_id", "text"), content, decoded_col="decoded")
     return docs.select(
         "doc_id",
         "n_tokens",
         F.sha2(F.array_join("token_ids", ","), 256).alias("ids_sha256"),
-        F.sha2(decoded(F.col("token_ids"), content), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

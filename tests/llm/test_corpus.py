@@ -45,7 +45,10 @@ def test_long_texts_are_encoded_whole(monkeypatch):
 def test_token_columns(documents):
     content = read_tokenizer(tokenizer_file())
     docs = documents([(1, "Hello world"), (1, "Hello world"), (2, None), (3, "")]).withColumn("n_tokens", F.lit("clash"))
-    found = encode_documents(docs, content).withColumn("back", decoded(F.col("token_ids"), content)).collect()
+    tokens = encode_documents(docs, content, decoded_col="lang")
+    assert tokens.columns == ["doc_id", "source", "n_chars", "n_tokens", "token_ids", "lang"]
+    found = tokens.withColumn("back", decoded(F.col("token_ids"), content)).collect()
+    assert all(r["lang"] == r["back"] for r in found)
     assert [(r["n_tokens"], r["back"]) for r in found] == [(2, "Hello world"), (2, "Hello world"), (0, ""), (0, "")]
     assert encode_documents(docs.limit(0), content).collect() == []
 
