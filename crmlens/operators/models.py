@@ -44,7 +44,8 @@ CHURN_FEATURES = (
 
 def churn_features(sales: DataFrame, customers: DataFrame, snapshot: dt.date, recent_days: int = 90) -> DataFrame:
     """Per customer with a valid purchase on or before the snapshot: the
-    purchase-history and register features seen at that date."""
+    purchase-history and register features seen at that date. Registrations
+    made later play no part."""
     lines = until(valid_sales(sales), snapshot).withColumn("channel", channel("sale_type", "wide"))
     recent = F.col("sale_date") > F.lit(snapshot - dt.timedelta(days=recent_days))
     per = lines.groupBy("customer_id").agg(
@@ -58,7 +59,8 @@ def churn_features(sales: DataFrame, customers: DataFrame, snapshot: dt.date, re
         F.bool_or(is_store("sale_type")).alias("store_buyer"),
         F.bool_or(is_digital("sale_type")).alias("digital_buyer"),
     )
-    register = dedupe_customers(customers).select(
+    known = customers.where(F.col("signup_date") <= F.lit(snapshot))
+    register = dedupe_customers(known).select(
         "customer_id", F.lit(1.0).alias("registered"), F.coalesce(F.col("consent_marketing").cast("double"), F.lit(0.0)).alias("consent")
     )
     tenure = F.datediff(F.lit(snapshot), "first_purchase")
@@ -72,7 +74,7 @@ def churn_features(sales: DataFrame, customers: DataFrame, snapshot: dt.date, re
         F.log1p(F.col("frequency").cast("double")).alias("log_frequency"),
         F.log1p(F.greatest(F.col("monetary").cast("double"), F.lit(0.0))).alias("log_monetary"),
         F.col("purchase_days").cast("double").alias("purchase_days"),
-        (tenure / F.greatest(F.col("purchase_days") - 1, F.lit(1))).cast("double").alias("mean_gap"),
+        (F.datediff("last_purchase", "first_purchase") / F.greatest(F.col("purchase_days") - 1, F.lit(1))).cast("double").alias("mean_gap"),
         F.col("recent_sales").cast("double").alias("recent_sales"),
         F.col("channels").cast("double").alias("channels"),
         F.col("store_buyer").cast("double").alias("store_buyer"),

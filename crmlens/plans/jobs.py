@@ -45,7 +45,8 @@ def output_dir(spark: SparkSession, job: str, tables: str) -> str:
     """The job's output folder under the session's shared work folder, one
     per input folder, so the stateful jobs (merge, stream) never mix tables
     from different inputs."""
-    source = hashlib.sha1(os.path.abspath(tables).encode("utf-8")).hexdigest()[:12]
+    place = tables if "://" in tables else os.path.abspath(tables)
+    source = hashlib.sha1(place.encode("utf-8")).hexdigest()[:12]
     return f"{work_dir(spark)}/crmlens-v{LAYOUT_VERSION}/{job}/{source}"
 
 

@@ -8,6 +8,7 @@ counts are read from the written output (Parquet footers or the small CSV).
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -25,6 +26,8 @@ STATUS_SCHEMA = StructType(
     [StructField("mart", StringType(), False), StructField("status", StringType(), False), StructField("row_count", LongType(), True)]
 )
 
+log = logging.getLogger(__name__)
+
 
 def build_and_write(build: Builder, path: str, fmt: str = "csv", single_file: bool = False) -> int:
     """Computes a mart, checkpoints it, then overwrites path with it."""
@@ -38,6 +41,7 @@ def _attempt(build: Builder, path: str, fmt: str) -> tuple[str, int | None]:
     try:
         return "ok", build_and_write(build, path, fmt)
     except Exception:  # a failed mart is reported, not raised
+        log.exception("mart at %s failed", path)
         return "failed", None
 
 

@@ -8,6 +8,8 @@ uses the declared schema, never inference, which would strip leading zeros.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,9 +73,14 @@ def mart_path(out: str, name: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "csv", single_file: bool = False, order_by=None) -> int:
-    """Overwrites the table at path and returns the number of rows written,
+    """Replaces the table at path and returns the number of rows written,
     counted from the written files (Parquet answers from its footers).
 
+    The new version is written to a folder beside path and takes its place
+    only once it is complete, so a write that fails or is stopped leaves the
+    previous version as it was. That version stays beside path, under a name
+    that ends in ``.replaced-`` and an id, until its owner removes it.
+
     single_file writes one file: the rows are sorted by order_by (a
     distributed sort) and the sorted partitions are concatenated by one
     writer; without an order they are gathered with a shuffle, so the work
@@ -84,14 +91,30 @@ def write_table(df: DataFrame, path: str, fmt: str = "csv", single_file: bool =
     out = df
     if single_file:
         out = df.orderBy(*order_by).coalesce(1) if order_by else df.repartition(1)
-    writer = out.write.mode("overwrite")
+    version = uuid.uuid4().hex
+    path = path.rstrip("/")
+    complete = f"{path}.new-{version}"
     if fmt == "csv":
-        _csv_options(writer).csv(path)
+        _csv_options(out.write).csv(complete)
     else:
-        writer.parquet(path)
+        out.write.parquet(complete)
+    _take_place(df.sparkSession, complete, path, f"{path}.replaced-{version}")
     return read_table(df.sparkSession, path, df.schema, fmt, missing_ok=False).count()
 
 
+def _take_place(spark: SparkSession, new: str, path: str, aside: str) -> None:
+    """Renames the folder at path, if there is one, to aside and new to path."""
+    target, source, kept = (spark._jvm.org.apache.hadoop.fs.Path(p) for p in (path, new, aside))
+    files = target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    held = files.exists(target)
+    if held and not files.rename(target, kept):
+        raise OSError(f"cannot set {path} aside")
+    if not files.rename(source, target):
+        if held:
+            files.rename(kept, target)
+        raise OSError(f"cannot put the new version in place at {path}")
+
+
 def read_table(
     spark: SparkSession, path: str, schema: StructType | str, fmt: str = "csv", missing_ok: bool = True
 ) -> DataFrame:
