@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crmlens.llm.boosting import BoostedTrees, fit_trees
+from crmlens.session import materialize
 
 LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -95,7 +96,8 @@ def fit_urls(labelled: DataFrame, most_rows: int = 10_000, least_seen: int = 10)
     """Fits the trees on at most ``most_rows`` rows of ``url`` and ``blocked`` (0
     or 1), chosen by the hash of the url. Suffixes and segments count as known
     from ``least_seen`` URLs on."""
-    rows = labelled.where("url is not null").select("url", "blocked").orderBy(F.xxhash64("url"), "url").limit(most_rows).collect()
+    chosen = labelled.where("url is not null").select("url", "blocked").orderBy(F.xxhash64("url"), "url").limit(most_rows)
+    rows = materialize(chosen).collect()  # cut down by Spark's tasks: the driver gets most_rows rows, not as many from each
     urls, y = pd.Series([r["url"] for r in rows], dtype=object), np.array([r["blocked"] for r in rows], float)
     seen = Counter(p for u in urls for p in _parts(u))
     blocked = Counter(p for u, b in zip(urls, y) if b for p in _parts(u))
