@@ -38,7 +38,7 @@ def _register(spark: SparkSession, tables: str) -> DataFrame:
 # Version of the stored layouts (stream and merge state, marts). A change to
 # how any of them is laid out on disk takes a new version, so resumed jobs
 # never read state written in another layout.
-LAYOUT_VERSION = 1
+LAYOUT_VERSION = 2
 
 
 def output_dir(spark: SparkSession, job: str, tables: str) -> str:
@@ -100,7 +100,7 @@ def approx_monthly_reach(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def store_sales(spark: SparkSession, tables: str) -> DataFrame:
-    """Per selling store, over sale lines from the cutoff (anonymous included):"""
+    """Tickets, identified customers, revenue and ticket value per selling store, anonymous sales included."""
     return channels.store_sales(_sales(spark, tables), load_table(spark, tables, "stores"), load_table(spark, tables, "uf_regions"))
 
 
@@ -494,17 +494,17 @@ def audience_list(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def campaign_device_engagement(spark: SparkSession, tables: str) -> DataFrame:
-    """Sends, opens, clicks and conversions per campaign and device, the"""
+    """Sends, opens, clicks and conversions per campaign and device."""
     return campaigns.campaign_device_engagement(load_table(spark, tables, "campaign_events"))
 
 
 def churn_propensity(spark: SparkSession, tables: str) -> DataFrame:
-    """Probability that each customer not yet churned at as_of makes no"""
+    """Probability that each customer not yet churned buys nothing in the next churn period."""
     return models.churn_propensity(_sales(spark, tables), _register(spark, tables))
 
 
 def customer_clusters(spark: SparkSession, tables: str) -> DataFrame:
-    """Behavioural cluster of every customer of W (k-means on standardised"""
+    """Behavioural cluster of every customer of W, by k-means on standardised features."""
     return models.customer_clusters(_sales(spark, tables))
 
 
@@ -566,7 +566,7 @@ def mart_reload(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def sales_incremental_merge(spark: SparkSession, tables: str) -> DataFrame:
-    """Merges all sale lines into the deduplicated line table in load-time slices."""
+    """Merges the sale lines loaded since the last run into the deduplicated line table."""
     store = output_dir(spark, "sale_lines", tables)
     source = _sales(spark, tables)
     incremental.merge_until_caught_up(source, store)

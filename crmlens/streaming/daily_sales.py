@@ -10,9 +10,11 @@ count. So each micro-batch:
    replayed batch idempotent;
 2. recomputes the days the batch touched from that store (partition
    pruning reads only the touched months, row-group statistics only the
-   touched days), merges them with the untouched days of the same months
-   (the daily table holds at most a few rows per day) and overwrites just
-   those months of the daily table, which is partitioned by month.
+   touched days) and adds them to the daily table as the batch's own
+   partition. Of each day and channel, readers take the latest batch's row.
+
+No batch changes what another one wrote, so a stop at any point loses
+nothing: the batch is replayed and replaces its own partitions.
 
 The stream's checkpoint records which files each batch read, so a stopped
 stream resumes where it left off with nothing counted twice or lost.
@@ -30,10 +32,9 @@ from pyspark.sql.streaming import StreamingQuery
 from crmlens import config
 from crmlens.functions.channels import channel
 from crmlens.operators.base import window_sales
-from crmlens.session import work_dir
 from crmlens.sources.schemas import SALE_RECORDS
 
-DAILY_DDL = "sale_date date, channel string, sales bigint, customers bigint, revenue decimal(28,2), sale_month date"
+DAILY_DDL = "sale_date date, channel string, sales bigint, customers bigint, revenue decimal(28,2), batch_id bigint"
 LINES_DDL = (
     "channel string, sale_id bigint, customer_id string, amount decimal(18,2), sale_date date, sale_month date, batch_id bigint"
 )
@@ -77,24 +78,16 @@ def process_batch(lines: DataFrame, batch_id: int, out: str, cutoff: dt.date) ->
             .parquet(lines_path)
             .filter(F.col("sale_month").isin(*months) & F.col("sale_date").isin(*days))
         )
-        fresh = stored.groupBy("sale_date", "channel", "sale_month").agg(
+        fresh = stored.groupBy("sale_date", "channel").agg(
             F.count_distinct("sale_id").alias("sales"),
             F.count_distinct("customer_id").alias("customers"),
             F.sum("amount").cast("decimal(28,2)").alias("revenue"),
         )
-        merged = fresh.select(*_DAILY_COLUMNS, "sale_month")
-        previous = _read_or_none(spark, daily_path)
-        if previous is not None:
-            kept = previous.filter(F.col("sale_month").isin(*months) & ~F.col("sale_date").isin(*days))
-            merged = merged.unionByName(kept)
-        # The months are rewritten from rows that read them: store first.
-        work_dir(spark)
-        merged = merged.checkpoint(eager=True)
         (
-            merged.hint("rebalance", "sale_month")
+            fresh.withColumn("batch_id", F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("sale_month")
+            .partitionBy("batch_id")
             .parquet(daily_path)
         )
     valid.unpersist()
@@ -105,17 +98,17 @@ def start(
     source: str,
     out: str,
     cutoff: dt.date = config.DEFAULT_CUTOFF,
-    files_per_batch: int = 1,
+    batch_bytes: int = 64 << 30,
     file_filter: str | None = None,
     available_now: bool = False,
 ) -> StreamingQuery:
     """Starts the stream over the Parquet files in the folder ``source``
     (oldest first; only names matching ``file_filter`` when given), writing
     under ``out``. With available_now the query processes every file present
-    at start, in batches of files_per_batch, and then stops by itself (a
+    at start, in batches of about batch_bytes, and then stops by itself (a
     scheduled catch-up run); otherwise it keeps running."""
     _, _, checkpoint = _paths(out)
-    reader = spark.readStream.schema(SALE_RECORDS).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SALE_RECORDS).option("maxBytesPerTrigger", batch_bytes)
     if file_filter:
         reader = reader.option("pathGlobFilter", file_filter)
     stream = reader.parquet(source)
@@ -127,20 +120,16 @@ def start(
     return writer.start()
 
 
-_DAILY_COLUMNS = ("sale_date", "channel", "sales", "customers", "revenue")
-
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(DAILY_DDL).parquet(path)
-    except AnalysisException:  # nothing stored yet
-        return None
-
-
 def read_daily(spark: SparkSession, out: str) -> DataFrame:
     """The running daily table: one row per day and wide channel."""
     _, daily_path, _ = _paths(out)
-    daily = _read_or_none(spark, daily_path)
-    if daily is None:
-        return spark.createDataFrame([], DAILY_DDL).select(*_DAILY_COLUMNS)
-    return daily.select(*_DAILY_COLUMNS)
+    try:
+        versions = spark.read.schema(DAILY_DDL).parquet(daily_path)
+    except AnalysisException:  # nothing stored yet
+        versions = spark.createDataFrame([], DAILY_DDL)
+    latest = F.max(F.struct("batch_id", "sales", "customers", "revenue")).alias("latest")
+    return (
+        versions.groupBy("sale_date", "channel")
+        .agg(latest)
+        .select("sale_date", "channel", "latest.sales", "latest.customers", "latest.revenue")
+    )

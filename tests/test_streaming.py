@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from crmlens.operators.channels import daily_channel_sales
@@ -48,3 +49,23 @@ def test_replayed_batch_is_idempotent(spark, sf0001):
     daily_sales.process_batch(source, 0, out, daily_sales.config.DEFAULT_CUTOFF)
     expected = daily_channel_sales(source).select("sale_date", "channel", "sales", "customers", "revenue")
     assert _rows(daily_sales.read_daily(spark, out)) == _rows(expected)
+
+
+def test_stop_during_a_batch_keeps_the_earlier_days(spark, sf0001, monkeypatch):
+    source = load_table(spark, sf0001, "sale_records")
+    out = tempfile.mkdtemp(prefix="crmlens-stream-")
+    cut = source.select(F.percentile_approx("loaded_at", 0.6)).first()[0]
+    daily_sales.process_batch(source.filter(F.col("loaded_at") <= cut), 0, out, daily_sales.config.DEFAULT_CUTOFF)
+    before = _rows(daily_sales.read_daily(spark, out))
+
+    # The second batch stores its lines and stops before its days are written.
+    late = source.filter(F.col("loaded_at") > cut)
+    monkeypatch.setattr(daily_sales.F, "count_distinct", lambda *_: F.raise_error(F.lit("stopped")))
+    with pytest.raises(Exception):
+        daily_sales.process_batch(late, 1, out, daily_sales.config.DEFAULT_CUTOFF)
+    monkeypatch.undo()
+    assert _rows(daily_sales.read_daily(spark, out)) == before
+
+    daily_sales.process_batch(late, 1, out, daily_sales.config.DEFAULT_CUTOFF)
+    expected = daily_channel_sales(source).select("sale_date", "channel", "sales", "customers", "revenue")
+    assert _rows(daily_sales.read_daily(spark, out)) == _rows(expected)
