@@ -56,21 +56,23 @@ def pct_change(current: Column | str, prior: Column | str, zero_default: bool =
 
 
 def change_direction(change: Column | str) -> Column:
-    """'up' for a change of 0 or more, 'down' below 0; null stays null."""
+    """'positive' for a change of 0 or more, 'negative' below 0; null stays null."""
     c = F.col(change) if isinstance(change, str) else change
-    return F.when(c >= 0, F.lit("up")).when(c < 0, F.lit("down"))
+    return F.when(c >= 0, F.lit("positive")).when(c < 0, F.lit("negative"))
 
 
-def money_text(value: Column | str, prefix: str = "R$ ") -> Column:
-    """'R$ 1,234.56': thousands separators and two decimals; null stays null."""
+def money_text(value: Column | str, decimals: int = 2, prefix: str = "R$ ") -> Column:
+    """'R$ 1,234.56': thousands separators; ties round to even; null stays null."""
     v = F.col(value) if isinstance(value, str) else value
-    return F.concat(F.lit(prefix), F.format_number(v, 2))
+    return F.concat(F.lit(prefix), F.format_number(v, decimals))
 
 
-def multiple_text(value: Column | str) -> Column:
-    """'2.35x': a ratio written as a multiple with two decimals."""
+def multiple_text(value: Column | str, grouped: bool = True) -> Column:
+    """'1,234.56x': a ratio written as a multiple with two decimals, with or
+    without separators between thousands."""
     v = F.col(value) if isinstance(value, str) else value
-    return F.concat(F.format_number(v, 2), F.lit("x"))
+    text = F.format_number(v, 2)
+    return F.concat(text if grouped else F.replace(text, F.lit(","), F.lit("")), F.lit("x"))
 
 
 def percent_text(value: Column | str, decimals: int = 1) -> Column:

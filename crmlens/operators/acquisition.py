@@ -304,3 +304,57 @@ def cac_by_channel(cac: DataFrame, new_by_channel: DataFrame, budget_sheet: Data
             F.when(F.col("new_customers") > 0, F.col("media_cost").cast("double") / F.col("new_customers").cast("double")),
         )
     )
+
+
+def cohort_payback(
+    sales: DataFrame,
+    budget: DataFrame,
+    cutoff: dt.date = config.DEFAULT_CUTOFF,
+    as_of: dt.date = config.DEFAULT_AS_OF,
+) -> DataFrame:
+    """Cumulative revenue and margin of each acquisition month, month by month,
+    against the month's corrected media spend (budget: month, media_cost).
+
+    Lines are reduced to customer and month before the shuffle by customer,
+    whose earliest month is the cohort; the rest works on cohort and month.
+    """
+    end = as_of.replace(day=1)
+    in_window = F.col("sale_date") >= F.lit(cutoff)
+    by_customer = Window.partitionBy("customer_id")
+    active = (
+        valid_sales(sales)
+        .where(F.col("sale_date") < F.lit(end))
+        .groupBy("customer_id", month_start("sale_date").alias("month"))
+        .agg(
+            F.sum(F.when(in_window, F.col("amount"))).alias("revenue"),
+            F.sum(F.when(in_window, F.col("amount") - F.col("cost_amount"))).alias("margin"),
+        )
+        .withColumn("cohort_month", F.min("month").over(by_customer))
+        .where(F.col("cohort_month") >= F.lit(cutoff))
+        .groupBy("cohort_month", "month")
+        .agg(F.count("*").alias("buyers"), F.sum("revenue").alias("revenue"), F.sum("margin").alias("margin"))
+    )
+    last = F.lit(end) - F.expr("INTERVAL 1 MONTH")
+    every_month = F.explode(F.sequence("cohort_month", last.cast("date"), F.expr("INTERVAL 1 MONTH")))
+    sizes = active.where("month = cohort_month").select("cohort_month", F.col("buyers").alias("customers"))
+    so_far = Window.partitionBy("cohort_month").orderBy("month")
+
+    def total(column: str):
+        return F.coalesce(F.sum(column).over(so_far), F.lit(0)).cast("decimal(28,2)").alias(column)
+
+    return (
+        sizes.withColumn("month", every_month)
+        .join(active.drop("buyers"), ["cohort_month", "month"], "left")
+        .select("cohort_month", "month", "customers", total("revenue"), total("margin"))
+        .join(budget.select(F.col("month").alias("cohort_month"), "media_cost"), "cohort_month", "left")
+        .select(
+            "cohort_month",
+            F.months_between("month", "cohort_month").cast("int").alias("months_since"),
+            "customers",
+            "revenue",
+            r2("revenue", "customers").alias("revenue_per_customer"),
+            "margin",
+            "media_cost",
+            (F.col("margin") >= F.col("media_cost")).alias("paid_back"),
+        )
+    )

@@ -17,12 +17,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmlens.operators import acquisition as acq
-from crmlens.operators import base, campaigns, channels, cohorts, customers, kpis, models, segments, vip
+from crmlens.operators import (
+    base,
+    campaigns,
+    channels,
+    cohorts,
+    customers,
+    kpis,
+    models,
+    profiles,
+    quality_gate,
+    reports,
+    segments,
+    vip,
+)
 from crmlens.plans import incremental, refresh
 from crmlens.plans.marts import MAIN_MARTS, acquisition_marts, base_marts, dashboard_reports, main_marts
-from crmlens.session import work_dir
+from crmlens.session import materialize, work_dir
 from crmlens.sources.budget import read_budget
-from crmlens.sources.marts import export_csv, write_table
+from crmlens.sources.marts import MART_SCHEMAS, REPORT_SCHEMAS, export_csv, read_mart, write_table
 from crmlens.sources.tables import load_table, table_path
 from crmlens.streaming import daily_sales
 
@@ -540,7 +553,7 @@ def dashboard_refresh(spark: SparkSession, tables: str) -> DataFrame:
         load_table(spark, tables, "media_budget"),
         load_table(spark, tables, "budget_edits"),
     )
-    return refresh.refresh(spark, builders, output_dir(spark, "dashboard", tables), name_column="report")
+    return refresh.refresh(spark, builders, output_dir(spark, "dashboard", tables), fmt="parquet", name_column="report")
 
 
 def _stored_marts(spark: SparkSession, tables: str) -> str:
@@ -559,10 +572,68 @@ def mart_audit(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def mart_reload(spark: SparkSession, tables: str) -> DataFrame:
-    """Reads the stored daily mart back with its declared schema, as the
+    """Reads every stored main mart back with its declared schema, as the
     reports do (refreshing the marts first if none exist)."""
-    out = _stored_marts(spark, tables)
-    return refresh.reload_marts(spark, out, ["daily_channel_sales"])["daily_channel_sales"]
+    schemas = {name: MART_SCHEMAS[name] for name in MAIN_MARTS}
+    return refresh.reload_report(spark, _stored_marts(spark, tables), schemas, "csv", "mart")
+
+
+def report_reload(spark: SparkSession, tables: str) -> DataFrame:
+    """Reads every stored dashboard report back with its declared schema
+    (building the reports first if none exist)."""
+    out = output_dir(spark, "dashboard", tables)
+    found = refresh.reload_report(spark, out, REPORT_SCHEMAS)
+    if found.where("present").isEmpty():
+        dashboard_refresh(spark, tables)
+        found = refresh.reload_report(spark, out, REPORT_SCHEMAS)
+    return found
+
+
+def executive_cards(spark: SparkSession, tables: str) -> DataFrame:
+    """The four headline cards as text, each with its change against a year earlier."""
+    return reports.executive_cards(kpis.executive_kpis_yoy(_sales(spark, tables)))
+
+
+def channel_report(spark: SparkSession, tables: str) -> DataFrame:
+    """The channel table as text, from the stored channel mart."""
+    return reports.channel_report(kpis.channel_summary(read_mart(spark, _stored_marts(spark, tables), "channel_ltv")))
+
+
+def retention_heatmap(spark: SparkSession, tables: str) -> DataFrame:
+    """Retention per cohort, one column per month since acquisition, from the stored cohort mart."""
+    return reports.retention_heatmap(read_mart(spark, _stored_marts(spark, tables), "cohort_activity"))
+
+
+def cohort_payback(spark: SparkSession, tables: str) -> DataFrame:
+    """Cumulative revenue and margin per acquisition month, and when it has paid back the media spend."""
+    return acq.cohort_payback(_sales(spark, tables), budget_overrides_apply(spark, tables))
+
+
+def campaign_attribution(spark: SparkSession, tables: str) -> DataFrame:
+    """Purchases credited to the campaign message the customer last received before."""
+    return campaigns.campaign_attribution(_sales(spark, tables), load_table(spark, tables, "campaign_events"))
+
+
+def customer_360(spark: SparkSession, tables: str) -> DataFrame:
+    """One profile per known person, written for reuse and returned as read back."""
+    profile = profiles.customer_360(
+        _sales(spark, tables),
+        _register(spark, tables),
+        load_table(spark, tables, "campaign_events"),
+        load_table(spark, tables, "uf_regions"),
+    )
+    path = output_dir(spark, "customer_360", tables)
+    write_table(profile, path, "parquet")
+    return spark.read.parquet(path)
+
+
+def sales_quality_gate(spark: SparkSession, tables: str) -> DataFrame:
+    """Writes accepted lines and quarantined lines with their reasons; returns the figures per rule."""
+    checked = materialize(quality_gate.checked_lines(_sales(spark, tables), load_table(spark, tables, "stores")))
+    out = output_dir(spark, "sales_quality_gate", tables)
+    write_table(checked.where("size(reasons) = 0").drop("copies", "reasons"), f"{out}/accepted", "parquet")
+    write_table(checked.where("size(reasons) > 0"), f"{out}/quarantined", "parquet")
+    return quality_gate.gate_report(checked)
 
 
 def sales_incremental_merge(spark: SparkSession, tables: str) -> DataFrame:

@@ -114,3 +114,20 @@ def mart_audit(spark: SparkSession, out: str, names: Sequence[str], fmt: str = "
 def reload_marts(spark: SparkSession, out: str, names: Sequence[str], fmt: str = "csv") -> dict[str, DataFrame]:
     """Stored marts read back with their declared schemas; missing ones empty."""
     return {name: read_table(spark, mart_path(out, name), mart_schema(name), fmt) for name in names}
+
+
+def reload_report(
+    spark: SparkSession, out: str, schemas: dict[str, str], fmt: str = "parquet", name_column: str = "report"
+) -> DataFrame:
+    """Reads every stored table named in schemas back with its declared types;
+    one row each: whether it is there, its rows, and its columns as name:type."""
+    rows = []
+    for name, ddl in schemas.items():
+        schema = StructType.fromDDL(ddl)
+        try:
+            found = read_table(spark, mart_path(out, name), schema, fmt, missing_ok=False).count()
+        except AnalysisException:
+            found = None
+        columns = ",".join(f"{f.name}:{f.dataType.simpleString()}" for f in schema)
+        rows.append((name, found is not None, found or 0, columns))
+    return spark.createDataFrame(rows, f"{name_column} string, present boolean, row_count bigint, columns string")

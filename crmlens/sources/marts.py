@@ -38,6 +38,28 @@ MART_SCHEMAS = {
     "budget": "month date, media_cost decimal(18,2)",
 }
 
+# Declared schemas of the stored dashboard reports, by name.
+REPORT_SCHEMAS = {
+    "executive_kpis_yoy": "revenue decimal(28,2), revenue_prior decimal(28,2), revenue_change_pct double, sales bigint, sales_prior bigint, customers bigint, customers_prior bigint, customers_change_pct double, avg_ticket double, avg_ticket_prior double, avg_ticket_change_pct double, frequency double, frequency_prior double, frequency_change_pct double",
+    "daily_revenue_by_channel": "sale_date date, channel string, revenue decimal(28,2)",
+    "monthly_revenue": "year int, month int, revenue decimal(28,2)",
+    "new_vs_returning": "activity_month date, customer_type string, customers bigint",
+    "latest_cohort_cac": "cohort_month date, new_customers bigint, cac double",
+    "omni_summary": "profile string, customers bigint, sales bigint, revenue decimal(28,2), ltv double, revenue_share double",
+    "sex_distribution": "sex string, customers bigint, share double",
+    "age_distribution": "age int, customers bigint",
+    "retention_matrix": "cohort_month date, cohort string, months_since int, customers bigint, cohort_size bigint, retention_pct double, label string",
+    "vip_list": MART_SCHEMAS["vip_list"],
+    "budget_overrides_apply": "month date, label string, media_cost decimal(18,2), edited boolean",
+    "monthly_cac": "month date, period string, new_customers bigint, new_customers_ytd bigint, media_cost decimal(18,2), cac double",
+    "acquisition_kpis": "month date, new_customers bigint, new_customers_prior bigint, change_pct double, media_cost decimal(18,2), cac double, new_customers_ytd bigint",
+    "months_missing_budget": "month date, period string",
+    "cac_table": "month date, period string, new_customers string, new_customers_ytd string, cac string",
+    "channel_summary": f"{_CHANNEL_VALUE}, revenue_share_pct double",
+    "channel_metric_trend": "month date, period string, channel string, metric string, metric_value decimal(18,2)",
+    "acquisition_mix": "month date, period string, channel string, new_customers bigint",
+}
+
 # Main date column of each mart, used by audits.
 MART_DATE_COLUMNS = {
     "daily_channel_sales": "sale_date",

@@ -82,8 +82,12 @@ def test_refresh_marts_and_audit(spark, sf0001):
     assert all(r.present for r in audit.values())
     assert audit["vip_customers"].row_count == status["vip_customers"].row_count
     assert audit["daily_channel_sales"].latest_date == jobs.dashboard_domain(spark, sf0001).first().max_date
-    reloaded = jobs.mart_reload(spark, sf0001)
-    assert sorted(reloaded.collect()) == sorted(jobs.daily_channel_sales(spark, sf0001).collect())
+    reloaded = {r.mart: r for r in jobs.mart_reload(spark, sf0001).collect()}
+    out = jobs.output_dir(spark, "marts", sf0001)
+    for name in MAIN_MARTS:
+        expected = getattr(jobs, name)(spark, sf0001)
+        assert reloaded[name].present and reloaded[name].row_count == status[name].row_count
+        assert sorted(read_mart(spark, out, name).collect(), key=str) == sorted(expected.collect(), key=str)
 
 
 def test_base_and_acquisition_refresh(spark, sf0001):
@@ -104,6 +108,11 @@ def test_dashboard_refresh(spark, sf0001):
     assert len(status) == 18 and all(r.status == "ok" for r in status.values())
     assert status["monthly_cac"].row_count == jobs.monthly_cac(spark, sf0001).count()
     assert status["retention_matrix"].row_count == jobs.retention_matrix(spark, sf0001).count()
+    out = jobs.output_dir(spark, "dashboard", sf0001)
+    for r in jobs.report_reload(spark, sf0001).collect():
+        stored = spark.read.parquet(f"{out}/{r.report}")
+        assert r.present and r.row_count == status[r.report].row_count
+        assert r.columns == ",".join(f"{name}:{kind}" for name, kind in stored.dtypes)
 
 
 def test_coerce_reads_float_counts_and_dates(spark, out_dir):
