@@ -1,135 +1,86 @@
 """Global ranks and running sums without a single-task window.
 
-A window ordered over all customers with no partition key runs in one
-task. Instead, values are cut into buckets at approximate quantiles (a
-bounded sketch), each bucket is ranked with its own window, and the
-per-bucket totals (one row per bucket) give every bucket's offset. Equal
-values always fall in the same bucket, so ties are handled exactly and the
-results are exact; only the bucket boundaries are approximate.
+A window ordered over all customers with no partition key runs in one task.
+Instead, Spark deals the rows out in ranges of their order, each range is
+ranked with its own window, and the totals of the ranges before it (one row
+per range) complete the result. Results are exact; only where one range ends
+and the next begins is up to Spark.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MIN_BUCKETS = 64
-MAX_BUCKETS = 4096
+from crmlens.session import materialize
 
 
-def default_buckets(spark: SparkSession) -> int:
-    """Twice the shuffle parallelism, within [64, 4096]: each bucket's window
-    then holds a few thousandths of the rows at most."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(MIN_BUCKETS, min(MAX_BUCKETS, 2 * partitions))
+def _in_ranges(df: DataFrame, *order: Column) -> DataFrame:
+    """The rows, stored with ``_part``: the number of their range in order.
+    Stored, since a repeated run could draw the ranges differently."""
+    return materialize(df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()))
 
 
-def _quantiles(df: DataFrame, values: list[str], buckets: int | None) -> dict[str, list[float]]:
-    buckets = buckets or default_buckets(df.sparkSession)
-    probs = [i / buckets for i in range(1, buckets)]
-    accuracy = max(10000, 4 * buckets)
-    row = df.agg(*[F.percentile_approx(F.col(v).cast("double"), probs, accuracy).alias(v) for v in values]).first()
-    return {v: list(row[v] or []) if row else [] for v in values}
+def share_boundaries(df: DataFrame, shares: dict[str, Sequence[float]]) -> dict[str, list[Decimal | None]]:
+    """Per column and share, the smallest value that has at least this share
+    of all rows strictly below it, or None when no value has.
 
-
-def cut_points(df: DataFrame, values: list[str], buckets: int | None = None) -> dict[str, list[float]]:
-    """At most buckets - 1 approximate quantiles of each value column, from
-    one pass over the frame, as increasing doubles.
-
-    The sketches behind percentile_approx have a fixed size, and only the
-    cut points (bounded lists) reach the driver.
-    """
-    return {v: sorted(set(q)) for v, q in _quantiles(df, values, buckets).items()}
-
-
-def _with_bucket(df: DataFrame, value: str, cuts: list[float], out: str = "_b") -> DataFrame:
-    """Adds the bucket of the value: the number of cut points at or below it,
-    found by binary search. The value is cast to double only to choose the
-    bucket; the cast keeps order, so equal values share a bucket and buckets
-    stay ordered, while ranks inside a bucket use the exact value."""
-    if not cuts:
-        return df.withColumn(out, F.lit(0))
-    key = f"{out}_key"
-    splits = [float("-inf"), *cuts, float("inf")]
-    keyed = df.withColumn(key, F.col(value).cast("double"))
-    bucketed = Bucketizer(splits=splits, inputCol=key, outputCol=out, handleInvalid="keep").transform(keyed)
-    return bucketed.withColumn(out, F.col(out).cast("int")).drop(key)
-
-
-def count_below(df: DataFrame, value: str, cuts: list, out: str = "below") -> DataFrame:
-    """One row per distinct value: the value, ``out`` = the number of rows
-    with a strictly smaller value, and ``n_total`` = the number of rows.
-
-    Rows are first reduced to distinct values with their counts, so a value
-    shared by a third of the rows is a single row here.
+    Values are first reduced to their counts, so one held by a third of the
+    rows is a single row. Only the boundaries reach the driver.
     """
-    counts = df.groupBy(value).agg(F.count("*").alias("_n"))
-    bucketed = _with_bucket(counts, value, cuts)
-    totals = bucketed.groupBy("_b").agg(F.sum("_n").alias("_bn"))
+    values = [F.struct(F.lit(name).alias("name"), F.col(name).cast("decimal(28,2)").alias("value")) for name in shares]
+    counts = df.select(F.inline(F.array(*values))).groupBy("name", "value").agg(F.count("*").alias("n"))
+    ranged = _in_ranges(counts, F.col("name"), F.col("value"))
+    earlier = Window.partitionBy("name").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy("name", "_part").agg(F.sum("n").alias("part_n"))
     offsets = totals.select(
-        "_b",
-        F.coalesce(
-            F.sum("_bn").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_off"),
-        F.sum("_bn").over(Window.partitionBy()).alias("n_total"),
-    )
-    within = F.coalesce(
-        F.sum("_n").over(Window.partitionBy("_b").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        "name",
+        "_part",
+        F.coalesce(F.sum("part_n").over(earlier), F.lit(0)).alias("before"),
+        F.sum("part_n").over(Window.partitionBy("name")).alias("total"),
     )
-    return bucketed.withColumn("_within", within).join(offsets, "_b").select(
-        value, (F.col("_off") + F.col("_within")).cast("long").alias(out), F.col("n_total").cast("long")
-    )
-
-
-def with_count_below(df: DataFrame, value: str, out: str = "below", buckets: int | None = None) -> DataFrame:
-    """Adds to every row the number of rows with a strictly smaller value
-    (``out``) and the row count (``n_total``)."""
-    cuts = cut_points(df, [value], buckets)[value]
-    return df.join(count_below(df, value, cuts, out), value, "left")
+    smaller = Window.partitionBy("name", "_part").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    below = F.col("before") + F.coalesce(F.col("within"), F.lit(0))
+    ranked = ranged.withColumn("within", F.sum("n").over(smaller)).join(offsets, ["name", "_part"])
+    wanted = sorted({s for of_column in shares.values() for s in of_column})
+    found = ranked.groupBy("name").agg(*[F.min(F.when(below / F.col("total") >= s, F.col("value"))) for s in wanted])
+    rows = {name: dict(zip(wanted, boundaries)) for name, *boundaries in found.collect()}
+    return {name: [rows.get(name, {}).get(s) for s in of_column] for name, of_column in shares.items()}
 
 
-KEY_PREFIX = 4
+def boundaries_reached(value: str, boundaries: Sequence[Decimal | None]) -> Column:
+    """How many of the boundaries the value is at or above; None is never reached."""
+    reached = [F.when(F.col(value) >= F.lit(b), 1).otherwise(0) for b in boundaries if b is not None]
+    return sum(reached, F.lit(0))
 
 
-def with_descending_positions(
-    df: DataFrame, value: str, key: str, buckets: int | None = None, key_prefix: int = KEY_PREFIX
-) -> DataFrame:
+def with_descending_positions(df: DataFrame, value: str, key: str) -> DataFrame:
     """Adds ``position`` (1-based, by value descending then key ascending),
     ``running`` (sum of value up to and including the row), ``total`` (sum
     of all values) and ``n_total`` (row count).
 
-    Buckets are by value, so all rows of one value share a bucket and the
-    key order inside it is exact. A value held by more than one bucket's
-    share of the rows (it repeats among the quantiles) gets a bucket of its
-    own, split further by the first ``key_prefix`` characters of the key:
-    prefix order is key order, so one value shared by a third of all rows is
-    still ranked by many tasks, exactly.
+    Ranges are cut by value and key together, so a value that a third of the
+    rows share is still ranked by many tasks, whatever its keys look like.
     """
-    quantiles = _quantiles(df, [value], buckets)[value]
-    heavy = sorted({q for q in quantiles if quantiles.count(q) > 1})
-    cuts = sorted(set(quantiles) | {math.nextafter(h, math.inf) for h in heavy})
-    # Bucket ids grow with the value; descending order is bucket descending.
-    bucketed = _with_bucket(df, value, cuts)
-    in_heavy = F.col(value).cast("double").isin(*heavy) if heavy else F.lit(False)
-    bucketed = bucketed.withColumn("_p", F.when(in_heavy, F.substring(F.col(key), 1, key_prefix)).otherwise(F.lit("")))
-    totals = bucketed.groupBy("_b", "_p").agg(F.count("*").alias("_bn"), F.sum(value).alias("_bs"))
-    before = Window.orderBy(F.col("_b").desc(), F.col("_p").asc()).rowsBetween(Window.unboundedPreceding, -1)
+    order = [F.col(value).desc(), F.col(key).asc()]
+    ranged = _in_ranges(df, *order)
+    totals = ranged.groupBy("_part").agg(F.count("*").alias("_n"), F.sum(value).alias("_sum"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        "_b",
-        "_p",
-        F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_count_off"),
-        F.coalesce(F.sum("_bs").over(before), F.lit(0)).alias("_sum_off"),
-        F.sum("_bn").over(Window.partitionBy()).alias("n_total"),
-        F.sum("_bs").over(Window.partitionBy()).alias("total"),
+        "_part",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_count_off"),
+        F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_sum_off"),
+        F.sum("_n").over(Window.partitionBy()).alias("n_total"),
+        F.sum("_sum").over(Window.partitionBy()).alias("total"),
     )
-    order = Window.partitionBy("_b", "_p").orderBy(F.col(value).desc(), F.col(key).asc())
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = bucketed.withColumn("_pos", F.row_number().over(order)).withColumn("_run", F.sum(value).over(running))
-    return ranked.join(offsets, ["_b", "_p"]).select(
-        *[c for c in df.columns],
+    within = Window.partitionBy("_part").orderBy(*order)
+    running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = ranged.withColumn("_pos", F.row_number().over(within)).withColumn("_run", F.sum(value).over(running))
+    return ranked.join(offsets, "_part").select(
+        *df.columns,
         (F.col("_count_off") + F.col("_pos")).cast("long").alias("position"),
         (F.col("_sum_off") + F.col("_run")).alias("running"),
         "total",

@@ -3,10 +3,10 @@ revenue concentration, churn status, repurchase, promotion sensitivity,
 category breadth, dominant channel and high-quality customers.
 
 Per-customer tables are built with aggregations keyed by customer_id.
-Scores that depend on a customer's place among all customers use the
-bucketed ranks of ``ranking``; the per-customer table they read is
-checkpointed first, since the quantile pass and the ranking pass both need
-it.
+Scores and bands that depend on a customer's place among all customers
+compare the customer's value with a few exact boundary values (see
+``ranking``). The per-customer table is checkpointed first, since finding the
+boundaries and scoring both read it.
 """
 
 from __future__ import annotations
@@ -22,12 +22,11 @@ from crmlens.functions.numeric import safe_ratio
 from crmlens.functions.text import strip_space
 from crmlens.operators.base import customer_facts, per_customer, until, window_sales
 from crmlens.operators.customers import dedupe_customers
-from crmlens.operators.ranking import count_below, cut_points, with_count_below, with_descending_positions
+from crmlens.operators.ranking import boundaries_reached, share_boundaries, with_descending_positions
 from crmlens.session import materialize
 
 
-def _score(below: str) -> Column:
-    return (F.lit(1) + F.floor(F.lit(5) * F.col(below) / F.col("n_total"))).cast("int")
+SCORE_SHARES = (0.2, 0.4, 0.6, 0.8)
 
 
 def _segment(r: Column, f: Column) -> Column:
@@ -41,14 +40,9 @@ def _segment(r: Column, f: Column) -> Column:
 def _scored(base: DataFrame) -> DataFrame:
     """RFM scores and segment for a stored table of (customer_id, recency,
     frequency, monetary)."""
-    base = base.withColumn("_neg_recency", -F.col("recency"))
-    cuts = cut_points(base, ["frequency", "monetary", "_neg_recency"])
-    scored = (
-        base.join(count_below(base, "frequency", cuts["frequency"], "_f_below").drop("n_total"), "frequency")
-        .join(count_below(base, "monetary", cuts["monetary"], "_m_below").drop("n_total"), "monetary")
-        .join(count_below(base, "_neg_recency", cuts["_neg_recency"], "_r_below"), "_neg_recency")
-    )
-    r, f, m = _score("_r_below"), _score("_f_below"), _score("_m_below")
+    scored = base.withColumn("_neg_recency", -F.col("recency"))
+    found = share_boundaries(scored, dict.fromkeys(("_neg_recency", "frequency", "monetary"), SCORE_SHARES))
+    r, f, m = (F.lit(1) + boundaries_reached(value, boundaries) for value, boundaries in found.items())
     return scored.select(
         "customer_id",
         "recency",
@@ -124,19 +118,17 @@ def rfm_transitions(
     )
 
 
-def _band(p: Column) -> Column:
-    expr = None
-    for cut, name in config.CLV_BANDS:
-        expr = F.when(p < cut, F.lit(name)) if expr is None else expr.when(p < cut, F.lit(name))
-    return expr.otherwise(F.lit(config.CLV_TOP_BAND))
+def _with_band(customers: DataFrame) -> DataFrame:
+    """Adds each customer's value band by the share of customers with strictly less revenue."""
+    boundaries = share_boundaries(customers, {"revenue": [share for share, _ in config.CLV_BANDS]})["revenue"]
+    names = F.array(*[F.lit(name) for _, name in config.CLV_BANDS], F.lit(config.CLV_TOP_BAND))
+    return customers.withColumn("band", F.get(names, boundaries_reached("revenue", boundaries)))
 
 
 def clv_bands(sales: DataFrame, cutoff: dt.date = config.DEFAULT_CUTOFF) -> DataFrame:
     """Value band per customer by the share of customers with strictly less revenue."""
     base = materialize(per_customer(window_sales(sales, cutoff)).select("customer_id", "revenue"))
-    ranked = with_count_below(base, "revenue", "_below")
-    p = F.col("_below") / F.col("n_total")
-    return ranked.select("customer_id", "revenue", _band(p).alias("band"))
+    return _with_band(base)
 
 
 def _measure(w: DataFrame, measure: str) -> DataFrame:
@@ -309,9 +301,8 @@ def quality_customers(
             F.sum(F.when(discounted, F.col("amount")).otherwise(F.lit(0))).alias("discounted_revenue"),
         )
     )
-    banded = with_count_below(per, "revenue", "_below").withColumn("band", _band(F.col("_below") / F.col("n_total")))
     promo = safe_ratio("discounted_revenue", "revenue")
-    kept = banded.filter(
+    kept = _with_band(per).filter(
         F.col("band").isin("alto", config.CLV_TOP_BAND)
         & (F.col("sales") >= 5)
         & promo.isNotNull()

@@ -108,33 +108,45 @@ def test_funnel_never_grows(spark, sf001):
     assert all(a.customers >= b.customers for a, b in zip(rows, rows[1:]))
 
 
-def test_bucketed_ranks_match_brute_force(spark):
+def test_ranks_and_boundaries_match_brute_force(spark):
     import random
     from decimal import Decimal
 
-    from crmlens.operators.ranking import with_count_below, with_descending_positions
+    from crmlens.operators import ranking
 
-    # Made-up customer values with many ties, negatives and one huge tie group.
+    # Made-up customer values with many ties, negatives and one huge tie group;
+    # all ids share a long beginning.
     rng = random.Random(7)
     values = [Decimal(rng.choice([0, 5, 5, 5, -3, 12]) * 100 + rng.randint(0, 3)) / 100 for _ in range(300)]
     values += [Decimal("1.00")] * 150
-    rows = [(f"c{i:04d}", v) for i, v in enumerate(values)]
-    df = spark.createDataFrame(rows, "customer_id string, v decimal(28,2)")
-    for buckets in (2, 5, 64):
-        below = {r.customer_id: r.below for r in with_count_below(df, "v", buckets=buckets).collect()}
-        for cid, v in rows:
-            assert below[cid] == sum(1 for _, w in rows if w < v)
-        ordered = sorted(rows, key=lambda r: (-r[1], r[0]))
-        running, expected = Decimal(0), {}
-        for pos, (cid, v) in enumerate(ordered, start=1):
-            running += v
-            expected[cid] = (pos, running)
-        ranked = with_descending_positions(df, "v", "customer_id", buckets=buckets)
-        got = {r.customer_id: (r.position, r.running) for r in ranked.collect()}
-        assert got == expected
-    # The tie group of a third of the rows is split over several windows.
-    heavy = with_descending_positions(df, "v", "customer_id", buckets=64)
-    assert heavy.filter(F.col("v") == Decimal("1.00")).count() == 150
+    rows = [(f"customer-{i:04d}", v) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "customer_id string, v decimal(28,2)").withColumn("w", -F.col("v"))
+
+    shares = [0.0, 0.2, 0.5, 0.8, 0.95, 1.0]
+    found = ranking.share_boundaries(df, {"v": shares, "w": shares})
+    for name, of_column in (("v", values), ("w", [-v for v in values])):
+        for share, boundary in zip(shares, found[name]):
+            reached = [v for v in of_column if sum(w < v for w in of_column) / len(of_column) >= share]
+            assert boundary == min(reached, default=None)
+
+    running, expected = Decimal(0), {}
+    for position, (cid, v) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])), start=1):
+        running += v
+        expected[cid] = (position, running)
+    ranked = ranking.with_descending_positions(df, "v", "customer_id")
+    assert {r.customer_id: (r.position, r.running) for r in ranked.collect()} == expected
+
+
+def test_a_shared_value_is_ranked_by_several_tasks(spark):
+    from crmlens.operators import ranking
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # these few rows would fit into one
+    try:
+        rows = spark.range(4000).select(F.format_string("customer-%06d", "id").alias("customer_id"), F.lit(1).alias("v"))
+        parts = ranking._in_ranges(rows, F.col("v").desc(), F.col("customer_id").asc()).groupBy("_part").count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(parts) > 4 and max(r["count"] for r in parts) < 2000
 
 
 def test_monthly_reach_from_merged_sketches(spark, sf001):
