@@ -23,8 +23,11 @@ from crmlens.operators import (
     channels,
     cohorts,
     customers,
+    drilldown,
+    identity,
     kpis,
     models,
+    offers,
     profiles,
     quality_gate,
     reports,
@@ -37,7 +40,7 @@ from crmlens.session import materialize, work_dir
 from crmlens.sources.budget import read_budget
 from crmlens.sources.marts import MART_SCHEMAS, REPORT_SCHEMAS, export_csv, read_mart, write_table
 from crmlens.sources.tables import load_table, table_path
-from crmlens.streaming import daily_sales
+from crmlens.streaming import daily_sales, permissions
 
 
 def _sales(spark: SparkSession, tables: str) -> DataFrame:
@@ -63,6 +66,12 @@ def output_dir(spark: SparkSession, job: str, tables: str) -> str:
     return f"{work_dir(spark)}/crmlens-v{LAYOUT_VERSION}/{job}/{source}"
 
 
+def _stored(result: DataFrame, path: str) -> DataFrame:
+    """Writes a result as the Parquet table at path and returns it as read back."""
+    write_table(result, path, "parquet")
+    return result.sparkSession.read.parquet(path)
+
+
 # --- base tables -----------------------------------------------------------
 
 
@@ -333,7 +342,7 @@ def period_kpis(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def segment_kpis(spark: SparkSession, tables: str) -> DataFrame:
-    """KPIs per value of channel, category and store state, plus a grand total,"""
+    """KPIs per value of channel, category and store state, plus a grand total."""
     return kpis.segment_kpis(_sales(spark, tables), load_table(spark, tables, "stores"))
 
 
@@ -627,6 +636,23 @@ def customer_360(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def customer_identity(spark: SparkSession, tables: str) -> DataFrame:
+    """The master id of every register row, written for reuse and returned as read back."""
+    return _stored(identity.customer_identity(_register(spark, tables)), output_dir(spark, "customer_identity", tables))
+
+
+def product_offers(spark: SparkSession, tables: str) -> DataFrame:
+    """The cross-sell list of contactable customers, written and returned as read back."""
+    found = offers.product_offers(_sales(spark, tables), _register(spark, tables))
+    return _stored(found, output_dir(spark, "product_offers", tables))
+
+
+def kpi_drilldown(spark: SparkSession, tables: str) -> DataFrame:
+    """KPIs by customer region, RFM segment and channel, with subtotals and a grand total."""
+    others = (load_table(spark, tables, name) for name in ("stores", "uf_regions"))
+    return drilldown.kpi_drilldown(_sales(spark, tables), _register(spark, tables), *others)
+
+
 def sales_quality_gate(spark: SparkSession, tables: str) -> DataFrame:
     """Writes accepted lines and quarantined lines with their reasons; returns the figures per rule."""
     checked = materialize(quality_gate.checked_lines(_sales(spark, tables), load_table(spark, tables, "stores")))
@@ -644,16 +670,25 @@ def sales_incremental_merge(spark: SparkSession, tables: str) -> DataFrame:
     return incremental.read_lines(spark, store)
 
 
+def _stream_source(tables: str, name: str) -> dict[str, str]:
+    """Where a stream finds a table's files: its folder or, for a table kept as
+    one file, the folder around it filtered to that file."""
+    path = table_path(tables, name)
+    return {"source": tables, "file_filter": os.path.basename(path)} if os.path.isfile(path) else {"source": path}
+
+
 def daily_sales_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Runs the daily sales stream over the sale lines until caught up and
     returns the running daily table."""
     out = output_dir(spark, "daily_sales_stream", tables)
-    source = table_path(tables, "sale_records")
-    if os.path.isfile(source):
-        # A table kept as one file: stream the folder, filtered to that file.
-        query = daily_sales.start(spark, tables, out, file_filter=os.path.basename(source), available_now=True)
-    else:
-        query = daily_sales.start(spark, source, out, available_now=True)
-    query.awaitTermination()
+    daily_sales.start(spark, out=out, available_now=True, **_stream_source(tables, "sale_records")).awaitTermination()
     return daily_sales.read_daily(spark, out)
 
+
+def contact_permissions(spark: SparkSession, tables: str) -> DataFrame:
+    """Runs the opt-out stream over the campaign events until caught up, writes
+    the current permissions per customer and message channel and returns them."""
+    out = output_dir(spark, "contact_permissions", tables)
+    permissions.start(spark, out=out, available_now=True, **_stream_source(tables, "campaign_events")).awaitTermination()
+    current = permissions.contact_permissions(_register(spark, tables), permissions.read_opt_outs(spark, out))
+    return _stored(current, f"{out}/current")
