@@ -11,8 +11,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crmlens.llm.components import connected_components
 from crmlens.llm.groups import LINKS_SCHEMA, Links, runs, spread_over_cells
+from crmlens.operators.components import connected_components
 from crmlens.session import materialize
 
 WORDS_AT_ONCE = 50_000

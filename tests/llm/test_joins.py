@@ -7,10 +7,10 @@ import random
 
 import numpy as np
 
-from crmlens.llm.components import connected_components
 from crmlens.llm.groups import spread_over_cells
 from crmlens.llm.ngram_join import bands_for, ngram_classes, ngram_hashes
 from crmlens.llm.vectors import vector_classes
+from crmlens.operators.components import connected_components
 from pyspark.sql import functions as F
 
 
