@@ -280,30 +280,20 @@ def journey_funnel(sales: DataFrame, customers: DataFrame, cutoff: dt.date = con
     ).select("s.stage_order", "s.stage", "s.customers", safe_ratio("s.customers", "s.base").alias("share"))
 
 
-def audience_list(
-    rfm: DataFrame,
-    customers: DataFrame,
-    uf_regions: DataFrame,
-    segments=("champions", "loyal"),
-) -> DataFrame:
+def audience_list(rfm: DataFrame, customers: DataFrame, segments=("champions", "loyal")) -> DataFrame:
     """Customers of the chosen RFM segments with masked names and clean contacts.
 
     Only customers whose latest registration says anonymised is exactly
     false are included; a null flag is treated as not cleared for contact.
     """
-    chosen = rfm.filter(F.col("segment").isin(*segments))
     register = dedupe_customers(customers).filter(F.col("is_anonymized") == F.lit(False))
-    contacts = standardize_customers(register, uf_regions).select("customer_id", "email", "phone")
-    names = register.select("customer_id", "full_name")
-    return (
-        chosen.join(names, "customer_id")
-        .join(contacts, "customer_id")
-        .select(
-            "customer_id",
-            mask_name(F.col("full_name")).alias("masked_name"),
-            "email",
-            "phone",
-            "segment",
-            r2("monetary", "frequency").alias("avg_ticket"),
-        )
+    contacts = register.select(
+        "customer_id",
+        mask_name(F.col("full_name")).alias("masked_name"),
+        clean_email(F.col("email")).alias("email"),
+        clean_phone(F.col("phone")).alias("phone"),
+    )
+    chosen = rfm.filter(F.col("segment").isin(*segments))
+    return chosen.join(contacts, "customer_id").select(
+        "customer_id", "masked_name", "email", "phone", "segment", r2("monetary", "frequency").alias("avg_ticket")
     )

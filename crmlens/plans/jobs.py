@@ -229,8 +229,8 @@ def budget_load(spark: SparkSession, tables: str) -> DataFrame:
     return read_budget(load_table(spark, tables, "media_budget"))
 
 
-def _calendar(spark: SparkSession, tables: str) -> DataFrame:
-    new_ytd = acq.new_customers_ytd(_sales(spark, tables))
+def _calendar(spark: SparkSession, tables: str, new_ytd: DataFrame | None = None) -> DataFrame:
+    new_ytd = acq.new_customers_ytd(_sales(spark, tables)) if new_ytd is None else new_ytd
     return acq.budget_calendar(new_ytd, load_table(spark, tables, "media_budget"))
 
 
@@ -239,8 +239,8 @@ def budget_calendar(spark: SparkSession, tables: str) -> DataFrame:
     return _calendar(spark, tables)
 
 
-def _corrected(spark: SparkSession, tables: str) -> DataFrame:
-    return acq.apply_budget_overrides(_calendar(spark, tables), load_table(spark, tables, "budget_edits"))
+def _corrected(spark: SparkSession, tables: str, new_ytd: DataFrame | None = None) -> DataFrame:
+    return acq.apply_budget_overrides(_calendar(spark, tables, new_ytd), load_table(spark, tables, "budget_edits"))
 
 
 def budget_overrides_apply(spark: SparkSession, tables: str) -> DataFrame:
@@ -250,9 +250,10 @@ def budget_overrides_apply(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(path).orderBy("month")
 
 
-def _monthly_cac(spark: SparkSession, tables: str) -> DataFrame:
-    new_ytd = acq.new_customers_ytd(_sales(spark, tables))
-    return acq.monthly_cac(new_ytd, _corrected(spark, tables))
+def _monthly_cac(spark: SparkSession, tables: str, firsts: DataFrame | None = None) -> DataFrame:
+    # One row per month, stored because both the calendar and the costs read it.
+    new_ytd = materialize(acq.new_customers_ytd(_sales(spark, tables), firsts=firsts))
+    return acq.monthly_cac(new_ytd, _corrected(spark, tables, new_ytd))
 
 
 def monthly_cac(spark: SparkSession, tables: str) -> DataFrame:
@@ -278,9 +279,9 @@ def cac_table(spark: SparkSession, tables: str) -> DataFrame:
 def cac_by_channel(spark: SparkSession, tables: str) -> DataFrame:
     """CAC per closed month and channel."""
     sales = _sales(spark, tables)
-    return acq.cac_by_channel(
-        _monthly_cac(spark, tables), acq.new_customers_by_channel(sales), load_table(spark, tables, "media_budget")
-    )
+    firsts = materialize(base.first_purchase(sales))
+    by_channel = acq.new_customers_by_channel(sales, firsts=firsts)
+    return acq.cac_by_channel(_monthly_cac(spark, tables, firsts), by_channel, load_table(spark, tables, "media_budget"))
 
 
 def acquisition_mix(spark: SparkSession, tables: str) -> DataFrame:
@@ -509,9 +510,7 @@ def journey_funnel(spark: SparkSession, tables: str) -> DataFrame:
 def audience_list(spark: SparkSession, tables: str) -> DataFrame:
     """The campaign audience, exported as one headed CSV file and read back."""
     sales = _sales(spark, tables)
-    audience = customers.audience_list(
-        segments.rfm_segments(sales), _register(spark, tables), load_table(spark, tables, "uf_regions")
-    )
+    audience = customers.audience_list(segments.rfm_segments(sales), _register(spark, tables))
     return export_csv(audience, output_dir(spark, "audience_list", tables), order_by=["customer_id"])
 
 

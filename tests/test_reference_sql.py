@@ -1,4 +1,5 @@
-"""Every job against its reference SQL (DuckDB over the same tables).
+"""Every job against its reference SQL (DuckDB over the same tables): column
+names, types and rows, and their order where the statement ends with one.
 
 The full set runs on the smallest tables and on the odd tables (nulls,
 repeated rows, repeated keys); a representative subset also runs on sf0.01.
@@ -7,6 +8,7 @@ repeated rows, repeated keys); a representative subset also runs on sf0.01.
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -29,16 +31,21 @@ MID_SCALE = [
     "monthly_cac",
     "segment_kpis",
 ]
+SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP WITH TIME ZONE": "timestamp"}
 
 
 def _check(spark, folder: str, name: str) -> None:
     con = duck_for(folder)
     try:
-        expected = con.execute(reference_sql()[name]).fetchall()
+        answer = con.execute(reference_sql()[name])
+        columns = [(c[0], SPARK_TYPES.get(str(c[1]), str(c[1]).lower())) for c in answer.description]
+        expected = answer.fetchall()
     finally:
         con.close()
-    got = getattr(jobs, name)(spark, folder).collect()
-    problems = diff_rows(got, expected)
+    found = getattr(jobs, name)(spark, folder)
+    assert found.dtypes == columns
+    ordered = re.search(r"ORDER BY [^()]*$", reference_sql()[name]) is not None
+    problems = diff_rows(found.collect(), expected, ordered)
     assert not problems, "\n".join(problems)
 
 
