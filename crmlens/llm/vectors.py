@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crmlens.llm.groups import LINKS_SCHEMA, Links, runs, spread_over_cells
@@ -19,17 +19,13 @@ CELL_VECTORS = 2_000
 ROWS_AT_ONCE = 20_000
 
 
-def passes_for(rows: int, window: int, threshold: float, recall: float) -> int:
-    """Sorted passes after which a pair at the threshold has been neighbours
-    with probability ``recall``.
-
-    Among ``rows`` spread vectors, about log2(rows / window) equal leading
-    hashes bring two vectors into one window; each hash of such a pair is
-    equal with probability 1 - angle / pi.
-    """
-    leading = 1 + math.log2(max(1.0, rows / window))
-    once = (1 - math.acos(threshold) / math.pi) ** leading
-    return max(1, math.ceil(math.log(1 - recall) / math.log1p(-once)))
+def passes_for(shared: Column, threshold: float, recall: float) -> Column:
+    """Sorted passes after which a pair at the threshold has been in one window
+    with probability ``recall``, where windows hold all vectors that share more
+    than ``shared`` leading hashes: each hash of such a pair is equal with
+    probability 1 - angle / pi."""
+    once = F.pow(F.lit(1 - math.acos(threshold) / math.pi), shared + 1)
+    return F.greatest(F.lit(1), F.ceil(math.log(1 - recall) / F.log1p(-once)))
 
 
 def _unit(vectors: pd.Series) -> np.ndarray:
@@ -38,22 +34,51 @@ def _unit(vectors: pd.Series) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _sort_keys(passes: int):
-    """Per vector and pass, its random hashes (the signs of projections on
-    random directions) concatenated into one number, the first one leading."""
+def _sort_keys(first: int):
+    """Per vector and pass, from the given one to the last of its label, its
+    random hashes (the signs of projections on random directions) concatenated
+    into one number, the first one leading."""
 
     def hash_vectors(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for size, rows in frame.groupby("size"):
+            for (size, last), rows in frame.groupby(["size", "passes"]):
                 unit = _unit(rows["vector"])
-                for p in range(passes):
+                for p in range(first, last + 1):
                     directions = np.random.default_rng([p, size]).standard_normal((size, BITS))
                     order = (unit @ directions > 0) @ (1 << np.arange(BITS - 1, -1, -1, dtype=np.int64))
-                    yield rows.assign(turn=p, order=order)
+                    yield rows.drop(columns="passes").assign(turn=p, order=order)
 
     return hash_vectors
 
 
+def _sorted_passes(vectors: DataFrame, first: int, rows: int) -> DataFrame:
+    """The vectors in the order of each pass; ``rows`` is how many that makes.
+    Windows end with a partition, so small tables get few of them."""
+    most = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        vectors.select("id", "label", "size", "vector", "passes")
+        .mapInPandas(_sort_keys(first), "id long, label string, size int, vector array<double>, turn int, order long")
+        .repartitionByRange(min(most, math.ceil(rows / ROWS_AT_ONCE)), "turn", "label", "size", "order", "id")
+        .sortWithinPartitions("turn", "label", "size", "order", "id")
+    )
+
+
+def _shared_hashes(window: int, threshold: float):
+    """Counts, per label, how many leading hashes vectors share with the first
+    one beyond their window. Those that are near duplicates of it don't count:
+    their window is full of links."""
+
+    def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for run in runs(_blocks(frames, window), ["label", "size", "block"]):
+            unit, order = _unit(run["vector"]), run["order"].to_numpy()
+            apart = np.einsum("ij,ij->i", unit[:-window], unit[window:]) < threshold
+            differing = (order[:-window] ^ order[window:])[apart]
+            shared, vectors = np.unique(BITS - np.frexp(differing.astype(float))[1], return_counts=True)
+            yield pd.DataFrame({"label": run["label"].iat[0], "size": run["size"].iat[0], "shared": shared, "vectors": vectors})
+
+    return measure
+
+
 def _neighbours(window: int, threshold: float):
     """Links each vector with the next ``window`` ones in the sorted order."""
 
@@ -79,17 +104,72 @@ def _blocks(frames: Iterator[pd.DataFrame], window: int) -> Iterator[pd.DataFram
 
 
 def _within_cells(threshold: float):
+    """Links all near duplicates of a cell."""
+
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for cell in runs(frames, ["component", "low", "high"]):
-            part, ids = cell["part"].to_numpy(), cell["id"].to_numpy()
-            unit, copies = _unit(cell["vector"]), cell["copies"].to_numpy()
-            close = unit @ unit.T >= threshold
-            close &= (part[:, None] != part) if cell["low"].iat[0] != cell["high"].iat[0] else ~np.eye(len(ids), dtype=bool)
-            yield pd.DataFrame({"node": ids, "joined": ids, "links": close @ copies})
+        for cell in runs(frames, ["together", "low", "high"]):
+            part, unit = cell["part"].to_numpy(), _unit(cell["vector"])
+            close = np.triu(unit @ unit.T >= threshold, 1)
+            if cell["low"].iat[0] != cell["high"].iat[0]:
+                close &= part[:, None] != part
+            links = Links(cell["id"].to_numpy(), cell["copies"].to_numpy())
+            for i in np.flatnonzero(close.any(axis=1)):
+                links.add(i, np.flatnonzero(close[i]))
+            yield links.frame()
 
     return compare
 
 
+def _planned(single: DataFrame, threshold: float, window: int, recall: float) -> DataFrame:
+    """Adds ``parts``, into how many a label is cut to compare all its pairs,
+    and ``passes``, the sorted passes it takes instead, null where these would
+    copy its vectors as often as comparing all pairs does.
+
+    How many passes a label takes depends on how close together its vectors
+    lie. That is measured in a pass of its own over all vectors of the labels
+    for which passes may pay.
+    """
+    parts = F.ceil(F.col("count") / CELL_VECTORS).cast("int")
+    cut = materialize(single.groupBy("label", "size").count().withColumn("parts", parts).where("parts > 1"))
+    evenly = F.log2(F.greatest(F.col("count") / window, F.lit(1.0)))
+    large = cut.where(F.col("parts") > passes_for(evenly, threshold, recall))
+    rows = large.agg(F.sum("count")).first()[0]
+    if not rows:
+        return single.join(F.broadcast(cut.drop("count")), ["label", "size"], "left").withColumn("passes", F.lit(None).cast("int"))
+    trial = _sorted_passes(single.join(F.broadcast(large), ["label", "size"]).withColumn("passes", F.lit(0)), 0, rows)
+    measured = trial.mapInPandas(_shared_hashes(window, threshold), "label string, size int, shared int, vectors long")
+    # a crowd too large for a window shows in more vectors than a window holds
+    deeper = F.sum("vectors").over(Window.partitionBy("label", "size").orderBy(F.desc("shared")))
+    crowded = (
+        measured.groupBy("label", "size", "shared").agg(F.sum("vectors").alias("vectors"))
+        .withColumn("deeper", deeper).where(F.col("deeper") > window)
+        .groupBy("label", "size").agg(F.max("shared").alias("shared"))
+    )
+    passes = passes_for(F.coalesce("shared", F.lit(0)), threshold, recall).cast("int")
+    paying = large.join(crowded, ["label", "size"], "left").withColumn("passes", passes).where(
+        (F.col("passes") < F.col("parts")) & (F.coalesce("shared", F.lit(0)) < BITS)
+    )
+    plan = materialize(cut.join(paying.select("label", "size", "passes"), ["label", "size"], "left").drop("count"))
+    return single.join(F.broadcast(plan), ["label", "size"], "left")
+
+
+def _groups_by_passes(vectors: DataFrame, threshold: float, window: int) -> DataFrame | None:
+    """The vectors that sorted passes link with others, with the group that they
+    form (``together``) and the number of parts to cut it into."""
+    rows = vectors.agg(F.sum("passes")).first()[0]
+    if not rows:
+        return None
+    near = materialize(_sorted_passes(vectors, 1, rows).mapInPandas(_neighbours(window, threshold), LINKS_SCHEMA))
+    components = materialize(connected_components(near, "node", "joined")).withColumn("h", F.hash("component"))
+    sizes = components.groupBy("component", "h").agg(F.ceil(F.count("*") / CELL_VECTORS).alias("parts"))
+    return (
+        components.join(sizes, ["component", "h"])
+        .withColumnRenamed("node", "id")
+        .join(vectors.drop("parts"), "id")
+        .select("id", F.col("component").cast("string").alias("together"), "parts", "copies", "vector")
+    )
+
+
 def vector_classes(
     vectors: DataFrame,
     id_col: str = "vec_id",
@@ -104,12 +184,14 @@ def vector_classes(
     ``threshold``), ``component_id`` (the smallest id that links reach, itself
     included) and ``kept`` (whether that is its own id).
 
-    Each pass sorts the vectors by their concatenated random hashes and
-    compares every vector with its next ``window`` neighbours; the verified
-    pairs of all passes are joined into groups. Within each group all pairs
-    are then compared, in cells of bounded size, so that ``n_links`` also
-    counts pairs that no window held. Equal vectors stand together as one
-    from the start.
+    All pairs of a label are compared, in cells of bounded size, unless sorted
+    passes cost less. Each pass sorts the vectors by their concatenated random
+    hashes and compares every vector with its next ``window`` neighbours; there
+    are as many as it takes to find a pair at the threshold with probability
+    ``recall`` where the label's vectors lie closest together. The verified
+    pairs of all passes are joined into groups, and within each group all pairs
+    are then compared, so that ``n_links`` also counts pairs that no window
+    held. Equal vectors stand together as one from the start.
 
     Vectors that are null, empty, zero or hold null or non-finite components,
     and those whose label is null, link with nothing; so do vectors of
@@ -133,32 +215,17 @@ def vector_classes(
     single = materialize(
         keyed.join(firsts.select("id", "copies"), "id").select("id", "copies", "label", F.size("vector").alias("size"), "vector")
     )
-    largest = single.groupBy("label", "size").count().agg(F.max("count")).first()[0] or 0
-    sorted_rows = (
-        single.drop("copies")
-        .mapInPandas(
-            _sort_keys(passes_for(largest, window, threshold, recall)),
-            "id long, label string, size int, vector array<double>, turn int, order long",
-        )
-        .repartitionByRange("turn", "label", "size", "order", "id")
-        .sortWithinPartitions("turn", "label", "size", "order", "id")
-    )
-    near = materialize(sorted_rows.mapInPandas(_neighbours(window, threshold), LINKS_SCHEMA))
-    components = materialize(connected_components(near, "node", "joined"))
-    sizes = components.groupBy("component").agg(F.ceil(F.count("*") / CELL_VECTORS).alias("parts")).withColumn("h", F.hash("component"))
-    members = (
-        components.withColumn("h", F.hash("component"))
-        .join(sizes, ["component", "h"])
-        .withColumnRenamed("node", "id")
-        .join(single, "id")
-        .select("id", "component", "parts", "copies", "vector")
-    )
-    counts = (
-        spread_over_cells(members, "component", "id", F.col("parts"))
-        .mapInPandas(_within_cells(threshold), LINKS_SCHEMA)
-        .groupBy("node")
-        .agg(F.sum("links").alias("links"))
+    planned = _planned(single, threshold, window, recall)
+    members = planned.where("passes is null").select(
+        "id", F.concat_ws(":", "size", "label").alias("together"), F.coalesce("parts", F.lit(1)).alias("parts"), "copies", "vector"
     )
+    grouped = _groups_by_passes(planned.where("passes is not null"), threshold, window)
+    if grouped is not None:
+        members = members.unionByName(grouped)
+    cells = spread_over_cells(members, "together", "id", F.col("parts"))
+    links = materialize(cells.mapInPandas(_within_cells(threshold), LINKS_SCHEMA))
+    components = connected_components(links, "node", "joined")
+    counts = links.groupBy("node").agg(F.sum("links").alias("links"))
     found = (
         firsts.join(components.withColumnRenamed("node", "id"), "id", "left")
         .join(counts.withColumnRenamed("node", "id"), "id", "left")

@@ -6,6 +6,7 @@ import itertools
 import random
 
 import numpy as np
+import pytest
 
 from crmlens.llm.groups import spread_over_cells
 from crmlens.llm.ngram_join import bands_for, ngram_classes, ngram_hashes
@@ -117,3 +118,20 @@ def test_vector_classes_match_brute_force(spark, monkeypatch):
     assert {i: (found[i]["component_id"], found[i]["n_links"]) for i in unit} == expected
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i, *_ in odd)
     assert vector_classes(table.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize(("typical", "cell"), [(0.9, 2_000), (0.9, 50), (0.5, 50)])
+def test_near_vectors_among_close_ones(spark, monkeypatch, typical, cell):
+    monkeypatch.setattr("crmlens.llm.vectors.CELL_VECTORS", cell)
+    draw = np.random.default_rng(8)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    topic = unit(draw.standard_normal(64))
+    base = unit(typical**0.5 * topic + (1 - typical) ** 0.5 * unit(draw.standard_normal((6_000, 64))))
+    near = unit(base[:600] + 0.19 * unit(draw.standard_normal((600, 64))))
+    every = np.concatenate([base, near])
+    close = np.triu(every @ every.T >= 0.98, 1)
+    assert close.sum() > 500
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(every)], "vec_id long, embedding array<double>, label int")
+    links = {r["vec_id"]: r["n_links"] for r in vector_classes(table, window=16).collect()}
+    assert sum(links.values()) >= 0.998 * 2 * close.sum()
+    assert all(links[i] <= n for i, n in enumerate((close | close.T).sum(axis=1)))
