@@ -93,10 +93,11 @@ def lexical_features(urls: pd.Series, parts: dict[str, tuple[float, float]]) ->
 
 
 def fit_urls(labelled: DataFrame, most_rows: int = 10_000, least_seen: int = 10) -> UrlModel:
-    """Fits the trees on at most ``most_rows`` rows of ``url`` and ``blocked`` (0
-    or 1), chosen by the hash of the url. Suffixes and segments count as known
+    """Fits the trees on at most ``most_rows`` different URLs of ``url`` and
+    ``blocked`` (0 or 1), chosen by the hash of the url. Suffixes and segments count as known
     from ``least_seen`` URLs on."""
-    chosen = labelled.where("url is not null").select("url", "blocked").orderBy(F.xxhash64("url"), "url").limit(most_rows)
+    different = labelled.where("url is not null").groupBy("url").agg(F.max("blocked").alias("blocked"))
+    chosen = different.orderBy(F.xxhash64("url"), "url").limit(most_rows)
     rows = materialize(chosen).collect()  # cut down by Spark's tasks: the driver gets most_rows rows, not as many from each
     urls, y = pd.Series([r["url"] for r in rows], dtype=object), np.array([r["blocked"] for r in rows], float)
     seen = Counter(p for u in urls for p in _parts(u))

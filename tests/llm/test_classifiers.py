@@ -14,7 +14,7 @@ from crmlens.llm.jobs import URL_RULES, document_quality
 from crmlens.llm.quality import fit_quality, quality_scores, statistics
 from crmlens.llm.tables import read
 from crmlens.llm.toxicity import fit_toxicity, toxicity
-from crmlens.llm.url_filter import judge_urls
+from crmlens.llm.url_filter import fit_urls, judge_urls
 
 
 def test_trees_learn_and_predict():
@@ -65,6 +65,13 @@ def test_odd_texts_and_labels(spark, documents):
     assert statistics(None) == statistics(" ") and len(statistics("a\n\nb")) == len(statistics(""))
 
 
+def test_repeated_urls_leave_room_for_others(spark):
+    urls = spark.createDataFrame([(f"http://a.com/{('good', 'bad')[i % 2]}/{i}", i % 2) for i in range(60)], "url string, blocked int")
+    first = urls.orderBy(F.xxhash64("url")).limit(1)
+    often = first.crossJoin(spark.range(200)).select("url", "blocked")
+    assert {"/good", "/bad"} <= set(fit_urls(urls.unionByName(often), most_rows=50).parts)
+
+
 def test_url_rules_and_verdicts(spark):
     urls = {
         "https://A.Example.org/es/1": ("a.example.org", "/es/1", "example.org/es/", "block"),
