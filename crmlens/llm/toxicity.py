@@ -37,14 +37,15 @@ class ToxicityModel:
 
 
 def _stems(word: str) -> set[str]:
-    """A word's beginnings of the given lengths, and the whole word marked as such."""
+    """A word's beginnings of the given lengths, and the whole word, however
+    short, marked as such."""
     return {word[:n] for n in LENGTHS if len(word) >= n} | {word + "$"}
 
 
 def _term_matrix(texts: pd.Series, terms: dict[str, int]) -> np.ndarray:
     """Per text which terms occur, then the logarithms of how many different
     ones do and how many there are per thousand words."""
-    known = {t[:SHORTEST] for t in terms}
+    known = {t[:SHORTEST].removesuffix("$") for t in terms}
     found = np.zeros((len(texts), len(terms) + 2), np.float32)
     for row, text in enumerate(texts):
         words = WORD.findall((text or "").lower())
@@ -110,7 +111,7 @@ def telling_terms(sample: DataFrame, most_terms: int) -> dict[str, int]:
     def stems(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for text, label in zip(frame["text"], frame["label"]):
-                words = {w for w in WORD.findall((text or "").lower()) if len(w) >= SHORTEST}
+                words = set(WORD.findall((text or "").lower()))
                 yield pd.DataFrame({"term": pd.Series(list(set().union(*map(_stems, words))), dtype=object), "label": label})
 
     toxic, rows = sample.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count("*")).first()

@@ -65,6 +65,15 @@ def test_odd_texts_and_labels(spark, documents):
     assert statistics(None) == statistics(" ") and len(statistics("a\n\nb")) == len(statistics(""))
 
 
+def test_short_words_can_be_toxic(spark, documents):
+    # texts and the toxic word "zog" are made up for this test
+    docs = documents([(i, f"some plain words {'zog' if i % 2 else 'and'} number {i}") for i in range(80)])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, toxic int")
+    model = fit_toxicity(docs, labels)
+    found = docs.where("doc_id >= 60").select("doc_id", toxicity(F.col("text"), model).toxic.alias("t")).collect()
+    assert all((r["t"] >= 0.5) == r["doc_id"] % 2 for r in found)
+
+
 def test_repeated_urls_leave_room_for_others(spark):
     urls = spark.createDataFrame([(f"http://a.com/{('good', 'bad')[i % 2]}/{i}", i % 2) for i in range(60)], "url string, blocked int")
     first = urls.orderBy(F.xxhash64("url")).limit(1)
