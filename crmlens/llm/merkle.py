@@ -1,9 +1,11 @@
 """Document fingerprints: a Merkle tree over sections and paragraphs whose root
-tests equality, with leaves that show where and how far two texts differ."""
+tests equality, with branches that show where two texts differ and leaves that
+show how far."""
 
 from __future__ import annotations
 
 from base64 import b64decode, b64encode
+from difflib import SequenceMatcher
 from hashlib import blake2b
 from zlib import crc32
 
@@ -16,10 +18,11 @@ from pyspark.sql.types import DoubleType, StringType
 SINGLE_WORDS = 32
 LONGEST_LEAF = 32
 LEAF = np.dtype([("words", "u1"), ("hash", "<u4")])
+DIGEST = 16
 
 
 def _digest(*parts: bytes) -> bytes:
-    return blake2b(b"".join(parts), digest_size=16).digest()
+    return blake2b(b"".join(parts), digest_size=DIGEST).digest()
 
 
 def _leaves(words: list[bytes], single: int) -> np.ndarray:
@@ -40,7 +43,8 @@ def _leaves(words: list[bytes], single: int) -> np.ndarray:
 
 def fingerprint(text: str | None) -> str:
     """The tree of a text: the root's digest, then per section (parted by
-    blank lines, shown by ``;``) and paragraph (a line) the leaves.
+    blank lines, shown by ``;``) its digest and per paragraph (a line, shown by
+    ``,``) its digest and leaves.
 
     A paragraph's digest covers its exact text, a section's its paragraphs
     and the root all sections, so equal roots mean equal texts. Null counts
@@ -52,17 +56,21 @@ def fingerprint(text: str | None) -> str:
         for paragraph in section.split(b"\n"):
             words = paragraph.split()
             digests.append(_digest(paragraph))
-            shown.append(b64encode(_leaves(words, single).tobytes()).decode())
+            shown.append(b64encode(digests[-1] + _leaves(words, single).tobytes()).decode())
             single = max(0, single - len(words))
         roots.append(_digest(*digests))
-        sections.append(",".join(shown))
+        sections.append(",".join([b64encode(roots[-1]).decode(), *shown]))
     return _digest(*roots).hex() + ":" + ";".join(sections)
 
 
+def _sections(tree: str) -> list[list[bytes]]:
+    """Per section its digest, then each paragraph's digest and leaves."""
+    return [[b64decode(part) for part in section.split(",")] for section in tree.partition(":")[2].split(";")]
+
+
 def _read_leaves(tree: str) -> tuple[np.ndarray, np.ndarray]:
     """Distinct leaves, as hash and length in one number, and how often each occurs."""
-    parts = tree.partition(":")[2].replace(";", ",").split(",")
-    leaves = np.frombuffer(b"".join(map(b64decode, parts)), LEAF)
+    leaves = np.frombuffer(b"".join(part[DIGEST:] for section in _sections(tree) for part in section), LEAF)
     return np.unique(leaves["hash"].astype(np.int64) << 8 | leaves["words"], return_counts=True)
 
 
@@ -77,12 +85,26 @@ def likeness(a: str, b: str) -> float:
     return 2 * int(((both & 255) * np.minimum(many_x[i], many_y[j])).sum()) / total if total else 0.0
 
 
+def _differing(a: list, b: list) -> list[tuple[int, int, int, int]]:
+    """The ranges of two lists between their common runs."""
+    return [places for tag, *places in SequenceMatcher(None, a, b, autojunk=False).get_opcodes() if tag != "equal"]
+
+
 def changed_paragraphs(a: str, b: str) -> list[int]:
-    """Numbers (from 0) of the paragraphs of the second text whose leaves the
-    first text has in no paragraph: where an edit lies."""
-    split = lambda tree: tree.partition(":")[2].replace(";", ",").split(",")
-    known = set(split(a))
-    return [i for i, paragraph in enumerate(split(b)) if paragraph not in known]
+    """Numbers (from 0) of the paragraphs of the second text where it departs
+    from the first: those that are new, edited, moved or begin another section,
+    and the one that follows a gap (at the end, the number after the last).
+
+    Only sections whose digests differ are looked into.
+    """
+    old, new = _sections(a), _sections(b)
+    paragraphs = lambda sections: [(part[:DIGEST], i == 0) for section in sections for i, part in enumerate(section[1:])]
+    found = set()
+    for i, j, k, l in _differing([s[0] for s in old], [s[0] for s in new]):
+        before = sum(len(s) - 1 for s in new[:k])
+        for _, _, first, end in _differing(paragraphs(old[i:j]), paragraphs(new[k:l])):
+            found.update(range(before + first, before + max(end, first + 1)))
+    return sorted(found)
 
 
 @F.pandas_udf(StringType())

@@ -122,6 +122,20 @@ def test_fingerprints_tell_equal_near_and_other_texts():
     assert likeness(fingerprint("one two three"), fingerprint("one two four")) == pytest.approx(2 / 3)
 
 
+def test_every_edit_has_a_place():
+    text = "a b\nc d\n\ne f\ng h\ni j"
+    edits = {
+        "a b\nc d\n\ne f\ng h\ni j": [],
+        "a b\nc  d\n\ne f\ng h\ni j": [1],
+        "a b\nc d\n\ne f\ni j": [3],
+        "a b\nc d\n\ne f\ng h": [4],
+        "a b\nc d": [2],
+        "a b\nc d\ne f\ng h\ni j": [2],
+        "a b\nc d\n\ng h\ni j\ne f": [2, 4],
+    }
+    assert {e: changed_paragraphs(fingerprint(text), fingerprint(e)) for e in edits} == edits
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.sampled_from([*chat.CONTROLS, chat.MARK, "<", "|", "im_end", "[", "x"]), max_size=12).map("".join))
 def test_escaping_is_reversible(text):
