@@ -87,22 +87,22 @@ def _band_hashes(grams: np.ndarray, factors: np.ndarray, bands: int) -> np.ndarr
 
 
 def _signatures(docs: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
-    """id, set_hash and set_size (equal for equal n-gram sets), bytes, and a
+    """id, text_hash, set_hash and set_size (equal for equal n-gram sets), bytes, and a
     hash per band; a document without words has size 0 and no bands."""
     factors = np.random.default_rng(7).integers(0, 2**63, bands * rows, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             found = []
-            for key, text in zip(frame["id"], frame["text"]):
+            for key, text, text_hash in zip(frame["id"], frame["text"], frame["text_hash"]):
                 grams = ngram_hashes(text, n)
                 digest = int(_mix(grams * _FACTOR).sum(dtype=np.uint64).view(np.int64))
                 hashes = _band_hashes(grams, factors, bands) if len(grams) else np.empty(0, np.int64)
-                found.append((key, digest, len(grams), len(text or ""), hashes))
-            yield pd.DataFrame(found, columns=["id", "set_hash", "set_size", "bytes", "bands"])
+                found.append((key, text_hash, digest, len(grams), len(text or ""), hashes))
+            yield pd.DataFrame(found, columns=["id", "text_hash", "set_hash", "set_size", "bytes", "bands"])
 
     return docs.mapInPandas(
-        sign, "id long, set_hash long, set_size long, bytes long, bands array<long>"
+        sign, "id long, text_hash long, set_hash long, set_size long, bytes long, bands array<long>"
     )
 
 
@@ -130,11 +130,11 @@ def _verify(n: int, threshold: float):
 
 
 def _cell_links(cell: pd.DataFrame, n: int, threshold: float) -> pd.DataFrame | None:
-    cell = cell[~cell["id"].duplicated()]
+    cell = cell[~cell["set_hash"].duplicated()]
     if len(cell) < 2:
         return None
     bucket, low, high = (cell[c].iat[0] for c in ("bucket", "low", "high"))
-    ids, part = cell["id"].to_numpy(), cell["part"].to_numpy()
+    sets, part = cell["set_hash"].to_numpy(), cell["part"].to_numpy()
     earlier = [b[b < bucket] for b in cell["buckets"]]
     shared = None
     if any(map(len, earlier)):
@@ -146,7 +146,7 @@ def _cell_links(cell: pd.DataFrame, n: int, threshold: float) -> pd.DataFrame |
     names, codes = np.unique(np.concatenate(grams), return_inverse=True)
     codes = np.split(codes, np.cumsum(sizes)[:-1])
     marked = np.zeros(len(names), np.int64)
-    links = Links(ids, cell["copies"].to_numpy())
+    links = Links(sets, cell["copies"].to_numpy())
     for i in range(len(cell) - 1):
         wanted = np.ones(len(cell) - i - 1, bool) if low == high else part[i + 1 :] != part[i]
         # a similarity of t needs sizes within the factor t
@@ -180,11 +180,11 @@ def ngram_classes(
 
     A null or empty text and one of white space only have no n-grams: they
     link with nothing. Ids are integers; a null id forms a class of its own
-    with a null ``class_id``. Rows that repeat an id give repeated rows. Other
-    columns are ignored. An empty table gives no rows.
+    with a null ``class_id``. Rows that repeat an id give repeated rows, each
+    judged by its own text. Other columns are ignored. An empty table gives no rows.
     """
     bands, rows = bands_for(threshold, recall)
-    every = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    every = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).withColumn("text_hash", F.xxhash64("text"))
     docs = every.where("id is not null")
     signed = materialize(_signatures(docs, n, bands, rows))
     firsts = materialize(
@@ -192,13 +192,13 @@ def ngram_classes(
         .groupBy("set_hash", "set_size")
         .agg(F.min("id").alias("id"), F.count_distinct("id").alias("copies"), F.max("bytes").alias("bytes"))
     )
-    banded = signed.select("id", "set_hash", "bands").join(
+    banded = signed.select("id", "text_hash", "set_hash", "bands").join(
         firsts.select("id", "set_hash", "copies", "bytes"), ["id", "set_hash"]
-    ).dropDuplicates(["id"])
-    placed = banded.select("id", "copies", "bytes", F.explode("bands").alias("bucket"))
+    ).dropDuplicates(["set_hash"])
+    placed = banded.select("set_hash", "id", "text_hash", "copies", "bytes", F.explode("bands").alias("bucket"))
     filled = (
         placed.groupBy("bucket")
-        .agg(F.count("*").alias("members"), F.sum("bytes").alias("bytes"), F.min("id").alias("first"), F.bit_xor(F.xxhash64("id")).alias("names"))
+        .agg(F.count("*").alias("members"), F.sum("bytes").alias("bytes"), F.min("set_hash").alias("first"), F.bit_xor(F.xxhash64("set_hash")).alias("names"))
         .where("members > 1")
         .groupBy("members", "first", "names", "bytes")
         .agg(F.min("bucket").alias("bucket"))
@@ -207,25 +207,26 @@ def ngram_classes(
             F.ceil(F.greatest(F.col("members") / CELL_DOCUMENTS, F.col("bytes") / CELL_BYTES, F.lit(1.0))).alias("parts"),
         )
     )
-    where = placed.select("id", "copies", "bucket").join(filled, "bucket").groupBy("id").agg(
-        F.first("copies").alias("copies"), F.collect_list(F.struct("bucket", "parts")).alias("places")
+    where = placed.drop("bytes").join(filled, "bucket").groupBy("set_hash", "id", "text_hash", "copies").agg(
+        F.collect_list(F.struct("bucket", "parts")).alias("places")
     )
     candidates = (
-        docs.join(where, "id")
-        .select("id", "text", "copies", F.col("places.bucket").alias("buckets"), F.explode("places").alias("place"))
-        .select("id", "text", "copies", "buckets", "place.*")
+        docs.join(where, ["id", "text_hash"])
+        .select("set_hash", "text", "copies", F.col("places.bucket").alias("buckets"), F.explode("places").alias("place"))
+        .select("set_hash", "text", "copies", "buckets", "place.*")
     )
-    cells = spread_over_cells(candidates, "bucket", "id", F.col("parts"))
+    cells = spread_over_cells(candidates, "bucket", "set_hash", F.col("parts"))
     links = materialize(cells.mapInPandas(_verify(n, threshold), LINKS_SCHEMA))
-    classes = connected_components(links, "node", "joined")
+    classes = materialize(connected_components(links, "node", "joined").withColumnRenamed("node", "set_hash"))
+    lowest = classes.join(firsts, "set_hash").groupBy("component").agg(F.min("id").alias("lowest"))
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
     found = (
-        firsts.join(classes.withColumnRenamed("node", "id"), "id", "left")
-        .join(counts.withColumnRenamed("node", "id"), "id", "left")
+        firsts.join(classes.join(lowest, "component"), "set_hash", "left")
+        .join(counts.withColumnRenamed("node", "set_hash"), "set_hash", "left")
         .select(
             "set_hash",
             "set_size",
-            F.coalesce("component", "id").alias("class_id"),
+            F.coalesce("lowest", "id").alias("class_id"),
             (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
         )
     )

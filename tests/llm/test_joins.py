@@ -63,6 +63,13 @@ def test_ngram_classes_odd_tables(documents):
     assert found == [(1, 1, 1), (1, 1, 1), (2, 1, 1), (None, None, 0)]
 
 
+def test_repeated_ids_with_different_texts(documents):
+    words = [[f"w{group}x{i}" for i in range(60)] for group in range(20)]
+    rows = [(1, " ".join(w)) for w in words] + [(10 + g, " ".join([*w, "more"])) for g, w in enumerate(words)]
+    found = sorted((r["doc_id"], r["class_id"], r["n_links"]) for r in ngram_classes(documents(rows)).collect())
+    assert found == [(1, 1, 1)] * 20 + [(10 + g, 1, 1) for g in range(20)]
+
+
 def test_large_group_is_cut_into_cells(spark, documents, monkeypatch):
     monkeypatch.setattr("crmlens.llm.ngram_join.CELL_DOCUMENTS", 10)
     base = [f"w{i}" for i in range(200)]
