@@ -1,24 +1,15 @@
-"""Shared fixtures: one local Spark session for the whole run, the folder of
-the test tables (from TEST_DATA_DIR, which holds sf0.001, sf0.01 and
-sf0.1), and DuckDB connections with those tables as views."""
+"""Shared fixtures: one local Spark session for the whole run, the folders of
+the test tables, and a DuckDB connection with those tables as views."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from crmlens.session import local_session
-from crmlens.sources.schemas import TABLES
-
-
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+from tables import data_root, duck_for
 
 
 @pytest.fixture(scope="session")
@@ -41,14 +32,6 @@ def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
-    return con
-
-
 @pytest.fixture(scope="session")
 def duck001(sf001):
     con = duck_for(sf001)

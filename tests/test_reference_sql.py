@@ -13,7 +13,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root, duck_for
+from tables import data_root, duck_for
 from compare import diff_rows
 from crmlens.operators.reference_sql import reference_sql
 from crmlens.plans import jobs
