@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import json
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -19,7 +19,8 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, Stru
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 BREAK = regex.compile(r"(?<=\S)(?=\s)")
 CHARS_AT_ONCE = 400_000
-WORDS_KEPT = 250_000
+WORDS_KEPT = 200_000
+NODES_KEPT = 1_000_000
 LONG_WORD = 100
 ROWS_AT_ONCE = 256
 
@@ -32,15 +33,11 @@ def _printable_bytes() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-def _collect(last: list[int], sizes: list[int], end: int) -> bytes:
-    """The tokens of the first ``end`` bytes, followed back from the last one,
-    as the bytes of 32-bit numbers."""
-    found = []
-    while end:
-        found.append(last[end])
-        end -= sizes[end]
-    found.reverse()
-    return array("i", found).tobytes()
+def _shared_prefix(a: bytes, b: bytes) -> int:
+    """How many bytes two words share at their beginning."""
+    most = min(len(a), len(b))
+    differing = int.from_bytes(a[:most], "big") ^ int.from_bytes(b[:most], "big")
+    return most - (differing.bit_length() + 7 >> 3)
 
 
 class BytePairCodec:
@@ -54,7 +51,14 @@ class BytePairCodec:
         added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         vocab = {raw(token): i for token, i in spec["model"]["vocab"].items() if token not in added}
         self.id_of = vocab
-        self.bytes_of = {i: token for token, i in vocab.items()} | {i: t.encode() for t, i in added.items()}
+        bytes_of = {i: token for token, i in vocab.items()} | {i: t.encode() for t, i in added.items()}
+        # the tokens' bytes one after the other, where each begins and its
+        # length; an empty one stands at the end for ids that don't exist
+        tokens = [bytes_of.get(i, b"") for i in range(max(bytes_of, default=-1) + 2)]
+        self.token_bytes = np.frombuffer(b"".join(tokens), np.uint8)
+        self.lengths = np.array([len(t) for t in tokens], np.int64)
+        self.begins = self.lengths.cumsum() - self.lengths
+        self.length_of = self.lengths.tolist()
         # matcher states: the longest end of what was read that starts a token
         self.starts = {token[:n] for token in vocab for n in range(len(token) + 1)}
         self.states: dict[bytes, int] = {b"": 0}
@@ -73,6 +77,8 @@ class BytePairCodec:
             self.made.setdefault(vocab[left + right], (rank, a, b))
         self.fits: dict[int, bool] = {}
         self.words: dict[str, bytes] = {}
+        self.older_words: dict[str, bytes] = {}
+        self._clear_trie()
 
     def _stay_apart(self, a: int, b: int) -> bool:
         """Whether merging the joined bytes of two tokens gives just these two.
@@ -113,59 +119,78 @@ class BytePairCodec:
         self.next[state << 8 | byte] = after
         return after
 
-    def _last_token(self, state: int, end: int, last: list[int]) -> tuple[int, int]:
-        """The last token, and its length, of the encoding of the first ``end``
-        bytes: of the tokens that end there, the one that stays apart from the
-        last token before it."""
+    def _clear_trie(self) -> None:
+        """An empty trie: its nodes are numbered from the root, 0, and each has
+        the last token of the encoding of its prefix and the matcher's state."""
+        self.below: dict[int, int] = {}
+        self.last, self.at = [-1], [0]
+
+    def _last_token(self, state: int, end: int, last: Sequence[int]) -> int:
+        """The last token of the encoding of the first ``end`` bytes: of the tokens
+        that end there, the one that stays apart from the last token before it."""
         for token, size in self.endings[state]:
             if size == end:
-                return token, size
+                return token
             before = last[end - size]
             fits = self.fits.get(before << 32 | token)
             if fits or fits is None and self._stay_apart(before, token):
-                return token, size
+                return token
         raise ValueError("the vocabulary lacks a byte")
 
-    def _walk(self, node: dict, depth: int, state: int, last: list[int], sizes: list[int]) -> None:
-        """Depth first from a trie node, with the last token of every prefix on
-        the path to it."""
-        for byte, below in node.items():
-            if byte == -1:
-                self.words[below] = _collect(last, sizes, depth)
+    def _learn(self, words: Iterable[str]) -> None:
+        """Encodes new words: inserts them into the trie in sorted order, which
+        visits it depth first. Each word goes on from where it leaves the path of
+        the one before, follows the nodes that it shares with others and adds its
+        own, whose last tokens follow from those above them. So a prefix that
+        words share is worked out once. Very long words stay out of it."""
+        path, last, before = [0], [-1], b""
+        find, last_of = self.below.get, self.last
+        for word in sorted(words):
+            raw = word.encode()
+            if len(raw) > LONG_WORD:
+                self.words[word] = self._encode_long(raw)
                 continue
-            after = self.next.get(state << 8 | byte)
-            if after is None:
-                after = self._step(state, byte)
-            last[depth + 1], sizes[depth + 1] = self._last_token(after, depth + 1, last)
-            self._walk(below, depth + 1, after, last, sizes)
-
-    def _encode_long(self, word: str) -> bytes:
-        """The same along a single word, of any length."""
-        raw, state = word.encode(), 0
-        last, sizes = [0] * (len(raw) + 1), [0] * (len(raw) + 1)
-        for end, byte in enumerate(raw, 1):
+            if len(self.last) > NODES_KEPT:
+                self._clear_trie()
+                before, find, last_of = b"", self.below.get, self.last
+            shared = _shared_prefix(before, raw)
+            del path[shared + 1 :], last[shared + 1 :]
+            node = path[-1]
+            for byte in raw[shared:]:
+                key = node << 8 | byte
+                node = find(key) or self._add(key, last)
+                path.append(node)
+                last.append(last_of[node])
+            self.words[word] = self._collect(last)
+            before = raw
+
+    def _add(self, key: int, last: list[int]) -> int:
+        """A new node below another one, given the last tokens down to that."""
+        state = self.at[key >> 8] << 8 | key & 255
+        after = self.next.get(state)
+        if after is None:
+            after = self._step(state >> 8, key & 255)
+        node = self.below[key] = len(self.last)
+        self.last.append(self._last_token(after, len(last), last))
+        self.at.append(after)
+        return node
+
+    def _encode_long(self, raw: bytes) -> bytes:
+        last, state = array("i", [-1]), 0
+        for byte in raw:
             state = self._step(state, byte)
-            last[end], sizes[end] = self._last_token(state, end, last)
-        return _collect(last, sizes, len(raw))
-
-    def _learn(self, words: set[str]) -> None:
-        """Encodes new words: puts them into a trie of their bytes and passes
-        the last tokens down it, so that a shared prefix is worked out once.
-        Very long words stay out of the trie."""
-        trie: dict = {}
-        for word in words:
-            if len(word) > LONG_WORD:
-                self.words[word] = self._encode_long(word)
-                continue
-            node = trie
-            for byte in word.encode():
-                below = node.get(byte)
-                if below is None:
-                    below = node[byte] = {}
-                node = below
-            node[-1] = word
-        deepest = 4 * LONG_WORD + 1
-        self._walk(trie, 0, 0, [0] * deepest, [0] * deepest)
+            last.append(self._last_token(state, len(last), last))
+        return self._collect(last)
+
+    def _collect(self, last: Sequence[int]) -> bytes:
+        """The tokens of a word, followed back from the last one, as the bytes of
+        32-bit numbers."""
+        found, end = [], len(last) - 1
+        while end:
+            found.append(last[end])
+            end -= self.length_of[last[end]]
+        found.reverse()
+        return array("i", found).tobytes()
 
     def _split(self, text: str) -> Iterator[list[str] | tuple[int]]:
         """The text's words in lists, and the ids of its special tokens between
@@ -211,9 +236,13 @@ class BytePairCodec:
         """Encodes the waiting parts; yields the texts that they complete and
         leaves the ids of an unfinished one in ``done``."""
         if len(self.words) > WORDS_KEPT:
-            self.words.clear()
+            self.older_words, self.words = self.words, {}
+        if len(self.fits) > NODES_KEPT:
             self.fits.clear()
-        self._learn(set().union(*(p for p in parts if type(p) is list)).difference(self.words))
+        new = set().union(*(p for p in parts if type(p) is list)).difference(self.words)
+        again = new.intersection(self.older_words)
+        self.words.update((word, self.older_words[word]) for word in again)
+        self._learn(new - again)
         for part in parts:
             if part is None:
                 yield np.concatenate(done) if done else np.empty(0, np.int32)
@@ -231,7 +260,12 @@ class BytePairCodec:
     def decode(self, ids) -> str:
         """The text of token ids; bytes that are not UTF-8 become U+FFFD, and
         ids that the vocabulary lacks are left out."""
-        return b"".join([self.bytes_of.get(i, b"") for i in ids.tolist()]).decode("utf-8", "replace")
+        ids = np.asarray(ids, np.int64)
+        ids = np.where((ids >= 0) & (ids < len(self.lengths)), ids, len(self.lengths) - 1)
+        lengths = self.lengths[ids]
+        ends = lengths.cumsum()
+        places = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.begins[ids] - ends + lengths, lengths)
+        return self.token_bytes[places].tobytes().decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=2)
