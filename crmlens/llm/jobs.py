@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmlens.llm.bpe import encode_documents, read_tokenizer
+from crmlens.llm.manifest import folded_root, merkle_manifest, row_digest, siblings
 from crmlens.llm.mixing import mix_plan
 from crmlens.llm.ngram_join import ngram_classes
 from crmlens.llm.quality import fit_quality, quality_scores
@@ -95,3 +96,20 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_quality(docs, labels.where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), quality_scores(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_QUALITY).cast("int"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document its leaf in the manifest of all documents, a tree for each
+    language, and a check of a copy against the root. The copy of every seventh
+    document, told by a hash of its id, has been tampered with: its character
+    count is one too high."""
+    docs = read(spark, folder, "documents")
+    named = ["doc_id", "source", "lang", "n_chars", "text"]
+    tampered = row_digest(*[F.col(c) + 1 if c == "n_chars" else F.col(c) for c in named])
+    altered = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0, F.lit(False))
+    checked = docs.select(*named, F.when(altered, tampered).alias("copy"))
+    found = merkle_manifest(checked, named, tree_col="lang", order_col="doc_id", keep=["doc_id", "copy"])
+    folded = folded_root(F.coalesce("copy", "leaf"), F.col("path"))
+    return found.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings(F.col("path")), 256).alias("proof_sha256"), folded.alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
