@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmlens.llm.bpe import encode_documents, read_tokenizer
+from crmlens.llm.clustering import cluster_vectors, whole_vectors
 from crmlens.llm.manifest import folded_root, merkle_manifest, row_digest, siblings
 from crmlens.llm.mixing import mix_plan
 from crmlens.llm.ngram_join import ngram_classes
@@ -17,6 +19,7 @@ from crmlens.llm.toxicity import fit_toxicity, toxicity
 from crmlens.llm.url_filter import Rule, judge_urls
 from crmlens.llm.vectors import vector_classes
 from crmlens.llm.warc import archive_pages
+from crmlens.session import materialize
 
 GOOD_QUALITY = 0.3
 TOXIC = 0.5
@@ -113,3 +116,19 @@ def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "leaf", "subroot", "root", F.sha2(siblings(F.col("path")), 256).alias("proof_sha256"), folded.alias("folded_root")
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Per embedding vector its cluster of eight and squared distance from the
+    centroid, with the sums of these over the cluster and over all vectors."""
+    kept = whole_vectors(read(spark, folder, "embeddings").select("vec_id", "embedding"), "embedding", length=64).drop("embedding")
+    start = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")), 256)
+    found = cluster_vectors(kept, start, k=8, rounds=10)
+    assigned = materialize(found.assigned)
+    sums = dict(assigned.groupBy("cluster").agg(F.sum("distance")).collect())
+    rows = [
+        (c, sums.get(c, 0), sum(sums.values()), hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest())
+        for c, centroid in enumerate(found.centroids.tolist())
+    ]
+    clusters = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return assigned.join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", *clusters.columns[1:])
