@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from crmlens.llm.bpe import encode_documents, read_tokenizer
 from crmlens.llm.clustering import cluster_vectors, whole_vectors
+from crmlens.llm.language import fit_languages, languages
 from crmlens.llm.manifest import folded_root, merkle_manifest, row_digest, siblings
 from crmlens.llm.mixing import mix_plan
 from crmlens.llm.ngram_join import ngram_classes
@@ -132,3 +133,13 @@ def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
     ]
     clusters = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
     return assigned.join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", *clusters.columns[1:])
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document its language, told from the text alone. A quarter of the
+    documents, told by a hash of the id, is held out: nothing is learnt from them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    docs = read(spark, folder, "documents")
+    model = fit_languages(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), languages(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
