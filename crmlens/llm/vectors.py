@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crmlens.llm.groups import LINKS_SCHEMA, Links, runs, spread_over_cells
+from crmlens.llm.tables import broadcast_if_small
 from crmlens.operators.components import connected_components
 from crmlens.session import materialize
 
@@ -57,8 +58,8 @@ def _sorted_passes(vectors: DataFrame, first: int, rows: int) -> DataFrame:
     most = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         vectors.select("id", "label", "size", "vector", "passes")
-        .mapInPandas(_sort_keys(first), "id long, label string, size int, vector array<double>, turn int, order long")
-        .repartitionByRange(min(most, math.ceil(rows / ROWS_AT_ONCE)), "turn", "label", "size", "order", "id")
+        .mapInPandas(_sort_keys(first), f"id long, label string, size int, vector {dict(vectors.dtypes)['vector']}, turn int, order long")
+        .repartitionByRange(max(1, min(most, math.ceil(rows / ROWS_AT_ONCE))), "turn", "label", "size", "order", "id")
         .sortWithinPartitions("turn", "label", "size", "order", "id")
     )
 
@@ -120,52 +121,37 @@ def _within_cells(threshold: float):
     return compare
 
 
-def _planned(single: DataFrame, threshold: float, window: int, recall: float) -> DataFrame:
-    """Adds ``parts``, into how many a label is cut to compare all its pairs,
-    and ``passes``, the sorted passes it takes instead, null where these would
-    copy its vectors as often as comparing all pairs does.
+def _with_passes(single: DataFrame, threshold: float, window: int, recall: float) -> DataFrame:
+    """Adds ``passes``, how many sorted passes each label takes.
 
-    How many passes a label takes depends on how close together its vectors
-    lie. That is measured in a pass of its own over all vectors of the labels
-    for which passes may pay.
+    That depends on how close together its vectors lie, which is measured in a
+    pass of its own over all vectors. A label without a crowd, one whose
+    vectors all fit into a window included, takes a single pass.
     """
-    parts = F.ceil(F.col("count") / CELL_VECTORS).cast("int")
-    cut = materialize(single.groupBy("label", "size").count().withColumn("parts", parts).where("parts > 1"))
-    evenly = F.log2(F.greatest(F.col("count") / window, F.lit(1.0)))
-    large = cut.where(F.col("parts") > passes_for(evenly, threshold, recall))
-    rows = large.agg(F.sum("count")).first()[0]
-    if not rows:
-        return single.join(F.broadcast(cut.drop("count")), ["label", "size"], "left").withColumn("passes", F.lit(None).cast("int"))
-    trial = _sorted_passes(single.join(F.broadcast(large), ["label", "size"]).withColumn("passes", F.lit(0)), 0, rows)
+    trial = _sorted_passes(single.withColumn("passes", F.lit(0)), 0, single.count())
     measured = trial.mapInPandas(_shared_hashes(window, threshold), "label string, size int, shared int, vectors long")
     # a crowd too large for a window shows in more vectors than a window holds
     deeper = F.sum("vectors").over(Window.partitionBy("label", "size").orderBy(F.desc("shared")))
     crowded = (
         measured.groupBy("label", "size", "shared").agg(F.sum("vectors").alias("vectors"))
         .withColumn("deeper", deeper).where(F.col("deeper") > window)
-        .groupBy("label", "size").agg(F.max("shared").alias("shared"))
+        .groupBy("label", "size").agg(passes_for(F.max("shared"), threshold, recall).cast("int").alias("passes"))
     )
-    passes = passes_for(F.coalesce("shared", F.lit(0)), threshold, recall).cast("int")
-    paying = large.join(crowded, ["label", "size"], "left").withColumn("passes", passes).where(
-        (F.col("passes") < F.col("parts")) & (F.coalesce("shared", F.lit(0)) < BITS)
-    )
-    plan = materialize(cut.join(paying.select("label", "size", "passes"), ["label", "size"], "left").drop("count"))
-    return single.join(F.broadcast(plan), ["label", "size"], "left")
+    planned = single.join(broadcast_if_small(materialize(crowded)), ["label", "size"], "left")
+    return planned.withColumn("passes", F.coalesce("passes", F.lit(1)))
 
 
-def _groups_by_passes(vectors: DataFrame, threshold: float, window: int) -> DataFrame | None:
+def _groups_by_passes(vectors: DataFrame, threshold: float, window: int) -> DataFrame:
     """The vectors that sorted passes link with others, with the group that they
     form (``together``) and the number of parts to cut it into."""
-    rows = vectors.agg(F.sum("passes")).first()[0]
-    if not rows:
-        return None
+    rows = vectors.agg(F.sum("passes")).first()[0] or 0
     near = materialize(_sorted_passes(vectors, 1, rows).mapInPandas(_neighbours(window, threshold), LINKS_SCHEMA))
     components = materialize(connected_components(near, "node", "joined")).withColumn("h", F.hash("component"))
     sizes = components.groupBy("component", "h").agg(F.ceil(F.count("*") / CELL_VECTORS).alias("parts"))
     return (
         components.join(sizes, ["component", "h"])
         .withColumnRenamed("node", "id")
-        .join(vectors.drop("parts"), "id")
+        .join(vectors, "id")
         .select("id", F.col("component").cast("string").alias("together"), "parts", "copies", "vector")
     )
 
@@ -184,11 +170,11 @@ def vector_classes(
     ``threshold``), ``component_id`` (the smallest id that links reach, itself
     included) and ``kept`` (whether that is its own id).
 
-    All pairs of a label are compared, in cells of bounded size, unless sorted
-    passes cost less. Each pass sorts the vectors by their concatenated random
-    hashes and compares every vector with its next ``window`` neighbours; there
-    are as many as it takes to find a pair at the threshold with probability
-    ``recall`` where the label's vectors lie closest together. The verified
+    Each sorted pass puts the vectors of a label in the order of their
+    concatenated random hashes and compares every vector with its next
+    ``window`` neighbours; there are as many passes as it takes to find a pair
+    at the threshold with probability ``recall`` where the label's vectors lie
+    closest together. The verified
     pairs of all passes are joined into groups, and within each group all pairs
     are then compared, so that ``n_links`` also counts pairs that no window
     held. Equal vectors stand together as one from the start.
@@ -196,11 +182,14 @@ def vector_classes(
     Vectors that are null, empty, zero or hold null or non-finite components,
     and those whose label is null, link with nothing; so do vectors of
     different lengths. A null id gives a row with null ``component_id`` and
-    ``kept``. Ids are taken as unique; other columns are ignored.
+    ``kept``. Repeated rows link with each other; rows that share an id but not
+    the vector share their links. Other columns are ignored.
     """
+    kind = dict(vectors.dtypes)[vector_col]
+    kind = kind if kind == "array<float>" else "array<double>"
     every = vectors.select(
         F.col(id_col).cast("long").alias("id"),
-        F.col(vector_col).cast("array<double>").alias("vector"),
+        F.col(vector_col).cast(kind).alias("vector"),
         F.col(label_col).cast("string").alias("label"),
     )
     sound = F.expr(
@@ -210,18 +199,11 @@ def vector_classes(
     keyed = every.where(F.coalesce(sound, F.lit(False))).select(
         "*", F.xxhash64("vector").alias("h1"), F.xxhash64(F.lit(1), "vector").alias("h2")
     )
-    firsts = keyed.groupBy("label", "h1", "h2").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    firsts = materialize(firsts)
-    single = materialize(
-        keyed.join(firsts.select("id", "copies"), "id").select("id", "copies", "label", F.size("vector").alias("size"), "vector")
-    )
-    planned = _planned(single, threshold, window, recall)
-    members = planned.where("passes is null").select(
-        "id", F.concat_ws(":", "size", "label").alias("together"), F.coalesce("parts", F.lit(1)).alias("parts"), "copies", "vector"
+    firsts = materialize(
+        keyed.groupBy("label", "h1", "h2").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.any_value("vector").alias("vector"))
     )
-    grouped = _groups_by_passes(planned.where("passes is not null"), threshold, window)
-    if grouped is not None:
-        members = members.unionByName(grouped)
+    single = firsts.select("id", "copies", "label", F.size("vector").alias("size"), "vector")
+    members = _groups_by_passes(_with_passes(single, threshold, window, recall), threshold, window)
     cells = spread_over_cells(members, "together", "id", F.col("parts"))
     links = materialize(cells.mapInPandas(_within_cells(threshold), LINKS_SCHEMA))
     components = connected_components(links, "node", "joined")

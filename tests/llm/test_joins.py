@@ -127,7 +127,7 @@ def test_vector_classes_match_brute_force(spark, monkeypatch):
     assert vector_classes(table.limit(0)).collect() == []
 
 
-@pytest.mark.parametrize(("typical", "cell"), [(0.9, 2_000), (0.9, 50), (0.5, 50)])
+@pytest.mark.parametrize(("typical", "cell"), [(0.9, 50), (0.5, 50)])
 def test_near_vectors_among_close_ones(spark, monkeypatch, typical, cell):
     monkeypatch.setattr("crmlens.llm.vectors.CELL_VECTORS", cell)
     draw = np.random.default_rng(8)
