@@ -50,7 +50,14 @@ def new_customers_ytd(
 def new_customers_by_channel(
     sales: DataFrame, cutoff: dt.date = config.DEFAULT_CUTOFF, taxonomy: str = "narrow", firsts: DataFrame | None = None
 ) -> DataFrame:
-    """New customers per month and channel of any line on their first day.
+    """New customers per month and channel of any line on their first day."""
+    return count_entries(entry_channels(sales, cutoff, taxonomy, firsts))
+
+
+def entry_channels(
+    sales: DataFrame, cutoff: dt.date = config.DEFAULT_CUTOFF, taxonomy: str = "narrow", firsts: DataFrame | None = None
+) -> DataFrame:
+    """Per new customer the month and each channel of any line on the first day.
 
     Any record type counts on that day, so a same-day return adds its
     channel. Lines are reduced to distinct (customer, day, channel) before
@@ -63,11 +70,12 @@ def new_customers_by_channel(
         .distinct()
     )
     joined = firsts.withColumnRenamed("first_date", "sale_date").join(day_channels, ["customer_id", "sale_date"])
-    return (
-        joined.groupBy(F.col("first_month").alias("month"), "channel")
-        .agg(F.count("*").alias("new_customers"))
-        .orderBy("month", "channel")
-    )
+    return joined.select("customer_id", F.col("first_month").alias("month"), "channel")
+
+
+def count_entries(entries: DataFrame) -> DataFrame:
+    """new_customers_by_channel from the rows of entry_channels."""
+    return entries.groupBy("month", "channel").agg(F.count("*").alias("new_customers")).orderBy("month", "channel")
 
 
 def acquisition_month_value(

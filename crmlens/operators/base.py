@@ -76,6 +76,21 @@ def sales_extract(sales: DataFrame, cutoff: dt.date = config.DEFAULT_CUTOFF) ->
     return with_channels(window_sales(sales, cutoff)).select(*SALES_EXTRACT_COLUMNS)
 
 
+def sale_totals(sales: DataFrame) -> DataFrame:
+    """Identified lines of any record type, reduced to one row per customer,
+    day, ticket number and sale type with the summed amount.
+
+    Every count of customers, days or tickets and every sum of amounts over
+    these rows equals the one over the lines, so operators that need nothing
+    else take them in place of the lines.
+    """
+    return (
+        sales.filter(F.col("customer_id").isNotNull())
+        .groupBy("record_type", "customer_id", "sale_date", "sale_id", "sale_type")
+        .agg(F.sum("amount").cast("decimal(18,2)").alias("amount"))
+    )
+
+
 def first_purchase(sales: DataFrame) -> DataFrame:
     """Each identified customer's first sale date and month over all history."""
     return (

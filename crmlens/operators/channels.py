@@ -129,10 +129,20 @@ def channel_totals(
     sales: DataFrame, cutoff: dt.date = config.DEFAULT_CUTOFF, taxonomy: str = "wide", sale_key: tuple[str, ...] = SALE_KEY
 ) -> DataFrame:
     """Per channel: customers, per-customer sales summed, revenue."""
-    w = window_sales(sales, cutoff).withColumn("channel", channel("sale_type", taxonomy))
+    return sum_customer_channels(customer_channels(sales, cutoff, taxonomy, sale_key))
+
+
+def customer_channels(
+    sales: DataFrame, cutoff: dt.date = config.DEFAULT_CUTOFF, taxonomy: str = "wide", sale_key: tuple[str, ...] = SALE_KEY
+) -> DataFrame:
+    """Per customer and channel: distinct sales and revenue."""
+    return _per_customer_channel(window_sales(sales, cutoff).withColumn("channel", channel("sale_type", taxonomy)), sale_key)
+
+
+def sum_customer_channels(per_customer: DataFrame) -> DataFrame:
+    """channel_totals from the rows of customer_channels."""
     return (
-        _per_customer_channel(w, sale_key)
-        .groupBy("channel")
+        per_customer.groupBy("channel")
         .agg(
             F.count("*").alias("customers"),
             F.sum("sales").alias("sales"),
@@ -145,7 +155,12 @@ def channel_ltv(
     sales: DataFrame, cutoff: dt.date = config.DEFAULT_CUTOFF, taxonomy: str = "narrow", sale_key: tuple[str, ...] = SALE_KEY
 ) -> DataFrame:
     """channel_totals (narrow by default) with LTV, frequency and ticket."""
-    return channel_totals(sales, cutoff, taxonomy, sale_key).select(
+    return with_values(channel_totals(sales, cutoff, taxonomy, sale_key))
+
+
+def with_values(totals: DataFrame) -> DataFrame:
+    """Adds LTV, frequency and ticket to channel_totals."""
+    return totals.select(
         "channel",
         "customers",
         "sales",

@@ -18,14 +18,18 @@ from crmlens.functions.dates import month_start, months_between_starts
 from crmlens.operators.base import customer_month_history, until, valid_sales
 
 
-def cohort_activity(sales: DataFrame, cutoff: dt.date = config.DEFAULT_CUTOFF) -> DataFrame:
+def cohort_activity(
+    sales: DataFrame | None, cutoff: dt.date = config.DEFAULT_CUTOFF, history: DataFrame | None = None
+) -> DataFrame:
     """Customers of each first-purchase month active in each later month.
 
     The cohort is the first purchase month over all history; only cohorts
     from the cutoff on are kept, so every active month of their members is
-    inside the reporting window.
+    inside the reporting window. history may pass a stored
+    customer_month_history instead of the lines.
     """
-    history = customer_month_history(sales).filter(F.col("first_month") >= F.lit(cutoff))
+    history = customer_month_history(sales) if history is None else history
+    history = history.filter(F.col("first_month") >= F.lit(cutoff))
     return (
         history.select(F.col("first_month").alias("cohort_month"), F.explode("months").alias("activity_month"))
         .filter(F.col("activity_month") >= F.lit(cutoff))

@@ -26,9 +26,13 @@ def vip_customers(sales: DataFrame, cutoff: dt.date = config.DEFAULT_CUTOFF, k:
 
     Placeholder ids are customers like any other here.
     """
+    return top_customers(per_customer(window_sales(sales, cutoff)), k)
+
+
+def top_customers(totals: DataFrame, k: int = config.DEFAULT_VIP_K) -> DataFrame:
+    """vip_customers from the rows of per_customer."""
     return (
-        per_customer(window_sales(sales, cutoff))
-        .select("customer_id", F.col("sales").alias("frequency"), "revenue", "last_purchase")
+        totals.select("customer_id", F.col("sales").alias("frequency"), "revenue", "last_purchase")
         .orderBy(*_vip_order())
         .limit(k)
     )

@@ -65,6 +65,19 @@ def last_merged(spark: SparkSession, store: str) -> dt.datetime | None:
     return progress.agg(F.max("merged_until")).first()[0]
 
 
+def finished_runs(
+    spark: SparkSession, store: str, merged_until: dt.datetime | None = None
+) -> list[tuple[str, list[dt.date]]]:
+    """Id and months of every finished run, oldest first; with merged_until, only
+    those that took no line loaded later. One entry per run is held."""
+    progress = _read_or_none(spark, _progress_path(store), PROGRESS_SCHEMA)
+    if progress is None:
+        return []
+    if merged_until is not None:
+        progress = progress.where(F.col("merged_until") <= F.lit(merged_until))
+    return [(r.run_id, r.months) for r in progress.orderBy("merged_until").collect()]
+
+
 def _valid_lines(spark: SparkSession, store: str, months: list[dt.date] | None = None) -> DataFrame | None:
     """The lines of each month's latest finished version, or None before the
     first run. The driver holds one version per calendar month; the filter

@@ -34,7 +34,7 @@ from crmlens.operators import (
     segments,
     vip,
 )
-from crmlens.plans import incremental, refresh
+from crmlens.plans import changed_marts, incremental, refresh
 from crmlens.plans.marts import MAIN_MARTS, acquisition_marts, base_marts, dashboard_reports, main_marts
 from crmlens.session import materialize, work_dir
 from crmlens.sources.budget import read_budget
@@ -56,6 +56,9 @@ def _register(spark: SparkSession, tables: str) -> DataFrame:
 # never read state written in another layout.
 LAYOUT_VERSION = 2
 
+# Sale lines loaded from this time on count as new in refresh_changed_marts.
+NEWLY_LOADED_FROM = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
+
 
 def output_dir(spark: SparkSession, job: str, tables: str) -> str:
     """The job's output folder under the session's shared work folder, one
@@ -542,6 +545,18 @@ def refresh_marts(spark: SparkSession, tables: str) -> DataFrame:
     return refresh.refresh(spark, main_marts(_sales(spark, tables), _register(spark, tables)), output_dir(spark, "marts", tables))
 
 
+def refresh_changed_marts(spark: SparkSession, tables: str, loaded_before: dt.datetime = NEWLY_LOADED_FROM) -> DataFrame:
+    """Stores the nine main marts from the sale lines loaded before a time, then
+    updates them from the later ones; one row per mart with the changed rows.
+    Run again, it takes only lines that have been loaded since."""
+    store = output_dir(spark, "changed_marts", tables)
+    sales, register = _sales(spark, tables), _register(spark, tables)
+    earlier = loaded_before - dt.timedelta(microseconds=1)
+    changed_marts.update_marts(sales, register, store, up_to=earlier)
+    changed_marts.update_marts(sales, register, store)
+    return changed_marts.changes_since(spark, store, earlier)
+
+
 def refresh_base_marts(spark: SparkSession, tables: str) -> DataFrame:
     """Rebuilds and writes the six base marts in order, stopping at the first failure."""
     builders = base_marts(_sales(spark, tables), _register(spark, tables))

@@ -59,17 +59,19 @@ class Shared:
 def main_marts(
     sales: DataFrame, register: DataFrame, cutoff: dt.date = config.DEFAULT_CUTOFF, as_of: dt.date = config.DEFAULT_AS_OF
 ) -> list[tuple[str, Builder]]:
-    shared = Shared({"firsts": lambda: base.first_purchase(sales)})
+    """The marts of the main refresh. The lines are read once, into sale totals
+    that every mart is built from."""
+    shared = Shared({"totals": lambda: base.sale_totals(sales), "firsts": lambda: base.first_purchase(shared("totals"))})
     build = {
-        "daily_channel_sales": lambda: channels.daily_channel_sales(sales, cutoff),
-        "omni_profiles_monthly": lambda: channels.omni_profiles_monthly(sales, cutoff),
-        "channel_ltv": lambda: channels.channel_ltv(sales, cutoff),
-        "cohort_activity": lambda: cohorts.cohort_activity(sales, cutoff),
-        "demographics_monthly": lambda: customers.demographics_monthly(sales, register, cutoff, as_of),
-        "vip_customers": lambda: vip.vip_customers(sales, cutoff),
-        "new_customers_ytd": lambda: acq.new_customers_ytd(sales, cutoff, firsts=shared("firsts")),
-        "channel_ltv_monthly": lambda: channels.channel_ltv_monthly(sales, cutoff),
-        "new_customers_by_channel": lambda: acq.new_customers_by_channel(sales, cutoff, firsts=shared("firsts")),
+        "daily_channel_sales": lambda: channels.daily_channel_sales(shared("totals"), cutoff),
+        "omni_profiles_monthly": lambda: channels.omni_profiles_monthly(shared("totals"), cutoff),
+        "channel_ltv": lambda: channels.channel_ltv(shared("totals"), cutoff),
+        "cohort_activity": lambda: cohorts.cohort_activity(shared("totals"), cutoff),
+        "demographics_monthly": lambda: customers.demographics_monthly(shared("totals"), register, cutoff, as_of),
+        "vip_customers": lambda: vip.vip_customers(shared("totals"), cutoff),
+        "new_customers_ytd": lambda: acq.new_customers_ytd(shared("totals"), cutoff, firsts=shared("firsts")),
+        "channel_ltv_monthly": lambda: channels.channel_ltv_monthly(shared("totals"), cutoff),
+        "new_customers_by_channel": lambda: acq.new_customers_by_channel(shared("totals"), cutoff, firsts=shared("firsts")),
     }
     return [(name, build[name]) for name in MAIN_MARTS]
 
