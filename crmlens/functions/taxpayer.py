@@ -40,3 +40,16 @@ def is_valid_taxpayer_id(c: Column) -> Column:
     cpf = F.when(c.rlike(r"^[0-9]{11}$"), is_valid_cpf(c))
     cnpj = F.when(c.rlike(r"^[0-9]{14}$"), is_valid_cnpj(c))
     return F.coalesce(cpf, cnpj, F.lit(False))
+
+
+def with_check_digits(c: Column) -> Column:
+    """An id of 11 or 14 digits with its last two replaced by the right check
+    digits; null for other texts."""
+
+    def completed(length: int, first_weights, second_weights) -> Column:
+        stem = F.substring(c, 1, length - 2)
+        longer = F.concat(stem, _check(stem, first_weights).cast("string"))
+        return F.concat(longer, _check(longer, second_weights).cast("string"))
+
+    person = F.when(c.rlike(r"^[0-9]{11}$"), completed(11, range(10, 1, -1), range(11, 1, -1)))
+    return person.when(c.rlike(r"^[0-9]{14}$"), completed(14, CNPJ_WEIGHTS_1, CNPJ_WEIGHTS_2))

@@ -183,3 +183,46 @@ def lifecycle_flows(
             for c in ("new_customers", "returning_customers", "reactivated_customers", "churned_customers")
         ],
     )
+
+
+def next_purchase_curve(
+    sales: DataFrame, cutoff: dt.date = config.DEFAULT_CUTOFF, as_of: dt.date = config.DEFAULT_AS_OF
+) -> DataFrame:
+    """Per acquisition month and number of days: the chance that a customer has not
+    bought again that many days after a purchase (``still_waiting``).
+
+    Every purchase day begins a wait for the next one. Waits that are still open
+    on as_of count among those ``at_risk`` up to their length and not beyond, so
+    recent customers don't make the chain look slow (the Kaplan-Meier estimate).
+    The windows run over one row per cohort and number of days.
+    """
+    first, last = F.element_at("days", 1), F.element_at("days", -1)
+    gaps = F.transform(
+        F.sequence(F.lit(1), F.size("days") - 1), lambda i: F.datediff(F.col("days")[i], F.col("days")[i - 1])
+    )
+    waits = customer_days(sales, as_of).select(
+        month_start(first).alias("cohort_month"),
+        F.when(F.size("days") > 1, gaps).otherwise(F.array().cast("array<int>")).alias("gaps"),
+        F.datediff(F.lit(as_of), last).alias("open"),
+    )
+    ended = waits.select("cohort_month", F.explode("gaps").alias("days"), F.lit(1).alias("purchases"))
+    waiting = waits.select("cohort_month", F.col("open").alias("days"), F.lit(0).alias("purchases"))
+    lengths = (
+        ended.unionByName(waiting)
+        .where(F.col("cohort_month") >= F.lit(cutoff))
+        .groupBy("cohort_month", "days")
+        .agg(F.sum("purchases").alias("purchases"), F.count("*").alias("waits"))
+    )
+    longer = Window.partitionBy("cohort_month").orderBy(F.desc("days"))
+    shorter = Window.partitionBy("cohort_month").orderBy("days")
+    return (
+        lengths.withColumn("at_risk", F.sum("waits").over(longer))
+        .where(F.col("purchases") > 0)
+        .select(
+            "cohort_month",
+            "days",
+            "at_risk",
+            "purchases",
+            F.product(1 - F.col("purchases") / F.col("at_risk")).over(shorter).alias("still_waiting"),
+        )
+    )

@@ -197,6 +197,13 @@ def customer_revenue_quantiles(
     )
 
 
+def churn_label(
+    days: Column, risk_days: int = config.DEFAULT_RISK_DAYS, churn_days: int = config.DEFAULT_CHURN_DAYS
+) -> Column:
+    """active / at_risk / churned by the number of days since the last purchase."""
+    return F.when(days >= churn_days, F.lit("churned")).when(days >= risk_days, F.lit("at_risk")).otherwise(F.lit("active"))
+
+
 def churn_status(
     facts: DataFrame,
     as_of: dt.date = config.DEFAULT_AS_OF,
@@ -205,9 +212,7 @@ def churn_status(
 ) -> DataFrame:
     """active / at_risk / churned by days since the last purchase."""
     days = F.datediff(F.lit(as_of), "last_purchase")
-    status = (
-        F.when(days >= churn_days, F.lit("churned")).when(days >= risk_days, F.lit("at_risk")).otherwise(F.lit("active"))
-    )
+    status = churn_label(days, risk_days, churn_days)
     return facts.select("customer_id", "last_purchase", days.cast("int").alias("days_since"), status.alias("status"))
 
 

@@ -24,14 +24,17 @@ from crmlens.operators import (
     cohorts,
     customers,
     drilldown,
+    id_repair,
     identity,
     kpis,
     models,
     offers,
     profiles,
     quality_gate,
+    reach,
     reports,
     segments,
+    uplift,
     vip,
 )
 from crmlens.plans import changed_marts, incremental, refresh
@@ -292,6 +295,29 @@ def acquisition_mix(spark: SparkSession, tables: str) -> DataFrame:
     return acq.acquisition_mix(acq.new_customers_by_channel(_sales(spark, tables)))
 
 
+def next_purchase_curve(spark: SparkSession, tables: str) -> DataFrame:
+    """Chance of still waiting for the next purchase, per acquisition month and days."""
+    return cohorts.next_purchase_curve(_sales(spark, tables))
+
+
+def campaign_uplift(spark: SparkSession, tables: str) -> DataFrame:
+    """What each campaign added to its customers' buying, against similar customers without a message."""
+    return uplift.campaign_uplift(_sales(spark, tables), load_table(spark, tables, "campaign_events"))
+
+
+def customer_reach(spark: SparkSession, tables: str) -> DataFrame:
+    """Writes the customers of each month and channel as bitmaps and counts from
+    these the customers of every span of months and set of channels."""
+    bitmaps = _stored(reach.reach_bitmaps(_sales(spark, tables)), output_dir(spark, "reach_bitmaps", tables))
+    return reach.customers_reached(bitmaps)
+
+
+def taxpayer_id_repair(spark: SparkSession, tables: str) -> DataFrame:
+    """Typed ids that the register lacks and the customer that each can mean, as a stored mapping."""
+    found = id_repair.repaired_ids(_sales(spark, tables), _register(spark, tables))
+    return _stored(found, output_dir(spark, "taxpayer_id_repair", tables))
+
+
 def latest_cohort_cac(spark: SparkSession, tables: str) -> DataFrame:
     """A single budget figure over the size of the latest cohort, even a partial one."""
     return cohorts.latest_cohort_cac(cohorts.cohort_activity(_sales(spark, tables)))
