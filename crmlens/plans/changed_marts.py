@@ -29,6 +29,8 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -147,27 +149,38 @@ def update_marts(
 
     # The driver holds one value per calendar month; the filter names partitions.
     of_months = known.where(F.col("sale_month").isin(*months))
-    for name, mart in _monthly_marts(of_months, register, cutoff, as_of).items():
+
+    def write_months(name: str, mart: DataFrame) -> None:
         versioned = mart.withColumns({"run_id": F.lit(run_id), "mart_month": month_start(MONTH_COLUMNS[name])})
         versioned.write.mode("append").partitionBy("run_id", "mart_month").parquet(f"{store}/months/{name}")
 
+    _at_once(write_months, _monthly_marts(of_months, register, cutoff, as_of))
+
     touched = known.where(F.col("run_id") == run_id).select("customer_id").distinct()
     of_customers = materialize(known.join(touched, "customer_id", "left_semi")) if runs else known
     figures = {}
-    for name, build in CUSTOMER_FIGURES.items():
+
+    def write_figures(name: str, build: Callable[[DataFrame, dt.date], DataFrame]) -> None:
         rows, path = build(of_customers, cutoff), f"{store}/customers/{name}"
         if runs:
             before = spark.read.schema(rows.schema).parquet(f"{path}/run_id={runs[-1][0]}")
             rows = before.join(touched, "customer_id", "left_anti").unionByName(rows)
-        rows.write.mode("overwrite").parquet(f"{path}/run_id={run_id}")
+        rows.write.parquet(f"{path}/run_id={run_id}")
         figures[name] = spark.read.schema(rows.schema).parquet(f"{path}/run_id={run_id}")
-    for name, mart in _history_marts(figures, cutoff).items():
-        mart.write.mode("overwrite").parquet(f"{store}/marts/{name}/run_id={run_id}")
+
+    _at_once(write_figures, CUSTOMER_FIGURES)
+    _at_once(lambda name, mart: mart.write.parquet(f"{store}/marts/{name}/run_id={run_id}"), _history_marts(figures, cutoff))
 
     incremental.record_progress(spark, store, run_id, until, months)
     return until
 
 
+def _at_once(write: Callable[[str, Any], None], tables: dict[str, Any]) -> None:
+    """Writes independent tables as concurrent jobs, so that small ones don't queue."""
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(write, tables, tables.values()))
+
+
 def compare_marts(before: DataFrame, after: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """One row: how many keys are only in ``after`` (inserted), in both with a
     difference elsewhere (updated) or only in ``before`` (deleted), and the rows
