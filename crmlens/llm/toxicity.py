@@ -18,7 +18,7 @@ from crmlens.session import materialize
 WORD = re.compile(r"\w+")
 LENGTHS = (4, 5, 6, 8)
 SHORTEST = 4
-CATEGORIES = ("toxic", "repeated", "dense")
+CATEGORIES = ("repeated", "dense", "toxic")
 FOLDS = 4
 
 
@@ -86,41 +86,51 @@ def fit_linear(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int = 12
     return w
 
 
-def fit_chain(x: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
+def fit_chain(x: np.ndarray, labels: np.ndarray, fold: np.ndarray, unseen_x: list[np.ndarray]) -> list[np.ndarray]:
     """One model per column of labels. What a later model sees of an earlier
-    category are predictions by models that had not seen the row."""
-    fold = np.arange(len(x)) % FOLDS
-    weights = []
-    for column in range(labels.shape[1]):
-        y = labels[:, column]
-        weights.append(fit_linear(x, y))
+    category while it is fitted are predictions by models that had not seen the
+    row. ``unseen_x[k]`` has all rows with the terms chosen without fold k."""
+    weights, earlier = [], np.empty((len(x), 0))
+    for y in labels.T:
+        weights.append(fit_linear(np.column_stack([x, earlier]), y))
         unseen = np.zeros(len(x))
-        for k in range(FOLDS):
-            if (fold == k).any() and (fold != k).any():
-                w = fit_linear(x[fold != k], y[fold != k])
-                unseen[fold == k] = _sigmoid(x[fold == k] @ w[:-1] + w[-1])
-        x = np.column_stack([x, unseen])
+        for k, terms in enumerate(unseen_x):
+            own, rows = fold == k, np.column_stack([terms, earlier])
+            if own.any() and not own.all():
+                w = fit_linear(rows[~own], y[~own])
+                unseen[own] = _sigmoid(rows[own] @ w[:-1] + w[-1])
+        earlier = np.column_stack([earlier, unseen])
     return weights
 
 
-def telling_terms(sample: DataFrame, most_terms: int) -> dict[str, int]:
+def telling_terms(sample: DataFrame, most_terms: int) -> list[dict[str, int]]:
     """The words and word beginnings that tell toxic texts from others best, by
     how much more often than by chance they stand in toxic ones; most texts
-    that have them are toxic."""
+    that have them are toxic. First those of all rows, then those of all rows
+    but each fold's."""
 
     def stems(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for text, label in zip(frame["text"], frame["label"]):
+            for text, label, fold in zip(frame["text"], frame["label"], frame["fold"]):
                 words = set(WORD.findall((text or "").lower()))
-                yield pd.DataFrame({"term": pd.Series(list(set().union(*map(_stems, words))), dtype=object), "label": label})
-
-    toxic, rows = sample.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count("*")).first()
-    share = (toxic + 0.5) / (rows + 1)
-    hits, seen = F.col("hits"), F.col("seen")
-    counted = sample.mapInPandas(stems, "term string, label int").groupBy("term").agg(F.sum("label").alias("hits"), F.count("*").alias("seen"))
-    surplus = hits * F.log((hits + 0.01) / (seen + 0.02) / F.lit(share))
-    best = counted.where((seen >= 3) & (2 * hits > seen)).orderBy(surplus.desc(), "term").limit(most_terms).collect()
-    return {row["term"]: i for i, row in enumerate(best)}
+                found = pd.Series(list(set().union(*map(_stems, words))), dtype=object)
+                yield pd.DataFrame({"term": found, "label": label, "fold": fold})
+
+    rows = {r[0]: r[1:] for r in sample.groupBy("fold").agg(F.sum("label"), F.count("*")).collect()}
+    counted = sample.mapInPandas(stems, "term string, label int, fold int").groupBy("term")
+    left_out = [None, *range(FOLDS)]
+    others = lambda k: F.lit(True) if k is None else F.col("fold") != k
+    sums = [F.sum(F.when(others(k), F.col("label")).otherwise(0)).alias(f"hits_{k}") for k in left_out]
+    sums += [F.count_if(others(k)).alias(f"seen_{k}") for k in left_out]
+    counted = materialize(counted.agg(*sums).where("seen_None >= 3"))
+    chosen = []
+    for k in left_out:
+        toxic, total = (sum(r[i] for f, r in rows.items() if f != k) for i in (0, 1))
+        hits, seen = F.col(f"hits_{k}"), F.col(f"seen_{k}")
+        surplus = hits * F.log((hits + 0.01) / (seen + 0.02) / F.lit((toxic + 0.5) / (total + 1)))
+        best = counted.where((seen >= 3) & (2 * hits > seen)).orderBy(surplus.desc(), "term").limit(most_terms).collect()
+        chosen.append({row["term"]: i for i, row in enumerate(best)})
+    return chosen
 
 
 def fit_toxicity(
@@ -129,24 +139,29 @@ def fit_toxicity(
     """Fits the chain on at most ``most_rows`` labelled documents (see
     ``labelled_texts``) and ``most_terms`` terms.
 
-    The labels say only whether a text is toxic. The later categories grade
-    it: ``repeated`` texts are toxic with more different telling words than
-    half of the toxic ones, ``dense`` ones have more of them per word.
+    The labels say only whether a text is toxic. The first categories grade it:
+    ``repeated`` texts are toxic with more different telling words than half of
+    the toxic ones, ``dense`` ones have more of them per word. The last model
+    decides whether a text is ``toxic``, from its words and from both grades.
     """
-    sample = materialize(labelled_texts(docs, labels, label_col, most_rows))
-    terms = telling_terms(sample, most_terms)
+    sample = labelled_texts(docs, labels, label_col, most_rows)
+    sample = materialize(sample.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int")))
+    term_sets = telling_terms(sample, most_terms)
 
     def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            yield pd.DataFrame({"label": frame["label"], "values": list(_term_matrix(frame["text"], terms))})
-
-    rows = sample.mapInPandas(measure, "label int, values array<float>").collect()
-    x = np.array([r["values"] for r in rows], np.float32).reshape(-1, len(terms) + 2)
-    toxic = np.array([r["label"] for r in rows], float)
-    order = np.lexsort([*x.T, toxic])  # the rows arrive in any order
-    x, toxic = x[order], toxic[order]
+            found = np.column_stack([_term_matrix(frame["text"], terms) for terms in term_sets])
+            yield pd.DataFrame({"label": frame["label"], "fold": frame["fold"], "values": list(found)})
+
+    rows = sample.mapInPandas(measure, "label int, fold int, values array<float>").collect()
+    cuts = np.cumsum([len(t) + 2 for t in term_sets])
+    x = np.array([r["values"] for r in rows], np.float32).reshape(-1, cuts[-1])
+    toxic, fold = np.array([r["label"] for r in rows], float), np.array([r["fold"] for r in rows], int)
+    order = np.lexsort([*x.T, toxic, fold])  # the rows arrive in any order
+    toxic, fold = toxic[order], fold[order]
+    x, *unseen_x = np.split(x[order], cuts[:-1], axis=1)
     grades = [toxic * (x[:, c] > np.median(x[toxic > 0, c])) if toxic.any() else toxic for c in (-2, -1)]
-    return ToxicityModel(terms, fit_chain(x, np.column_stack([toxic, *grades])))
+    return ToxicityModel(term_sets[0], fit_chain(x, np.column_stack([*grades, toxic]), fold, unseen_x))
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:

@@ -13,7 +13,7 @@ from crmlens.llm.boosting import fit_trees
 from crmlens.llm.jobs import URL_RULES, document_quality
 from crmlens.llm.quality import fit_quality, quality_scores, statistics
 from crmlens.llm.tables import read
-from crmlens.llm.toxicity import fit_toxicity, toxicity
+from crmlens.llm.toxicity import chain, fit_chain, fit_linear, fit_toxicity, toxicity
 from crmlens.llm.url_filter import fit_urls, judge_urls
 
 
@@ -53,6 +53,27 @@ def test_toxicity_of_held_out_documents(spark, corpus):
     assert np.mean([r["found"] for r in rows if r["toxic"] == 0]) < 0.01
 
 
+def test_chain_matches_plain_python():
+    draw = np.random.default_rng(6)
+    x = draw.integers(0, 2, (400, 6)).astype(float)
+    fold = np.arange(400) % 4
+    labels = np.column_stack([x[:, 0] * x[:, 1], x[:, 0] * x[:, 1] + x[:, 2] > 0]).astype(float)
+    other = [x[:, ::-1].copy() for _ in range(4)]  # folds may have chosen other terms
+    first, second = fit_chain(x, labels, fold, other)
+
+    chance = lambda row, w: 1 / (1 + np.exp(-(sum(a * b for a, b in zip(row, w)) + w[-1])))
+    assert first == pytest.approx(fit_linear(x, labels[:, 0]))
+    unseen = np.zeros(400)
+    for k in range(4):
+        w = fit_linear(other[k][fold != k], labels[fold != k, 0])
+        unseen[fold == k] = [chance(row, w) for row in other[k][fold == k]]
+    assert second == pytest.approx(fit_linear(np.column_stack([x, unseen]), labels[:, 1]))
+    for row, found in zip(x[:20], chain(x[:20], [first, second])):
+        early = chance(row, first)
+        assert found == pytest.approx([early, chance([*row, early], second)])
+    assert abs(second[6]) > 0.5  # the last decision rests on the earlier one
+
+
 def test_odd_texts_and_labels(spark, documents):
     docs = documents([(1, None), (2, ""), (3, " \n "), (4, "fine words here"), (4, "fine words here"), (5, "vile " * 60_000)])
     labels = spark.createDataFrame([(1, 1, 0), (4, 1, 0), (5, 0, 1), (77, 1, 1), (None, 1, 1), (2, None, None)], "doc_id long, quality int, toxic int")
