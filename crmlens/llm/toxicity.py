@@ -150,12 +150,12 @@ def fit_toxicity(
 
     def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found = np.column_stack([_term_matrix(frame["text"], terms) for terms in term_sets])
-            yield pd.DataFrame({"label": frame["label"], "fold": frame["fold"], "values": list(found)})
+            found = np.column_stack([_term_matrix(frame["text"], terms) for terms in term_sets]).astype(np.float32)
+            yield pd.DataFrame({"label": frame["label"], "fold": frame["fold"], "values": [row.tobytes() for row in found]})
 
-    rows = sample.mapInPandas(measure, "label int, fold int, values array<float>").collect()
+    rows = sample.mapInPandas(measure, "label int, fold int, values binary").collect()
     cuts = np.cumsum([len(t) + 2 for t in term_sets])
-    x = np.array([r["values"] for r in rows], np.float32).reshape(-1, cuts[-1])
+    x = np.frombuffer(b"".join(r["values"] for r in rows), np.float32).reshape(-1, cuts[-1])
     toxic, fold = np.array([r["label"] for r in rows], float), np.array([r["fold"] for r in rows], int)
     order = np.lexsort([*x.T, toxic, fold])  # the rows arrive in any order
     toxic, fold = toxic[order], fold[order]
