@@ -19,8 +19,8 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, Stru
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 BREAK = regex.compile(r"(?<=\S)(?=\s)")
 CHARS_AT_ONCE = 400_000
-WORDS_KEPT = 200_000
-NODES_KEPT = 1_000_000
+WORDS_KEPT = 120_000
+NODES_KEPT = 400_000
 LONG_WORD = 100
 ROWS_AT_ONCE = 256
 
