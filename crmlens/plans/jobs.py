@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from crmlens.operators import acquisition as acq
 from crmlens.operators import (
+    alerts,
     base,
     campaigns,
     channels,
@@ -305,6 +306,11 @@ def campaign_uplift(spark: SparkSession, tables: str) -> DataFrame:
     return uplift.campaign_uplift(_sales(spark, tables), load_table(spark, tables, "campaign_events"))
 
 
+def revenue_alerts(spark: SparkSession, tables: str) -> DataFrame:
+    """Days on which a channel or store sold unusually little for that weekday."""
+    return alerts.revenue_alerts(_sales(spark, tables))
+
+
 def customer_reach(spark: SparkSession, tables: str) -> DataFrame:
     """Writes the customers of each month and channel as bitmaps and counts from
     these the customers of every span of months and set of channels."""
