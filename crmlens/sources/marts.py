@@ -103,16 +103,16 @@ def write_table(df: DataFrame, path: str, fmt: str = "csv", single_file: bool =
     previous version as it was. That version stays beside path, under a name
     that ends in ``.replaced-`` and an id, until its owner removes it.
 
-    single_file writes one file: the rows are sorted by order_by (a
-    distributed sort) and the sorted partitions are concatenated by one
-    writer; without an order they are gathered with a shuffle, so the work
-    before the write keeps its parallelism either way.
+    single_file writes one file: the rows are gathered with a shuffle, so the
+    work before it keeps its parallelism, and the writing task sorts them by
+    order_by when given.
     """
     if fmt not in ("csv", "parquet"):
         raise ValueError("fmt must be 'csv' or 'parquet'")
     out = df
     if single_file:
-        out = df.orderBy(*order_by).coalesce(1) if order_by else df.repartition(1)
+        out = df.repartition(1)
+        out = out.sortWithinPartitions(*order_by) if order_by else out
     version = uuid.uuid4().hex
     path = path.rstrip("/")
     complete = f"{path}.new-{version}"
