@@ -16,6 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crmlens import config
 from crmlens.operators import acquisition as acq
 from crmlens.operators import (
     alerts,
@@ -25,9 +26,12 @@ from crmlens.operators import (
     cohorts,
     customers,
     drilldown,
+    erasure,
     id_repair,
     identity,
+    journeys,
     kpis,
+    missions,
     models,
     offers,
     profiles,
@@ -36,6 +40,7 @@ from crmlens.operators import (
     reports,
     segments,
     uplift,
+    value_forecast,
     vip,
 )
 from crmlens.plans import changed_marts, incremental, refresh
@@ -44,7 +49,7 @@ from crmlens.session import materialize, work_dir
 from crmlens.sources.budget import read_budget
 from crmlens.sources.marts import MART_SCHEMAS, REPORT_SCHEMAS, export_csv, read_mart, write_table
 from crmlens.sources.tables import load_table, table_path
-from crmlens.streaming import daily_sales, permissions
+from crmlens.streaming import churn_alerts, daily_sales, permissions
 
 
 def _sales(spark: SparkSession, tables: str) -> DataFrame:
@@ -87,7 +92,7 @@ def sales_extract(spark: SparkSession, tables: str) -> DataFrame:
     partitioned by month and returned as read back."""
     extract = base.sales_extract(_sales(spark, tables)).withColumn("sale_month", F.trunc("sale_date", "month"))
     path = output_dir(spark, "sales_extract", tables)
-    extract.hint("rebalance", "sale_month").write.mode("overwrite").partitionBy("sale_month").parquet(path)
+    write_table(extract.hint("rebalance", "sale_month"), path, "parquet", partition_by=("sale_month",))
     return spark.read.parquet(path).select(*base.SALES_EXTRACT_COLUMNS)
 
 
@@ -693,6 +698,36 @@ def product_offers(spark: SparkSession, tables: str) -> DataFrame:
     return _stored(found, output_dir(spark, "product_offers", tables))
 
 
+def purchase_missions(spark: SparkSession, tables: str) -> DataFrame:
+    """Sets of products that customers often buy together in one ticket."""
+    return missions.purchase_missions(_sales(spark, tables))
+
+
+def channel_journeys(spark: SparkSession, tables: str) -> DataFrame:
+    """Writes the steps between channels with their chances, and returns what each channel adds to loyalty."""
+    return journeys.removal_effects(_stored(journeys.channel_steps(_sales(spark, tables)), output_dir(spark, "channel_steps", tables)))
+
+
+def customer_value_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    """Expected purchases and revenue of each customer in the next half year, and as forecast half a year earlier."""
+    sales = _sales(spark, tables)
+    earlier = value_forecast.customer_value_forecast(sales, config.DEFAULT_AS_OF - dt.timedelta(days=180))
+    return earlier.unionByName(value_forecast.customer_value_forecast(sales))
+
+
+def privacy_erasure(spark: SparkSession, tables: str) -> DataFrame:
+    """Writes the tables that name customers without the people erased under the
+    privacy law; one row per table with its rows and the erased ones."""
+    out = output_dir(spark, "privacy_erasure", tables)
+    erased = _stored(erasure.erased_people(_register(spark, tables)), f"{out}/erased_ids")
+    done = []
+    for name in ("customer_records", "sale_records", "campaign_events"):
+        before = load_table(spark, tables, name)
+        rows = write_table(erasure.erase(before, erased), f"{out}/{name}", "parquet")
+        done.append((name, rows, erasure.erased_rows(before, spark.read.parquet(f"{out}/{name}"))))
+    return spark.createDataFrame(done, "table_name string, row_count bigint, erased_rows bigint")
+
+
 def kpi_drilldown(spark: SparkSession, tables: str) -> DataFrame:
     """KPIs by customer region, RFM segment and channel, with subtotals and a grand total."""
     others = (load_table(spark, tables, name) for name in ("stores", "uf_regions"))
@@ -731,6 +766,14 @@ def daily_sales_stream(spark: SparkSession, tables: str) -> DataFrame:
     return daily_sales.read_daily(spark, out)
 
 
+def churn_alerts_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Runs the churn alert stream over the sale lines until caught up, writes
+    every customer's status changes so far and returns them."""
+    out = output_dir(spark, "churn_alerts_stream", tables)
+    churn_alerts.start(spark, out=out, available_now=True, **_stream_source(tables, "sale_records")).awaitTermination()
+    return _stored(churn_alerts.read_alerts(spark, out), f"{out}/current")
+
+
 def contact_permissions(spark: SparkSession, tables: str) -> DataFrame:
     """Runs the opt-out stream over the campaign events until caught up, writes
     the current permissions per customer and message channel and returns them."""
