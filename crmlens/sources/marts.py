@@ -94,7 +94,9 @@ def mart_path(out: str, name: str) -> str:
     return f"{out.rstrip('/')}/{name}"
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "csv", single_file: bool = False, order_by=None) -> int:
+def write_table(
+    df: DataFrame, path: str, fmt: str = "csv", single_file: bool = False, order_by=None, partition_by: tuple[str, ...] = ()
+) -> int:
     """Replaces the table at path and returns the number of rows written,
     counted from the written files (Parquet answers from its footers).
 
@@ -105,7 +107,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "csv", single_file: bool =
 
     single_file writes one file: the rows are gathered with a shuffle, so the
     work before it keeps its parallelism, and the writing task sorts them by
-    order_by when given.
+    order_by when given. partition_by names columns that become subfolders.
     """
     if fmt not in ("csv", "parquet"):
         raise ValueError("fmt must be 'csv' or 'parquet'")
@@ -117,9 +119,9 @@ def write_table(df: DataFrame, path: str, fmt: str = "csv", single_file: bool =
     path = path.rstrip("/")
     complete = f"{path}.new-{version}"
     if fmt == "csv":
-        _csv_options(out.write).csv(complete)
+        _csv_options(out.write.partitionBy(*partition_by)).csv(complete)
     else:
-        out.write.parquet(complete)
+        out.write.partitionBy(*partition_by).parquet(complete)
     _take_place(df.sparkSession, complete, path, f"{path}.replaced-{version}")
     return read_table(df.sparkSession, path, df.schema, fmt, missing_ok=False).count()
 
