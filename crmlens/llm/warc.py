@@ -33,9 +33,9 @@ def payload_digest(payload: Column) -> Column:
 
 def find_revisits(headers: DataFrame, least_bytes: int = 0) -> DataFrame:
     """Which records repeat another's payload, from a table of ``record_id``,
-    ``payload_digest`` and ``payload_bytes``: record_id and refers_to, the
-    smallest record_id with that payload. Payloads under ``least_bytes`` are
-    left alone."""
+    ``payload_digest`` and ``payload_bytes``: record_id, payload_digest and
+    refers_to, the smallest record_id with that payload. Payloads under
+    ``least_bytes`` are left alone; repeated rows count once."""
     keys = ["payload_digest", "payload_bytes"]
     firsts = (
         headers.where(F.col("payload_bytes") >= least_bytes)
@@ -43,7 +43,7 @@ def find_revisits(headers: DataFrame, least_bytes: int = 0) -> DataFrame:
         .agg(F.min("record_id").alias("refers_to"), F.max("payload_bytes").alias("payload_bytes"), F.count("*").alias("n"))
         .where("n > 1")
     )
-    return headers.join(firsts, keys).where("record_id <> refers_to").select("record_id", "refers_to")
+    return headers.join(firsts, keys).where("record_id <> refers_to").select("record_id", "payload_digest", "refers_to").distinct()
 
 
 def write_archive(records: DataFrame, path: str, least_bytes: int = 0, written: dt.datetime | None = None) -> None:
@@ -55,16 +55,17 @@ def write_archive(records: DataFrame, path: str, least_bytes: int = 0, written:
     as a response; the others become revisit records with fresh headers and
     no payload. A null payload is an empty one; a null uri is written as the
     record's id; line breaks in a uri are percent-encoded; a null id stays
-    null and is never referred to. Other columns are ignored.
+    null and is never referred to. Rows that repeat an id are written as
+    often as they come, each by its own payload. Other columns are ignored.
     """
     date = (written or dt.datetime.now(dt.timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col("payload").cast("binary"), F.lit(b""))
-    rows = records.select(F.col("record_id").cast("long"), F.col("uri").cast("string"), payload.alias("payload"))
-    headers = rows.select(
-        "record_id", payload_digest(F.col("payload")).alias("payload_digest"), F.octet_length("payload").cast("long").alias("payload_bytes")
+    rows = records.select(F.col("record_id").cast("long"), F.col("uri").cast("string"), payload.alias("payload")).withColumn(
+        "payload_digest", payload_digest(F.col("payload"))
     )
+    headers = rows.select("record_id", "payload_digest", F.octet_length("payload").cast("long").alias("payload_bytes"))
     revisits = find_revisits(materialize(headers), least_bytes)
-    found = rows.join(revisits, "record_id", "left")
+    found = rows.join(revisits, ["record_id", "payload_digest"], "left")
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
     name = lambda c: F.concat(F.lit("<urn:x-record:"), F.coalesce(F.col(c).cast("string"), F.lit("")), F.lit(">"))
     again = F.col("refers_to").isNotNull()
@@ -77,7 +78,7 @@ def write_archive(records: DataFrame, path: str, least_bytes: int = 0, written:
         line("WARC-Record-ID", name("record_id")),
         line("WARC-Date", F.lit(date)),
         line("WARC-Target-URI", uri),
-        line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), payload_digest(F.col("payload")))),
+        line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("payload_digest"))),
         F.when(again, F.concat(line("WARC-Profile", F.lit(PROFILE)), line("WARC-Refers-To", name("refers_to")))).otherwise(""),
         line("Content-Type", F.lit("application/http;msgtype=response")),
         line("Content-Length", (F.octet_length("http") + F.when(again, 0).otherwise(size)).cast("string")),
@@ -146,7 +147,7 @@ def read_archive(spark: SparkSession, path: str, with_payload: bool = True) -> D
     found = materialize(files.mapInPandas(_read_files(with_payload), READ_SCHEMA))
     held = found.where("record_type = 'response' and record_id is not null").select(
         F.col("record_id").alias("refers_to"), "payload_digest", F.col("payload_bytes").alias("held_bytes"), F.col("payload").alias("held")
-    )
+    ).dropDuplicates(["refers_to", "payload_digest"])
     revisits = found.where("refers_to is not null").join(held, ["refers_to", "payload_digest"], "left")
     return found.where("refers_to is null").unionByName(
         revisits.select("record_id", "uri", "record_type", "refers_to", "payload_digest", F.col("held_bytes").alias("payload_bytes"), F.col("held").alias("payload"))

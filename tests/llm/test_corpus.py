@@ -102,6 +102,14 @@ def test_archive_round_trip(spark):
     assert archive_pages(_pages(spark).limit(0)).collect() == []
 
 
+def test_repeated_ids_are_archived_row_by_row(spark):
+    rows = [(1, "u", "x"), (1, "u", "x"), (2, "v", "x"), (2, "v", "x"), (2, "w", "y"), (3, "z", "y")]
+    found = archive_pages(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert sorted((r["record_id"], r["record_type"], r["refers_to"] or 0, r["payload_bytes"]) for r in found.collect()) == [
+        (1, "response", 0, 1), (1, "response", 0, 1), (2, "response", 0, 1), (2, "revisit", 1, 1), (2, "revisit", 1, 1), (3, "revisit", 2, 1),
+    ]
+
+
 def test_archive_files_are_warc(spark, tmp_path):
     rows = _pages(spark).selectExpr("page_id record_id", "url uri", "html payload")
     write_archive(rows, f"{tmp_path}/all", least_bytes=1)
