@@ -123,12 +123,13 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], most_rows: int = 10_000)
     ``blocked_chance``.
 
     A rule decides where one fits. The URLs it decides are the labelled ones
-    from which the trees learn to judge the rest: they block a URL from a
-    chance of one half on. Existing columns of these names are replaced.
+    from which the trees learn to judge the rest: they block a URL whose
+    chance is above one half. Where no rule fits any URL nothing is known, and
+    all are allowed. Existing columns of these names are replaced.
     """
     host, path = host_of(F.col("url")), path_of(F.col("url"))
     ruled = pages.withColumns({"host": host, "path": path}).withColumn("_rule", matching_rule(F.col("host"), F.col("path"), rules))
     decided = ruled.where("_rule is not null").select("url", (F.col("_rule.verdict") == "block").cast("int").alias("blocked"))
     scored = ruled.withColumn("blocked_chance", blocked_chance(F.col("url"), fit_urls(decided, most_rows)))
-    guess = F.when(F.col("blocked_chance") >= 0.5, "block").otherwise("allow")
+    guess = F.when(F.col("blocked_chance") > 0.5, "block").otherwise("allow")
     return scored.withColumns({"rule": F.col("_rule.pattern"), "verdict": F.coalesce("_rule.verdict", guess)}).drop("_rule")

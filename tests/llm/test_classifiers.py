@@ -121,6 +121,7 @@ def test_url_rules_and_verdicts(spark):
         assert (row["host"], row["path"], row["rule"]) == (host, path, rule)
         assert row["verdict"] == verdict if verdict else row["verdict"] in ("allow", "block")
     assert judge_urls(pages.limit(0), URL_RULES).collect() == []
+    assert {r["verdict"] for r in judge_urls(pages, []).collect()} == {"allow"}
 
 
 def test_learnt_verdicts_follow_the_rules(spark, corpus):
