@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crmlens.llm.groups import LINKS_SCHEMA, Links, runs, spread_over_cells
-from crmlens.operators.components import connected_components
+from crmlens.operators.components import connected_components, join_figures
 from crmlens.session import materialize
 
 WORDS_AT_ONCE = 50_000
@@ -221,7 +221,7 @@ def ngram_classes(
     lowest = classes.join(firsts, "set_hash").groupBy("component").agg(F.min("id").alias("lowest"))
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
     found = (
-        firsts.join(classes.join(lowest, "component"), "set_hash", "left")
+        firsts.join(join_figures(classes, lowest, "component"), "set_hash", "left")
         .join(counts.withColumnRenamed("node", "set_hash"), "set_hash", "left")
         .select(
             "set_hash",
