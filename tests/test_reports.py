@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from crmlens.operators.quality_gate import checked_lines
+from crmlens.operators import quality_gate
+from crmlens.operators.quality_gate import checked_lines, counted_lines
 from crmlens.operators.reports import channel_report, executive_cards
 from crmlens.plans import jobs
 from crmlens.sources.tables import load_table
@@ -57,3 +59,20 @@ def test_quarantine_keeps_every_copy(spark, sf0001):
     line = sales.limit(1).withColumns({"store_id": F.lit(-1), "customer_id": F.lit(None).cast("string"), "record_type": F.lit("V")})
     rows = checked_lines(line.crossJoin(spark.range(500)).drop("id"), stores).select("copies", "reasons").collect()
     assert sorted(map(tuple, rows)) == [(1, ["unknown_store"]), (499, ["unknown_store", "repeated_line"])]
+
+
+def test_counting_copies_holds_a_bounded_number_of_lines_per_task(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(quality_gate, "TASK_LINES", 500)
+    # Made-up lines: 20,000 different ones, every tenth of them twice, and one that is there 3,000 times.
+    line = load_table(spark, sf0001, "sale_records").limit(1).drop("sale_id")
+    ids = spark.range(20_000).union(spark.range(0, 20_000, 10)).union(spark.range(3_000).select(F.lit(-1).cast("long")))
+    sales = ids.withColumnRenamed("id", "sale_id").crossJoin(line)
+    counted = counted_lines(sales).select("sale_id", "n", F.spark_partition_id().alias("task")).collect()
+    assert {r.sale_id: r.n for r in counted} == {-1: 3_000} | {i: 1 if i % 10 else 2 for i in range(20_000)}
+    assert len(counted) == 20_001
+    assert max(Counter(r.task for r in counted).values()) < 1_000
+
+
+def test_no_lines_pass_the_gate_as_none(spark, sf0001):
+    sales, stores = load_table(spark, sf0001, "sale_records"), load_table(spark, sf0001, "stores")
+    assert checked_lines(sales.limit(0), stores).isEmpty()
